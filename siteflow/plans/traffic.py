@@ -339,7 +339,9 @@ def request_log_ingest(spark: SparkSession, base_dir: str, out: str | None = Non
     # one file per day it holds, so no single task receives a whole day.
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(out)
     written = spark.read.parquet(out)
-    return written.select("request_id", "day", "method", "path", "route", "status", "client_ip")
+    return written.select(
+        "request_id", F.col("day").cast("date").alias("day"), "method", "path", "route", "status", "client_ip"
+    )
 
 
 REQUEST_LOG_INGEST_SQL = f"""
