@@ -29,7 +29,9 @@ def session_payload_json(session_data: Column | str) -> Column:
     payload = F.substring_index(d, ":", 1)
     b64 = F.translate(payload, "-_", "+/")
     raw = F.call_function("try_to_binary", b64, F.lit("base64"))
-    return F.when(F.instr(d, ":") > 0, raw.cast("string"))
+    # Bytes that are not UTF-8 text make the payload undecodable.
+    text = F.call_function("try_validate_utf8", raw.cast("string"))
+    return F.when(F.instr(d, ":") > 0, text)
 
 
 def session_object(session_data: Column | str) -> Column:
