@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siteflow.functions.records import LINE_BREAKS, clean_email, clean_password, normalise_email
+from siteflow.operators.graph import connected_components
 from siteflow.operators.records import LOGIN_FORM, errors_column, split_valid, validate_records
 from siteflow.operators.routes import SITE_ROUTES, attribute_routes
 from siteflow.operators.similarity import attribute_similarity
@@ -461,3 +462,27 @@ def password_similarity_check(spark: SparkSession, base_dir: str, max_similarity
         F.col("s.similarity").alias("similarity"),
         (F.col("s.similarity") >= max_similarity).alias("too_similar"),
     )
+
+
+def identity_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clusters of client addresses, sessions and login emails linked by login posts.
+
+    Nodes are ``ip:<client_ip>``, ``session:<session_key>`` and
+    ``email:<normalised email>``.  All nodes of one post are connected; a
+    star from the post's address node to its other nodes gives the same
+    components with at most two edges per post instead of all pairs.
+    """
+    posts = unique_posts(spark, base_dir).select(
+        F.concat(F.lit("ip:"), F.col("client_ip")).alias("ip"),
+        F.when(F.col("session_key").isNotNull(), F.concat(F.lit("session:"), F.col("session_key"))).alias("sess"),
+        F.when(normalise_email("email") != "", F.concat(F.lit("email:"), normalise_email("email"))).alias("mail"),
+    )
+    edges = posts.select(
+        F.explode(F.array(F.struct(F.col("ip").alias("src"), F.col("ip").alias("dst")),
+                          F.struct(F.col("ip").alias("src"), F.col("sess").alias("dst")),
+                          F.struct(F.col("ip").alias("src"), F.col("mail").alias("dst")))).alias("e")
+    ).select("e.src", "e.dst").filter(F.col("dst").isNotNull()).distinct()
+    comp = connected_components(edges)
+    sizes = comp.groupBy(F.col("component").alias("_c")).agg(F.count("*").alias("size"))
+    return comp.join(sizes, comp["component"] == sizes["_c"]).select("node", F.col("component").alias("cluster"), "size")
+

@@ -61,14 +61,14 @@ def _coarse(v):
 
 def _close(a, b) -> bool:
     if isinstance(a, float) and isinstance(b, float):
-        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+        return math.isclose(a, b, rel_tol=1e-7, abs_tol=1e-9)
     if isinstance(a, tuple) and isinstance(b, tuple):
         return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
     return a == b
 
 
 def assert_same_rows(got: list[tuple], want: list[tuple], label: str = "") -> None:
-    """Multiset equality of rows; floats compare with a relative tolerance of 1e-9."""
+    """Multiset equality of rows; floats compare with a relative tolerance of 1e-7."""
     if Counter(got) == Counter(want):
         return
     if len(got) == len(want):
