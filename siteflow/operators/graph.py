@@ -37,14 +37,16 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
             .groupBy(F.col("a").alias("node"))
             .agg(F.min("lb").alias("nl"))
         )
-        step = labels.join(nbr, "node", "left").select("node", F.least("label", F.coalesce("nl", "label")).alias("label"))
+        step = labels.join(nbr, "node", "left").select(
+            "node", F.col("label").alias("old"), F.least("label", F.coalesce("nl", "label")).alias("label")
+        )
         # Pointer jumping: take the label of one's label.
         jump = step.join(
             step.select(F.col("node").alias("label"), F.col("label").alias("ll")), "label", "left"
-        ).select("node", F.least("label", F.coalesce("ll", "label")).alias("label"))
+        ).select("node", "old", F.least("label", F.coalesce("ll", "label")).alias("label"))
         jump = jump.checkpoint()
-        changed = jump.join(labels.withColumnRenamed("label", "old"), "node").filter(F.col("label") != F.col("old")).limit(1).count()
-        labels = jump
+        changed = jump.filter(F.col("label") != F.col("old")).limit(1).count()
+        labels = jump.drop("old")
         if changed == 0:
             break
     else:

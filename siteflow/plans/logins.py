@@ -120,7 +120,7 @@ def login_intake_batch(spark: SparkSession, base_dir: str, out: str | None = Non
     """
     out = out or job_folder(spark, "login_intake", base_dir)
     rows = intake_rows(unique_posts(spark, base_dir))
-    rows.write.mode("overwrite").partitionBy("accepted").parquet(out)
+    rows.hint("rebalance", "accepted").write.mode("overwrite").partitionBy("accepted").parquet(out)
     written = spark.read.parquet(out)
     return written.select(
         "post_id", "posted_at", "email", "remember", F.col("accepted").cast("boolean").alias("accepted"), "errors_text"

@@ -335,9 +335,12 @@ def request_log_ingest(spark: SparkSession, base_dir: str, out: str | None = Non
         "status",
         "client_ip",
     )
-    # Rows stay in the partitioning of the dedup shuffle; each task writes
-    # one file per day it holds, so no single task receives a whole day.
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(out)
+    # Rebalance by day lets adaptive execution cut each day into evenly sized
+    # partitions (a busy day is split, quiet days are merged), so every day
+    # gets few, large files and no task receives a whole day.
+    df.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        "day"
+    ).parquet(out)
     written = spark.read.parquet(out)
     return written.select(
         "request_id", F.col("day").cast("date").alias("day"), "method", "path", "route", "status", "client_ip"

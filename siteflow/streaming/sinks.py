@@ -58,7 +58,7 @@ def append_new(batch: DataFrame, path: str, keys: Sequence[str], partition_col:
             rows_new = rows.join(held, list(keys), "left_anti")
         else:
             rows_new = rows
-        rows_new.write.mode("append").partitionBy(partition_col).parquet(path)
+        rows_new.hint("rebalance", partition_col).write.mode("append").partitionBy(partition_col).parquet(path)
     finally:
         rows.unpersist()
 
