@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from siteflow.session import checkpoint_root
+
 BUCKET = "_bucket"
 
 
@@ -50,6 +52,10 @@ def with_neighbors(
         b = b.withColumn("_prev", F.lag("_rec").over(w))
     if next:
         b = b.withColumn("_next", F.lead("_rec").over(w))
+    # The rows and the per-bucket table both read ``b``: write it once to the
+    # checkpoint folder instead of scanning and shuffling the input twice.
+    checkpoint_root(b.sparkSession)
+    b = b.checkpoint()
     # One row per (group, bucket): its first and last record.
     aggs = []
     if next:
@@ -96,6 +102,8 @@ def with_running_count(
         Window.unboundedPreceding, Window.currentRow
     )
     b = b.withColumn("_local", F.sum("_flag").over(w))
+    checkpoint_root(b.sparkSession)
+    b = b.checkpoint()
     tags = [f"_g{i}" for i in range(len(group_cols))]
     summary = b.groupBy(*[F.col(g).alias(t) for g, t in zip(group_cols, tags)], F.col(BUCKET).alias("_b")).agg(
         F.sum("_flag").alias("_n")
@@ -107,3 +115,57 @@ def with_running_count(
     return j.withColumn(out_col, (F.col("_local") + F.col("_offset")).cast("int")).drop(
         *tags, "_b", "_flag", "_local", "_offset", BUCKET
     )
+
+
+def with_session_numbers(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    ts_col: str,
+    tiebreak_col: str,
+    gap_seconds: int,
+    bucket: Column,
+    out_col: str = "session_no",
+) -> DataFrame:
+    """Number sessions of each group: a new one starts after more than ``gap_seconds`` idle.
+
+    Rows are ordered by ``(ts_col, tiebreak_col)`` within ``group_cols``; the
+    first row of a group opens session 1.  One window pass per
+    ``(group, bucket)`` finds the gaps inside a bucket and counts them; a
+    small per-bucket table decides whether each bucket's first row opens a
+    session (gap to the previous bucket's last row) and how many sessions
+    earlier buckets opened.  ``bucket`` must be monotone in ``ts_col`` (for
+    example its hour).  Group columns must not be NULL.
+    """
+    group_cols = list(group_cols)
+    gap = F.lit(gap_seconds * 1_000_000)
+    b = df.withColumn(BUCKET, bucket).withColumn("_us", F.unix_micros(ts_col))
+    w = Window.partitionBy(*group_cols, BUCKET).orderBy(ts_col, tiebreak_col)
+    prev = F.lag("_us").over(w)
+    b = b.withColumn("_lf", F.when(prev.isNotNull() & (F.col("_us") - prev > gap), 1).otherwise(0))
+    b = b.withColumn("_lc", F.sum("_lf").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    tags = [f"_g{i}" for i in range(len(group_cols))]
+    # Both the rows and the per-bucket table read the windowed rows; writing
+    # them once to the checkpoint folder keeps the scan, deduplication and
+    # window from running twice and cuts the lineage at this point.
+    checkpoint_root(b.sparkSession)
+    b = b.checkpoint()
+    summary = b.groupBy(*[F.col(g).alias(t) for g, t in zip(group_cols, tags)], F.col(BUCKET).alias("_b")).agg(
+        F.min("_us").alias("_first"), F.max("_us").alias("_last"), F.sum("_lf").alias("_c")
+    )
+    sw = Window.partitionBy(*tags).orderBy("_b")
+    prev_last = F.lag("_last").over(sw)
+    first_flag = F.when(prev_last.isNull() | (F.col("_first") - prev_last > gap), 1).otherwise(0)
+    borders = summary.select(*tags, "_b", "_c", first_flag.alias("_ff"))
+    borders = borders.select(
+        *tags,
+        "_b",
+        "_ff",
+        F.coalesce(
+            F.sum(F.col("_ff") + F.col("_c")).over(sw.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_off"),
+    )
+    cond = [F.col(g) == F.col(t) for g, t in zip(group_cols, tags)] + [F.col(BUCKET) == F.col("_b")]
+    j = b.join(borders, cond, "left")
+    return j.withColumn(out_col, (F.col("_off") + F.col("_ff") + F.col("_lc")).cast("int")).drop(
+        *tags, "_b", "_ff", "_off", "_lf", "_lc", "_us", BUCKET
+    )

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siteflow.functions.records import clean_email, email_syntax_ok
+from siteflow.operators.dedup import drop_copies
 from siteflow.operators.sequences import with_neighbors
 from siteflow.plans.logins import SQL_CLEAN_EMAIL, SQL_EMAIL_RE, SQL_WS, trim_ws
 from siteflow.session import job_folder
@@ -27,7 +28,7 @@ ACCOUNT_COLS = [f.name for f in SCHEMAS["user_accounts"].fields]
 
 def feed(spark: SparkSession, base_dir: str) -> DataFrame:
     """The change feed, one row per change_id, with ``op_norm`` (trimmed, lower-cased op)."""
-    df = read_table(spark, base_dir, "user_changes").dropDuplicates(["change_id"])
+    df = drop_copies(read_table(spark, base_dir, "user_changes"), "change_id")
     return df.withColumn("op_norm", F.lower(trim_ws("op")))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siteflow.operators.dedup import drop_copies
 from siteflow.operators.routes import SITE_ROUTES, attribute_routes
 from siteflow.sources.tables import read_table
 
@@ -21,7 +22,7 @@ def unique_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     shuffle on request_id; callers select their columns afterwards and the
     optimizer prunes the rest before the shuffle.
     """
-    return request_log(spark, base_dir).dropDuplicates(["request_id"])
+    return drop_copies(request_log(spark, base_dir), "request_id")
 
 
 def routed_requests(spark: SparkSession, base_dir: str, distinct: bool = True) -> DataFrame:
@@ -42,7 +43,7 @@ def utc_hour(ts_col: str) -> F.Column:
 
 def unique_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     """One login post per post_id (copies are identical)."""
-    return read_table(spark, base_dir, "login_posts").dropDuplicates(["post_id"])
+    return drop_copies(read_table(spark, base_dir, "login_posts"), "post_id")
 
 
 # --- SQL fragments for the reference queries (DuckDB dialect) -------------

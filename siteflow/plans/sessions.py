@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siteflow.functions.sessions import session_state, session_user_id
-from siteflow.operators.sequences import with_neighbors, with_running_count
+from siteflow.operators.sequences import with_neighbors, with_session_numbers
 from siteflow.plans.accounts import DATA_END
 from siteflow.plans.common import SQL_DAY, SQL_ROUTED, routed_requests, unique_posts, unique_requests, utc_day
 from siteflow.session import job_folder
@@ -28,12 +28,9 @@ def visit_sessionization(spark: SparkSession, base_dir: str, gap_seconds: int =
     log is spread over many tasks.
     """
     df = routed_requests(spark, base_dir).select("client_ip", "request_id", "ts", "path")
-    hour = F.date_trunc("hour", "ts")
-    n = with_neighbors(df, ["client_ip"], ["ts", "request_id"], hour, [], next=False)
-    gap = F.unix_micros("ts") - F.unix_micros(F.col("_prev.ts"))
-    new_visit = F.col("_prev").isNull() | (gap > F.lit(gap_seconds * 1_000_000))
-    flagged = n.withColumn("_new", new_visit).drop("_prev")
-    numbered = with_running_count(flagged, ["client_ip"], ["ts", "request_id"], hour, F.col("_new"), "visit_no")
+    numbered = with_session_numbers(
+        df, ["client_ip"], "ts", "request_id", gap_seconds, F.date_trunc("hour", "ts"), "visit_no"
+    )
     return numbered.groupBy("client_ip", "visit_no").agg(
         F.min("ts").alias("start_ts"),
         F.max("ts").alias("end_ts"),
