@@ -486,3 +486,44 @@ def identity_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     sizes = comp.groupBy(F.col("component").alias("_c")).agg(F.count("*").alias("size"))
     return comp.join(sizes, comp["component"] == sizes["_c"]).select("node", F.col("component").alias("cluster"), "size")
 
+
+
+def login_post_link_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Check every login post against the request line it claims to come from.
+
+    ``link`` is the first that applies: ``no_request`` (request_id is NULL),
+    ``missing`` (no such request in the log), ``not_login_post`` (the
+    request is not a POST to the login route), ``client_mismatch`` (the
+    request came from another address), else ``ok``.  Both sides are
+    reduced to one row per id before the join.
+    """
+    posts = unique_posts(spark, base_dir).select("post_id", "request_id", F.col("client_ip").alias("post_ip"))
+    req = attribute_routes(unique_requests(spark, base_dir), "url", SITE_ROUTES).select(
+        F.col("request_id").alias("_rid"), "method", "route", F.col("client_ip").alias("req_ip")
+    )
+    j = posts.join(req, posts["request_id"] == req["_rid"], "left")
+    link = (
+        F.when(F.col("request_id").isNull(), F.lit("no_request"))
+        .when(F.col("_rid").isNull(), F.lit("missing"))
+        .when(
+            ~F.coalesce((F.upper("method") == "POST") & (F.col("route") == "login"), F.lit(False)),
+            F.lit("not_login_post"),
+        )
+        .when(F.col("post_ip") != F.col("req_ip"), F.lit("client_mismatch"))
+        .otherwise(F.lit("ok"))
+    )
+    return j.select("post_id", "request_id", link.alias("link"))
+
+
+LOGIN_POST_LINK_CHECK_SQL = f"""
+WITH posts AS (SELECT DISTINCT ON (post_id) * FROM login_posts),
+req AS (SELECT DISTINCT ON (request_id) * FROM http_requests),
+routed AS (SELECT *, {SQL_ROUTE} AS route FROM (SELECT *, {SQL_PATH} AS path FROM req))
+SELECT p.post_id, p.request_id,
+  CASE WHEN p.request_id IS NULL THEN 'no_request'
+       WHEN r.request_id IS NULL THEN 'missing'
+       WHEN NOT coalesce(upper(r.method) = 'POST' AND r.route = 'login', false) THEN 'not_login_post'
+       WHEN p.client_ip <> r.client_ip THEN 'client_mismatch'
+       ELSE 'ok' END AS link
+FROM posts p LEFT JOIN routed r ON p.request_id = r.request_id
+"""

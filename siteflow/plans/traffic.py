@@ -351,3 +351,59 @@ REQUEST_LOG_INGEST_SQL = f"""
 WITH {SQL_ROUTED}
 SELECT request_id, {SQL_DAY} AS day, upper(method) AS method, path, route, status, client_ip FROM routed
 """
+
+
+#: HTTP methods reported by name; anything else is ``OTHER``.
+KNOWN_METHODS = ["GET", "HEAD", "POST", "PUT", "PATCH", "DELETE", "OPTIONS"]
+
+
+def method_mix_by_route(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct requests per route and HTTP method, with how many were logged in odd case.
+
+    The method is trimmed and upper-cased; known methods keep their name,
+    a missing one is ``MISSING`` and anything else ``OTHER``.  ``odd_case``
+    counts requests whose logged method differs from its upper-case form.
+    """
+    df = routed_requests(spark, base_dir)
+    m = F.upper(F.trim("method"))
+    method = F.when(F.col("method").isNull(), F.lit("MISSING")).when(m.isin(*KNOWN_METHODS), m).otherwise(F.lit("OTHER"))
+    return df.groupBy("route", method.alias("method")).agg(
+        F.count("*").alias("requests"),
+        F.count(F.when(F.col("method") != F.upper("method"), 1)).alias("odd_case"),
+    )
+
+
+METHOD_MIX_BY_ROUTE_SQL = f"""
+WITH {SQL_ROUTED}
+SELECT route,
+  CASE WHEN method IS NULL THEN 'MISSING'
+       WHEN upper(trim(method)) IN ('GET', 'HEAD', 'POST', 'PUT', 'PATCH', 'DELETE', 'OPTIONS') THEN upper(trim(method))
+       ELSE 'OTHER' END AS method,
+  count(*) AS requests, count(*) FILTER (WHERE method <> upper(method)) AS odd_case
+FROM routed GROUP BY ALL
+"""
+
+# Host of an absolute referer URL: after "scheme://", before the first '/', '?'
+# or '#', without user info or port.
+REFERER_HOST_PATTERN = r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:]*)"
+
+
+def referer_hosts_by_route(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where each route's traffic comes from: distinct requests per referring host.
+
+    The host is lower-cased; requests without a referer, or with one that
+    is not an absolute URL, form the NULL host.
+    """
+    df = routed_requests(spark, base_dir)
+    host = F.lower(F.regexp_extract("referer", REFERER_HOST_PATTERN, 1))
+    host = F.when(host != "", host)
+    return df.groupBy("route", host.alias("referer_host")).agg(F.count("*").alias("requests"))
+
+
+REFERER_HOSTS_BY_ROUTE_SQL = f"""
+WITH {SQL_ROUTED}
+SELECT route,
+  nullif(lower(regexp_extract(referer, '^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?(\\[[^\\]]*\\]|[^/?#:]*)', 1)), '') AS referer_host,
+  count(*) AS requests
+FROM routed GROUP BY ALL
+"""
