@@ -10,8 +10,10 @@ fails on malformed URLs under ANSI mode and ``try_parse_url`` loses the path.
 from __future__ import annotations
 
 import re
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -65,6 +67,10 @@ def query_param(query: Column | str, name: str) -> Column:
     )
 
 
+# Python workers receive the helpers below by value with each task, so the
+# package does not have to be installed on the executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _ESCAPE_RUN = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 
 

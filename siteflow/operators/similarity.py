@@ -12,12 +12,18 @@ Arrow batches; the join that pairs posts with accounts stays in Spark.
 from __future__ import annotations
 
 import re
+import sys
 from collections import Counter
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+# Python workers receive the helpers below by value with each task, so the
+# package does not have to be installed on the executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 ATTRIBUTES = ("username", "first_name", "last_name", "email")
 _SPLIT = re.compile(r"\W+")
 

@@ -20,6 +20,7 @@ from siteflow.operators.sequences import with_neighbors
 from siteflow.plans.logins import SQL_CLEAN_EMAIL, SQL_EMAIL_RE, SQL_WS, trim_ws
 from siteflow.session import job_folder
 from siteflow.sources.tables import SCHEMAS, read_table
+from siteflow.sources.versions import read_latest, write_version
 
 VALID_OPS = ("insert", "update", "delete")
 IMAGE_COLS = ["username", "email", "first_name", "last_name", "is_staff", "is_superuser", "is_active", "last_login"]
@@ -74,17 +75,16 @@ def user_snapshot_merge(spark: SparkSession, base_dir: str, out: str | None = No
     """Merge the change feed into the account snapshot and write the new account table.
 
     Feed rows with an invalid op are written to a quarantine folder beside
-    the table.  Both writes overwrite, so rerunning on the same feed leaves
-    the same tables.
+    the table.  Each run commits new versions of both, so rerunning on the
+    same feed leaves the tables reading the same.
     """
     out = out or job_folder(spark, "user_snapshot_merge", base_dir)
     changes = feed(spark, base_dir)
-    changes.filter(~F.coalesce(F.col("op_norm").isin(*VALID_OPS), F.lit(False))).drop("op_norm").write.mode(
-        "overwrite"
-    ).parquet(out + "/quarantine")
+    invalid = changes.filter(~F.coalesce(F.col("op_norm").isin(*VALID_OPS), F.lit(False))).drop("op_norm")
+    write_version(invalid, out + "/quarantine")
     merged = merge_changes(read_table(spark, base_dir, "user_accounts"), latest_changes(changes))
-    merged.write.mode("overwrite").parquet(out + "/accounts")
-    return spark.read.schema(SCHEMAS["user_accounts"]).parquet(out + "/accounts")
+    write_version(merged, out + "/accounts")
+    return read_latest(spark, out + "/accounts", schema=SCHEMAS["user_accounts"])
 
 
 SQL_FEED = (

@@ -19,6 +19,7 @@ from siteflow.operators.similarity import attribute_similarity
 from siteflow.plans.common import SQL_DAY, SQL_HOUR, SQL_PATH, SQL_ROUTE, unique_posts, unique_requests, utc_day, utc_hour
 from siteflow.session import job_folder
 from siteflow.sources.tables import read_table
+from siteflow.sources.versions import read_latest, write_version
 
 #: ASCII white space, trimmed from stored values such as account emails.
 WHITESPACE = " \t\n\x0b\x0c\r"
@@ -113,15 +114,15 @@ def login_intake_batch(spark: SparkSession, base_dir: str, out: str | None = Non
     """Whole intake job: dedupe posts, validate, write accepted and quarantined rows.
 
     The validated rows are written once, partitioned by ``accepted``: the
-    ``accepted=true`` folder is the accepted-posts table and
+    ``accepted=true`` folder of a version is the accepted-posts table and
     ``accepted=false`` the quarantine with reasons, so the raw input is read
-    a single time.  The write overwrites, so rerunning on the same input
-    leaves the same tables.  No password or token is written.
+    a single time.  Each run commits a new version; rerunning on the same
+    input commits the same rows.  No password or token is written.
     """
     out = out or job_folder(spark, "login_intake", base_dir)
     rows = intake_rows(unique_posts(spark, base_dir))
-    rows.hint("rebalance", "accepted").write.mode("overwrite").partitionBy("accepted").parquet(out)
-    written = spark.read.parquet(out)
+    write_version(rows.hint("rebalance", "accepted"), out, "accepted")
+    written = read_latest(spark, out, "accepted")
     return written.select(
         "post_id", "posted_at", "email", "remember", F.col("accepted").cast("boolean").alias("accepted"), "errors_text"
     )
@@ -224,8 +225,8 @@ def login_posts_masked(spark: SparkSession, base_dir: str, out: str | None = Non
         F.when(F.instr(e, "@") > 0, F.lower(F.substring_index(e, "@", -1))).alias("email_domain"),
         F.when(ipv4, F.concat(F.substring_index("client_ip", ".", 3), F.lit(".0"))).alias("client_net"),
     )
-    masked.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out).select("post_id", "posted_at", "email_hash", "email_domain", "client_net")
+    write_version(masked, out)
+    return read_latest(spark, out).select("post_id", "posted_at", "email_hash", "email_domain", "client_net")
 
 
 LOGIN_POSTS_MASKED_SQL = rf"""

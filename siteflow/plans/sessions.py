@@ -13,6 +13,7 @@ from siteflow.plans.accounts import DATA_END
 from siteflow.plans.common import SQL_DAY, SQL_ROUTED, routed_requests, unique_posts, unique_requests, utc_day
 from siteflow.session import job_folder
 from siteflow.sources.tables import SCHEMAS, read_table
+from siteflow.sources.versions import read_latest, write_version
 
 #: Inactivity after which a client's next request starts a new visit.
 VISIT_GAP_SECONDS = 30 * 60
@@ -228,20 +229,21 @@ CLEANUP_AS_OF = datetime(2026, 11, 1)
 def expired_session_cleanup(spark: SparkSession, base_dir: str, as_of: datetime = CLEANUP_AS_OF, out: str | None = None) -> DataFrame:
     """Rewrite the session store without sessions expired at ``as_of``.
 
-    Writes the remaining store (``store``) and a one-row report of removed
-    and remaining sessions (``report``).  The output is a function of the
-    input and ``as_of`` only, so rerunning changes nothing.
+    Commits a new version of the remaining store (``store``) and a one-row
+    report of removed and remaining sessions (``report``).  The output is a
+    function of the input and ``as_of`` only, so rerunning changes nothing.
     """
     out = out or job_folder(spark, "expired_session_cleanup", base_dir, as_of.isoformat())
     sessions = read_table(spark, base_dir, "web_sessions")
     expired = F.col("expire_date") <= F.lit(as_of).cast("timestamp")
-    sessions.filter(~expired).write.mode("overwrite").parquet(out + "/store")
-    sessions.agg(
+    write_version(sessions.filter(~expired), out + "/store")
+    report = sessions.agg(
         F.lit(as_of).cast("timestamp").alias("as_of"),
         F.count(F.when(expired, 1)).alias("removed"),
         F.count(F.when(~expired, 1)).alias("remaining"),
-    ).write.mode("overwrite").parquet(out + "/report")
-    return spark.read.schema(SCHEMAS["web_sessions"]).parquet(out + "/store")
+    )
+    write_version(report, out + "/report")
+    return read_latest(spark, out + "/store", schema=SCHEMAS["web_sessions"])
 
 
 EXPIRED_SESSION_CLEANUP_SQL = (

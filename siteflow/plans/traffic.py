@@ -20,6 +20,7 @@ from siteflow.plans.common import (
 )
 from siteflow.session import job_folder
 from siteflow.sources.tables import SCHEMAS
+from siteflow.sources.versions import read_latest, write_version
 
 
 
@@ -305,25 +306,29 @@ def stratified_request_sample(
     return joined.filter(keep).select("request_id", "route", "path", "ts")
 
 
-def request_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
+def request_dedup(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
     """Write the request log without redelivered copies and return the written table.
 
-    The output folder lives under the checkpoint root and is overwritten as
-    a whole, so a rerun leaves the same table.
+    Each run commits a new version of the table (see
+    :mod:`siteflow.sources.versions`); a rerun commits identical rows, so
+    the table reads the same.
     """
-    out = job_folder(spark, "request_dedup", base_dir)
-    unique_requests(spark, base_dir).write.mode("overwrite").parquet(out)
-    return spark.read.schema(SCHEMAS["http_requests"]).parquet(out)
+    root = out or job_folder(spark, "request_dedup", base_dir)
+    write_version(unique_requests(spark, base_dir), root)
+    return read_latest(spark, root, schema=SCHEMAS["http_requests"])
 
 
-def request_log_ingest(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+def request_log_ingest(
+    spark: SparkSession, base_dir: str, out: str | None = None, days: list | None = None
+) -> DataFrame:
     """Ingest raw request lines into a day-partitioned request table.
 
     Reads with the declared schema, keeps one line per request_id, attaches
     path and route, upper-cases the method and writes partitions by the UTC
-    day of the request time, so late lines land in their true day.  Only the
-    days present in the input are replaced (dynamic partition overwrite):
-    reprocessing a day yields the same rows and leaves other days alone.
+    day of the request time, so late lines land in their true day.  Each run
+    commits a new version holding the days it processed (all days, or only
+    ``days``); the table reads each day from its newest version, so
+    reprocessing a day replaces that day only and yields the same rows.
     """
     out = out or job_folder(spark, "request_log", base_dir)
     df = routed_requests(spark, base_dir).select(
@@ -335,13 +340,13 @@ def request_log_ingest(spark: SparkSession, base_dir: str, out: str | None = Non
         "status",
         "client_ip",
     )
+    if days is not None:
+        df = df.filter(F.col("day").isin(list(days)))
     # Rebalance by day lets adaptive execution cut each day into evenly sized
     # partitions (a busy day is split, quiet days are merged), so every day
     # gets few, large files and no task receives a whole day.
-    df.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "day"
-    ).parquet(out)
-    written = spark.read.parquet(out)
+    write_version(df.hint("rebalance", "day"), out, "day")
+    written = read_latest(spark, out, "day")
     return written.select(
         "request_id", F.col("day").cast("date").alias("day"), "method", "path", "route", "status", "client_ip"
     )

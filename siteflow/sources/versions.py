@@ -1,0 +1,131 @@
+"""Tables kept as immutable versions plus an append-only manifest.
+
+Jobs never delete or overwrite earlier output.  Each run writes a new
+version folder ``<root>/v=<version>/...`` and then appends one manifest row
+per partition value it wrote to ``<root>/_manifest``.  Readers take, for
+every partition value, the newest committed version that holds it, so
+
+* rerunning a job on the same input commits an identical newer version and
+  the table reads the same;
+* reprocessing some days (or buckets) replaces exactly those in the table;
+* a run that failed before its manifest rows were appended is invisible.
+
+Version names sort by time of writing (nanoseconds since the epoch, zero
+padded) with a random suffix, so concurrent writers never collide.
+"""
+
+from __future__ import annotations
+
+import os
+import time
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.utils import AnalysisException
+
+MANIFEST = "_manifest"
+MANIFEST_SCHEMA = StructType([StructField("version", StringType(), False), StructField("part", StringType(), True)])
+
+#: Most partition values one version may hold; versions are resolved on the driver.
+MAX_PARTITIONS = 100_000
+
+
+def new_version() -> str:
+    """A fresh version name that sorts after every earlier one."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def write_version(
+    df: DataFrame, root: str, partition_col: str | None = None, version: str | None = None
+) -> str:
+    """Write ``df`` as a new version of the table at ``root`` and commit it.
+
+    With ``partition_col`` the version is partitioned by it and only the
+    partition values present in ``df`` are replaced in the table.  Returns
+    the version name.
+    """
+    spark = df.sparkSession
+    version = version or new_version()
+    path = os.path.join(root, f"v={version}")
+    writer = df.write.mode("errorifexists")
+    if partition_col:
+        writer = writer.partitionBy(partition_col)
+    writer.parquet(path)
+    if partition_col:
+        written = spark.read.parquet(path).select(F.col(partition_col).cast("string").alias("part")).distinct()
+        parts = [r.part for r in written.limit(MAX_PARTITIONS + 1).collect()]
+        if len(parts) > MAX_PARTITIONS:
+            raise ValueError(f"version holds more than {MAX_PARTITIONS} partitions")
+    else:
+        parts = [None]
+    rows = [(version, p) for p in parts]
+    spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(os.path.join(root, MANIFEST))
+    return version
+
+
+def committed(spark: SparkSession, root: str) -> DataFrame | None:
+    """Manifest rows of the table at ``root``, or None when nothing was committed."""
+    try:
+        m = spark.read.schema(MANIFEST_SCHEMA).parquet(os.path.join(root, MANIFEST))
+        m.schema
+        return m
+    except AnalysisException:
+        return None
+
+
+def read_latest(
+    spark: SparkSession,
+    root: str,
+    partition_col: str | None = None,
+    schema: StructType | None = None,
+    parts: Sequence[str] | None = None,
+) -> DataFrame | None:
+    """The table at ``root``: for each partition value, its newest committed version.
+
+    Only the chosen version folders are read.  Returns None when the table
+    has no committed version.
+    """
+    m = committed(spark, root)
+    if m is None:
+        return None
+    if parts is not None:
+        m = m.filter(F.col("part").isin([str(x) for x in parts]))
+    latest = m.groupBy("part").agg(F.max("version").alias("version")).limit(MAX_PARTITIONS + 1).collect()
+    if not latest:
+        return None
+    if partition_col is None:
+        newest = max(r.version for r in latest)
+        paths = [os.path.join(root, f"v={newest}")]
+        reader = spark.read
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.parquet(*paths)
+    return _read_mixed(spark, root, partition_col, latest)
+
+
+def _read_mixed(spark: SparkSession, root: str, partition_col: str, latest) -> DataFrame:
+    """Partitions taken from their newest versions (one read per version involved)."""
+    by_version: dict[str, list[str]] = {}
+    for r in latest:
+        by_version.setdefault(r.version, []).append(os.path.join(root, f"v={r.version}", f"{partition_col}={r.part}"))
+    frames = [
+        spark.read.option("basePath", os.path.join(root, f"v={v}")).parquet(*paths) for v, paths in sorted(by_version.items())
+    ]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
+
+
+def has_version(spark: SparkSession, root: str) -> bool:
+    """Whether any version of the table at ``root`` was committed."""
+    return committed(spark, root) is not None
+
+
+def partition_values(spark: SparkSession, root: str) -> Sequence[str]:
+    """Committed partition values of a partitioned table (as strings)."""
+    m = committed(spark, root)
+    return [] if m is None else [r.part for r in m.select("part").distinct().collect()]

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, IntegerType, LongType, StructField, StructType, TimestampType
 
 from siteflow.operators.records import LOGIN_FORM, errors_column
 from siteflow.operators.routes import SITE_ROUTES, attribute_routes
@@ -24,6 +25,7 @@ from siteflow.plans.accounts import ACCOUNT_COLS, IMAGE_COLS, VALID_OPS
 from siteflow.plans.logins import SQL_CHECKED, intake_rows, trim_ws
 from siteflow.session import job_folder
 from siteflow.sources.tables import SCHEMAS, read_stream, read_table
+from siteflow.sources.versions import has_version, read_latest, write_version
 from siteflow.streaming.sinks import (
     append_changes,
     append_new,
@@ -235,9 +237,11 @@ def user_changes_stream_merge(
     The table starts as the snapshot (from ``snapshot_dir``, default the
     source folder) and is stored in ``buckets`` hash buckets of user_id with
     the version ``(changed_at, change_id)`` of the change each row reflects.
-    Each micro-batch finds its winning change per account and rewrites only
-    the buckets it touches, taking a change only if it is newer than the
-    stored version, so a late, older change never overwrites a newer one.
+    Each micro-batch finds its winning change per account and commits a new
+    version of only the buckets it touches (see
+    :mod:`siteflow.sources.versions`), taking a change only if it is newer
+    than the stored one, so a late, older change never overwrites a newer
+    one.  A replayed batch commits the same rows again.
     Deleted accounts stay as tombstones carrying their version (a late
     older insert cannot revive them) and are left out of the result.
     Feed rows with an invalid op go to a quarantine log.
@@ -246,15 +250,27 @@ def user_changes_stream_merge(
     checkpoint, table = job_paths(root)
     quarantine = root + "/quarantine"
     version_type = "struct<changed_at:timestamp,change_id:bigint>"
-    if read_if_exists(spark, table) is None:
+    if not has_version(spark, table):
         snap = read_table(spark, snapshot_dir or source_dir, "user_accounts")
-        snap.select(
+        start = snap.select(
             *ACCOUNT_COLS,
             F.lit(None).cast(version_type).alias("_version"),
             F.lit(False).alias("_deleted"),
             _bucket(buckets).alias("_bucket"),
-        ).write.mode("overwrite").partitionBy("_bucket").parquet(table)
-
+        )
+        write_version(start, table, "_bucket")
+
+    table_schema = StructType(
+        [
+            *SCHEMAS["user_accounts"].fields,
+            StructField(
+                "_version",
+                StructType([StructField("changed_at", TimestampType()), StructField("change_id", LongType())]),
+            ),
+            StructField("_deleted", BooleanType()),
+            StructField("_bucket", IntegerType()),
+        ]
+    )
     feed = read_stream(spark, source_dir, "user_changes", file_glob, max_files_per_trigger)
     feed = feed.withColumn("op_norm", F.lower(trim_ws("op")))
 
@@ -274,7 +290,10 @@ def user_changes_stream_merge(
             touched = [r[0] for r in wins.select("_bucket").distinct().collect()]
             if not touched:
                 return
-            cur = spark.read.parquet(table).filter(F.col("_bucket").isin(touched)).alias("c")
+            cur = read_latest(spark, table, "_bucket", parts=touched)
+            if cur is None:
+                cur = spark.createDataFrame([], table_schema)
+            cur = cur.alias("c")
             w = wins.alias("w")
             j = cur.join(w, F.col("c.user_id") == F.col("w.user_id"), "full")
             take = F.col("w.user_id").isNotNull() & (
@@ -291,16 +310,12 @@ def user_changes_stream_merge(
                 F.when(take, F.col("w.op_norm") == "delete").otherwise(F.col("c._deleted")).alias("_deleted"),
                 F.coalesce(F.col("c._bucket"), F.col("w._bucket")).alias("_bucket"),
             ]
-            # Materialise before overwriting the buckets this plan reads.
-            merged = j.select(*cols).checkpoint()
-            merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_bucket").parquet(
-                table
-            )
+            write_version(j.select(*cols), table, "_bucket")
         finally:
             b.unpersist()
 
     run_to_end(feed, checkpoint, handle)
-    result = spark.read.parquet(table).filter(~F.col("_deleted"))
+    result = read_latest(spark, table, "_bucket").filter(~F.col("_deleted"))
     return result.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SCHEMAS["user_accounts"].fields])
 
 

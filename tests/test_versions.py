@@ -1,0 +1,48 @@
+"""Versioned tables: reruns read the same, reprocessed days replace only themselves, nothing is deleted."""
+
+from __future__ import annotations
+
+import os
+from datetime import date
+
+from pyspark.sql import functions as F
+
+from siteflow.plans import traffic
+from siteflow.sources.versions import read_latest, write_version
+
+
+def _files(root: str) -> set[str]:
+    out = set()
+    for d, _dirs, names in os.walk(root):
+        out.update(os.path.join(d, n) for n in names)
+    return out
+
+
+def test_rerun_reads_the_same_and_deletes_nothing(spark, sf0001, tmp_path):
+    out = str(tmp_path / "log")
+    first = sorted(traffic.request_log_ingest(spark, sf0001, out=out).collect())
+    before = _files(out)
+    second = sorted(traffic.request_log_ingest(spark, sf0001, out=out).collect())
+    assert first == second
+    assert before <= _files(out)
+
+
+def test_reprocessing_a_day_replaces_only_that_day(spark, tmp_path):
+    root = str(tmp_path / "t")
+    v1 = spark.createDataFrame([(1, date(2026, 9, 1)), (2, date(2026, 9, 2))], "id long, day date")
+    write_version(v1, root, "day")
+    fix = spark.createDataFrame([(3, date(2026, 9, 2))], "id long, day date")
+    write_version(fix, root, "day")
+    got = sorted((r.id, r.day) for r in read_latest(spark, root, "day").collect())
+    assert got == [(1, date(2026, 9, 1)), (3, date(2026, 9, 2))]
+
+
+def test_unpartitioned_latest_version_wins(spark, tmp_path):
+    root = str(tmp_path / "u")
+    write_version(spark.range(3), root)
+    write_version(spark.range(5).filter(F.col("id") > 2), root)
+    assert sorted(r.id for r in read_latest(spark, root).collect()) == [3, 4]
+
+
+def test_uncommitted_table_reads_as_none(spark, tmp_path):
+    assert read_latest(spark, str(tmp_path / "never")) is None
