@@ -37,6 +37,18 @@ def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | N
         return None
 
 
+def existing_paths(spark: SparkSession, paths: Sequence[str]) -> list[str]:
+    """The subset of ``paths`` that exist, checked with the session's Hadoop file system."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    out = []
+    for p in paths:
+        hp = jvm.org.apache.hadoop.fs.Path(p)
+        if hp.getFileSystem(conf).exists(hp):
+            out.append(p)
+    return out
+
+
 def append_new(batch: DataFrame, path: str, keys: Sequence[str], partition_col: str) -> None:
     """Append rows of ``batch`` whose ``keys`` are not in the sink at ``path`` yet.
 
@@ -52,9 +64,11 @@ def append_new(batch: DataFrame, path: str, keys: Sequence[str], partition_col:
             return
         if len(parts) > MAX_TOUCHED_PARTITIONS:
             raise ValueError(f"micro-batch touches more than {MAX_TOUCHED_PARTITIONS} partitions")
-        existing = read_if_exists(spark, path)
-        if existing is not None:
-            held = existing.filter(F.col(partition_col).isin(parts)).select(*keys)
+        # Only the partition folders this batch touches are listed and read,
+        # so the check costs the same however large the sink has grown.
+        touched = existing_paths(spark, [os.path.join(path, f"{partition_col}={p}") for p in parts])
+        if touched:
+            held = spark.read.option("basePath", path).parquet(*touched).select(*keys)
             rows_new = rows.join(held, list(keys), "left_anti")
         else:
             rows_new = rows
