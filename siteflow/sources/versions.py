@@ -55,8 +55,7 @@ def write_version(
         writer = writer.partitionBy(partition_col)
     writer.parquet(path)
     if partition_col:
-        written = spark.read.parquet(path).select(F.col(partition_col).cast("string").alias("part")).distinct()
-        parts = [r.part for r in written.limit(MAX_PARTITIONS + 1).collect()]
+        parts = _listed_partitions(spark, path, partition_col)
         if len(parts) > MAX_PARTITIONS:
             raise ValueError(f"version holds more than {MAX_PARTITIONS} partitions")
     else:
@@ -66,6 +65,25 @@ def write_version(
     return version
 
 
+def _listed_partitions(spark: SparkSession, path: str, partition_col: str) -> list[str]:
+    """Partition values written under ``path``, read from the folder names.
+
+    A metadata listing through the session's Hadoop file system; no data
+    file is opened.
+    """
+    jvm = spark.sparkContext._jvm
+    hp = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hp.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    prefix = partition_col + "="
+    out = []
+    for status in fs.listStatus(hp):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix):
+            # Kept as written in the folder name, so readers rebuild the exact path.
+            out.append(name[len(prefix):])
+    return out
+
+
 def committed(spark: SparkSession, root: str) -> DataFrame | None:
     """Manifest rows of the table at ``root``, or None when nothing was committed."""
     try:
