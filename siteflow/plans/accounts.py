@@ -9,12 +9,14 @@ timestamp.
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siteflow.functions import timeutil as T
 from siteflow.functions.records import clean_email, email_syntax_ok
+from siteflow.functions.timeutil import utc_literal
 from siteflow.operators.dedup import drop_copies
 from siteflow.operators.sequences import with_neighbors
 from siteflow.plans.logins import SQL_CLEAN_EMAIL, SQL_EMAIL_RE, SQL_WS, trim_ws
@@ -121,7 +123,7 @@ def user_history_versions(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     v = valid_changes(feed(spark, base_dir))
     n = with_neighbors(
-        v, ["user_id"], ["changed_at", "change_id"], F.date_trunc("day", "changed_at"), [], prev=False
+        v, ["user_id"], ["changed_at", "change_id"], T.utc_day_start("changed_at"), [], prev=False
     )
     deleted = F.col("op_norm") == "delete"
     return n.select(
@@ -283,7 +285,7 @@ FROM b GROUP BY algorithm, iterations
 """
 
 #: End of the data span; inactivity is measured up to this instant (UTC).
-DATA_END = datetime(2026, 12, 1)
+DATA_END = datetime(2026, 12, 1, tzinfo=timezone.utc)
 
 
 def dormant_accounts(
@@ -292,10 +294,10 @@ def dormant_accounts(
     """Active accounts without a login in the ``idle_days`` before ``as_of``."""
     cutoff = as_of - timedelta(days=idle_days)
     acc = read_table(spark, base_dir, "user_accounts")
-    end = F.lit(as_of).cast("timestamp")
+    end = utc_literal(as_of)
     days = F.floor((F.unix_micros(end) - F.unix_micros("last_login")) / F.lit(86_400_000_000)).cast("int")
     return acc.filter(
-        F.col("is_active") & (F.col("last_login").isNull() | (F.col("last_login") < F.lit(cutoff).cast("timestamp")))
+        F.col("is_active") & (F.col("last_login").isNull() | (F.col("last_login") < utc_literal(cutoff)))
     ).select("user_id", "username", "last_login", "is_staff", days.alias("days_since"))
 
 
@@ -343,7 +345,7 @@ def signup_cohorts_weekly(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accounts per week of joining (Monday, UTC) and how many ever logged in."""
     acc = read_table(spark, base_dir, "user_accounts")
     return (
-        acc.groupBy(F.to_date(F.date_trunc("week", "date_joined")).alias("week"))
+        acc.groupBy(T.utc_week_monday("date_joined").alias("week"))
         .agg(
             F.count("*").alias("accounts"),
             F.count("last_login").alias("logged_in"),
@@ -374,7 +376,7 @@ def admin_change_audit(spark: SparkSession, base_dir: str) -> DataFrame:
         F.array_compact(F.flatten(F.transform(parsed, lambda e: F.coalesce(e["changed"]["fields"], F.array().cast("array<string>")))))
     )
     df = log.select(
-        F.to_date(F.date_trunc("month", "action_time")).alias("month"), "content_type", fields.alias("fields")
+        T.utc_month("action_time").alias("month"), "content_type", fields.alias("fields")
     )
     field = F.explode(F.when(F.size(F.coalesce("fields", F.array())) > 0, F.col("fields")).otherwise(F.array(F.lit(None).cast("string"))))
     return (

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siteflow.functions import timeutil as T
 from siteflow.operators.dedup import drop_copies
 from siteflow.operators.routes import SITE_ROUTES, attribute_routes
 from siteflow.sources.tables import read_table
@@ -32,13 +33,13 @@ def routed_requests(spark: SparkSession, base_dir: str, distinct: bool = True) -
 
 
 def utc_day(ts_col: str) -> F.Column:
-    """UTC calendar date of a timestamp (sessions run in UTC)."""
-    return F.to_date(F.col(ts_col))
+    """UTC calendar date of a timestamp, whatever the session time zone."""
+    return T.utc_day(ts_col)
 
 
 def utc_hour(ts_col: str) -> F.Column:
-    """Timestamp truncated to its UTC hour."""
-    return F.date_trunc("hour", F.col(ts_col))
+    """Timestamp truncated to its UTC hour, whatever the session time zone."""
+    return T.utc_hour(ts_col)
 
 
 def unique_posts(spark: SparkSession, base_dir: str) -> DataFrame:

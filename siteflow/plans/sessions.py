@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from siteflow.functions.sessions import session_state, session_user_id
 from siteflow.operators.sequences import with_neighbors, with_session_numbers
 from siteflow.plans.accounts import DATA_END
-from siteflow.plans.common import SQL_DAY, SQL_ROUTED, routed_requests, unique_posts, unique_requests, utc_day
+from siteflow.functions.timeutil import utc_literal
+from siteflow.plans.common import SQL_DAY, SQL_ROUTED, routed_requests, unique_posts, unique_requests, utc_day, utc_hour
 from siteflow.session import job_folder
 from siteflow.sources.tables import SCHEMAS, read_table
 from siteflow.sources.versions import read_latest, write_version
@@ -30,7 +31,7 @@ def visit_sessionization(spark: SparkSession, base_dir: str, gap_seconds: int =
     """
     df = routed_requests(spark, base_dir).select("client_ip", "request_id", "ts", "path")
     numbered = with_session_numbers(
-        df, ["client_ip"], "ts", "request_id", gap_seconds, F.date_trunc("hour", "ts"), "visit_no"
+        df, ["client_ip"], "ts", "request_id", gap_seconds, utc_hour("ts"), "visit_no"
     )
     return numbered.groupBy("client_ip", "visit_no").agg(
         F.min("ts").alias("start_ts"),
@@ -62,7 +63,7 @@ def path_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
         (F.upper("method") == "GET") & F.col("session_key").isNotNull() & F.col("path").isNotNull()
     )
     df = df.select("session_key", "request_id", "ts", "path")
-    n = with_neighbors(df, ["session_key"], ["ts", "request_id"], F.date_trunc("hour", "ts"), ["path"], next=False)
+    n = with_neighbors(df, ["session_key"], ["ts", "request_id"], utc_hour("ts"), ["path"], next=False)
     return (
         n.filter(F.col("_prev").isNotNull())
         .groupBy(F.col("_prev.path").alias("from_path"), F.col("path").alias("to_path"))
@@ -149,7 +150,7 @@ def session_activity(spark: SparkSession, base_dir: str, as_of: datetime = DATA_
         "requests",
         F.coalesce("login_posts", F.lit(0)).cast("bigint").alias("login_posts"),
         F.col("_user").alias("user_id"),
-        F.when(F.col("_sk").isNotNull(), F.col("expire_date") <= F.lit(as_of).cast("timestamp")).alias(
+        F.when(F.col("_sk").isNotNull(), F.col("expire_date") <= utc_literal(as_of)).alias(
             "expired_by_end"
         ),
     )
@@ -223,7 +224,7 @@ FROM j GROUP BY ALL
 
 
 #: Instant as of which expired sessions are removed by the cleanup job.
-CLEANUP_AS_OF = datetime(2026, 11, 1)
+CLEANUP_AS_OF = datetime(2026, 11, 1, tzinfo=timezone.utc)
 
 
 def expired_session_cleanup(spark: SparkSession, base_dir: str, as_of: datetime = CLEANUP_AS_OF, out: str | None = None) -> DataFrame:
@@ -235,10 +236,10 @@ def expired_session_cleanup(spark: SparkSession, base_dir: str, as_of: datetime
     """
     out = out or job_folder(spark, "expired_session_cleanup", base_dir, as_of.isoformat())
     sessions = read_table(spark, base_dir, "web_sessions")
-    expired = F.col("expire_date") <= F.lit(as_of).cast("timestamp")
+    expired = F.col("expire_date") <= utc_literal(as_of)
     write_version(sessions.filter(~expired), out + "/store")
     report = sessions.agg(
-        F.lit(as_of).cast("timestamp").alias("as_of"),
+        utc_literal(as_of).alias("as_of"),
         F.count(F.when(expired, 1)).alias("removed"),
         F.count(F.when(~expired, 1)).alias("remaining"),
     )

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from siteflow.functions.timeutil import utc_hour_of_day, utc_literal
 from siteflow.operators.quantiles import exact_lower_median
 from siteflow.plans.common import (
     SQL_DAY,
@@ -228,8 +229,8 @@ def daily_active_clients_approx(spark: SparkSession, base_dir: str, rsd: float =
 
 
 #: The span the request log covers: 2026-09-01 00:00 to 2026-11-30 23:00 UTC.
-SPAN_START = datetime(2026, 9, 1, 0, 0, 0)
-SPAN_END = datetime(2026, 11, 30, 23, 0, 0)
+SPAN_START = datetime(2026, 9, 1, 0, 0, 0, tzinfo=timezone.utc)
+SPAN_END = datetime(2026, 11, 30, 23, 0, 0, tzinfo=timezone.utc)
 
 
 def request_volume_anomalies(
@@ -251,12 +252,12 @@ def request_volume_anomalies(
     grid = spark.range(1).select(
         F.explode(
             F.sequence(
-                F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp"), F.expr("INTERVAL 1 HOUR")
+                utc_literal(start), utc_literal(end), F.expr("INTERVAL 1 HOUR")
             )
         ).alias("hour")
     )
     hourly = grid.join(counts, "hour", "left").select("hour", F.coalesce("n", F.lit(0)).alias("requests"))
-    w = Window.partitionBy(F.hour("hour")).orderBy("hour").rowsBetween(-days, -1)
+    w = Window.partitionBy(utc_hour_of_day("hour")).orderBy("hour").rowsBetween(-days, -1)
     base = hourly.select(
         "hour",
         "requests",

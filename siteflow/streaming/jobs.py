@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, LongType, StructField, StructType, TimestampType
 
+from siteflow.functions.timeutil import utc_day
 from siteflow.operators.records import LOGIN_FORM, errors_column
 from siteflow.operators.routes import SITE_ROUTES, attribute_routes
 from siteflow.plans.accounts import ACCOUNT_COLS, IMAGE_COLS, VALID_OPS
@@ -63,7 +64,7 @@ def route_attribution_stream(
     checkpoint, sink = job_paths(root)
     lines = read_stream(spark, source_dir, "http_requests", file_glob, max_files_per_trigger)
     rows = attribute_routes(lines, "url", SITE_ROUTES).select(
-        "request_id", "path", "route", F.to_date("ts").alias("day")
+        "request_id", "path", "route", utc_day("ts").alias("day")
     )
     run_to_end(rows, checkpoint, lambda batch, _id: append_new(batch, sink, ["request_id"], "day"))
     result = read_if_exists(spark, sink)
@@ -155,7 +156,7 @@ def login_intake_stream(
     checkpoint, _ = job_paths(root)
     accepted_sink, rejected_sink = root + "/accepted", root + "/quarantine"
     posts = read_stream(spark, source_dir, "login_posts", file_glob, max_files_per_trigger)
-    rows = intake_rows(posts).withColumn("day", F.to_date("posted_at"))
+    rows = intake_rows(posts).withColumn("day", utc_day("posted_at"))
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
         batch = batch.persist()
@@ -279,7 +280,7 @@ def user_changes_stream_merge(
         try:
             valid = F.coalesce(F.col("op_norm").isin(*VALID_OPS), F.lit(False))
             append_new(
-                b.filter(~valid).drop("op_norm").withColumn("day", F.to_date("changed_at")),
+                b.filter(~valid).drop("op_norm").withColumn("day", utc_day("changed_at")),
                 quarantine, ["change_id"], "day",
             )
             rec = F.struct(F.struct("changed_at", "change_id").alias("_version"), "op_norm", *IMAGE_COLS)
