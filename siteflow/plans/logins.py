@@ -11,12 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siteflow.functions.records import LINE_BREAKS, clean_email, clean_password, normalise_email
+from siteflow.functions.records import clean_email, clean_password, normalise_email
 from siteflow.operators.graph import connected_components
 from siteflow.operators.records import LOGIN_FORM, errors_column, split_valid, validate_records
 from siteflow.operators.routes import SITE_ROUTES, attribute_routes
 from siteflow.operators.similarity import attribute_similarity
-from siteflow.plans.common import SQL_DAY, SQL_HOUR, SQL_PATH, SQL_ROUTE, unique_posts, unique_requests, utc_day, utc_hour
+from siteflow.plans.common import SQL_DAY, SQL_PATH, SQL_ROUTE, unique_posts, unique_requests, utc_day, utc_hour
 from siteflow.session import job_folder
 from siteflow.sources.tables import read_table
 from siteflow.sources.versions import read_latest, write_version
