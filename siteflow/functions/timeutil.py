@@ -31,6 +31,12 @@ def utc_hour(ts: Column | str) -> Column:
     return F.timestamp_micros(F.floor(F.unix_micros(_col(ts)) / MICROS_PER_HOUR) * MICROS_PER_HOUR)
 
 
+def utc_bucket(ts: Column | str, seconds: int) -> Column:
+    """The timestamp truncated to a multiple of ``seconds`` since the epoch."""
+    width = seconds * 1_000_000
+    return F.timestamp_micros(F.floor(F.unix_micros(_col(ts)) / width) * width)
+
+
 def utc_day_start(ts: Column | str) -> Column:
     """The timestamp truncated to the start of its UTC day."""
     return F.timestamp_micros(F.floor(F.unix_micros(_col(ts)) / MICROS_PER_DAY) * MICROS_PER_DAY)

@@ -117,13 +117,13 @@ WHERE w.user_id IS NULL OR w.op_norm <> 'delete'
 def user_history_versions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Validity interval of every account version from the valid changes.
 
-    The next change of the same account is found per day bucket and
-    stitched across days, so an account with a huge history is not sorted
+    The next change of the same account is found per hour bucket and
+    stitched across hours, so an account with a huge history is not sorted
     in one task.
     """
     v = valid_changes(feed(spark, base_dir))
     n = with_neighbors(
-        v, ["user_id"], ["changed_at", "change_id"], T.utc_day_start("changed_at"), [], prev=False
+        v, ["user_id"], ["changed_at", "change_id"], T.utc_hour("changed_at"), [], prev=False
     )
     deleted = F.col("op_norm") == "delete"
     return n.select(

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from siteflow.functions.sessions import session_state, session_user_id
 from siteflow.operators.sequences import with_neighbors, with_session_numbers
 from siteflow.plans.accounts import DATA_END
-from siteflow.functions.timeutil import utc_literal
-from siteflow.plans.common import SQL_DAY, SQL_ROUTED, routed_requests, unique_posts, unique_requests, utc_day, utc_hour
+from siteflow.functions.timeutil import utc_bucket, utc_literal
+from siteflow.plans.common import SQL_DAY, SQL_ROUTED, routed_requests, unique_posts, unique_requests, utc_day
 from siteflow.session import job_folder
 from siteflow.sources.tables import SCHEMAS, read_table
 from siteflow.sources.versions import read_latest, write_version
@@ -19,19 +19,29 @@ from siteflow.sources.versions import read_latest, write_version
 #: Inactivity after which a client's next request starts a new visit.
 VISIT_GAP_SECONDS = 30 * 60
 
+#: Width of the time buckets that split one client's or session's requests
+#: across tasks; any width gives the same result, smaller ones bound the
+#: work a single very busy client puts on one task.
+ORDER_BUCKET_SECONDS = 15 * 60
 
-def visit_sessionization(spark: SparkSession, base_dir: str, gap_seconds: int = VISIT_GAP_SECONDS) -> DataFrame:
+
+def visit_sessionization(
+    spark: SparkSession,
+    base_dir: str,
+    gap_seconds: int = VISIT_GAP_SECONDS,
+    bucket_seconds: int = ORDER_BUCKET_SECONDS,
+) -> DataFrame:
     """Split each client's distinct requests into visits separated by inactivity.
 
     Requests are ordered by ``(ts, request_id)``; a gap above ``gap_seconds``
     starts a new visit (exactly the gap stays in the visit).  Previous
-    requests and visit numbers are computed per hour bucket of each client
-    and stitched across buckets, so a crawler holding a large share of the
-    log is spread over many tasks.
+    requests and visit numbers are computed per ``bucket_seconds`` time
+    bucket of each client and stitched across buckets, so a crawler holding
+    a large share of the log is spread over many tasks.
     """
     df = routed_requests(spark, base_dir).select("client_ip", "request_id", "ts", "path")
     numbered = with_session_numbers(
-        df, ["client_ip"], "ts", "request_id", gap_seconds, utc_hour("ts"), "visit_no"
+        df, ["client_ip"], "ts", "request_id", gap_seconds, utc_bucket("ts", bucket_seconds), "visit_no"
     )
     return numbered.groupBy("client_ip", "visit_no").agg(
         F.min("ts").alias("start_ts"),
@@ -53,17 +63,18 @@ FROM v GROUP BY ALL
 """
 
 
-def path_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
+def path_transitions(spark: SparkSession, base_dir: str, bucket_seconds: int = ORDER_BUCKET_SECONDS) -> DataFrame:
     """Counts of consecutive (from_path, to_path) GET requests within a session.
 
     Requests of a session are ordered by ``(ts, request_id)``; the previous
-    path is found per hour bucket and stitched across buckets.
+    path is found per ``bucket_seconds`` time bucket and stitched across
+    buckets.
     """
     df = routed_requests(spark, base_dir).filter(
         (F.upper("method") == "GET") & F.col("session_key").isNotNull() & F.col("path").isNotNull()
     )
     df = df.select("session_key", "request_id", "ts", "path")
-    n = with_neighbors(df, ["session_key"], ["ts", "request_id"], utc_hour("ts"), ["path"], next=False)
+    n = with_neighbors(df, ["session_key"], ["ts", "request_id"], utc_bucket("ts", bucket_seconds), ["path"], next=False)
     return (
         n.filter(F.col("_prev").isNotNull())
         .groupBy(F.col("_prev.path").alias("from_path"), F.col("path").alias("to_path"))
