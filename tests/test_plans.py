@@ -57,3 +57,4 @@ def test_copy_dropping_is_deterministic_and_partial(spark, sf001):
     plan = _plan(routes.route_traffic_hourly(spark, sf001))
     assert "first(" not in plan
     assert "partial_max" in plan or "partial_count" in plan
+
