@@ -60,9 +60,12 @@ def checkpoint_root(spark: SparkSession) -> str:
 def job_folder(spark: SparkSession, job: str, *keys: str) -> str:
     """A stable per-job folder under the checkpoint root.
 
-    ``keys`` (typically the input path) are hashed into the folder name, so
-    the same job over two different inputs never shares state, while a rerun
-    over the same input finds its earlier checkpoint and tables again.
+    ``keys`` (typically the input path) and the package version are hashed
+    into the folder name, so the same job over two different inputs, or a
+    release with a different table layout, never shares state, while a
+    rerun over the same input finds its earlier checkpoint and tables again.
     """
-    digest = hashlib.sha1("\x00".join(keys).encode("utf-8")).hexdigest()[:12]
+    from siteflow import __version__
+
+    digest = hashlib.sha1("\x00".join([__version__, *keys]).encode("utf-8")).hexdigest()[:12]
     return os.path.join(checkpoint_root(spark), job, digest)
