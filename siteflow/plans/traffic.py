@@ -7,6 +7,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from siteflow.functions.agents import AUTOMATION_AGENT_PATTERN
 from siteflow.functions.timeutil import utc_hour_of_day, utc_literal
 from siteflow.operators.quantiles import exact_lower_median
 from siteflow.plans.common import (
@@ -413,3 +414,60 @@ SELECT route,
   count(*) AS requests
 FROM routed GROUP BY ALL
 """
+
+
+# Browser families, checked in this order against the user agent: automated
+# clients first (see the automation pattern), then Edge, Firefox, Chrome and
+# Safari, whose agents also name the engines they derive from.
+AGENT_FAMILIES = [
+    ("automation", AUTOMATION_AGENT_PATTERN),
+    ("Edge", r"Edg/"),
+    ("Firefox", r"Firefox/"),
+    ("Chrome", r"Chrome/"),
+    ("Safari", r"Safari/"),
+]
+MOBILE_PATTERN = r"Mobile|Android|iPhone|iPad"
+
+
+def agent_family(agent) -> F.Column:
+    """Browser family of a user agent: ``missing``, a family name, or ``other``."""
+    a = F.col(agent) if isinstance(agent, str) else agent
+    expr = F.when(a.isNull() | (F.trim(a) == ""), F.lit("missing"))
+    for name, pattern in AGENT_FAMILIES:
+        expr = expr.when(a.rlike(pattern), F.lit(name))
+    return expr.otherwise(F.lit("other"))
+
+
+def user_agent_families(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct requests and clients per UTC day, browser family and device class.
+
+    ``device`` is ``mobile`` when the agent names a phone or tablet platform,
+    else ``desktop`` (``unknown`` without an agent).  Client counts are exact
+    distinct addresses.
+    """
+    df = unique_requests(spark, base_dir).select("ts", "client_ip", "user_agent")
+    device = (
+        F.when(F.col("user_agent").isNull() | (F.trim("user_agent") == ""), F.lit("unknown"))
+        .when(F.col("user_agent").rlike(MOBILE_PATTERN), F.lit("mobile"))
+        .otherwise(F.lit("desktop"))
+    )
+    return df.groupBy(utc_day("ts").alias("day"), agent_family("user_agent").alias("family"), device.alias("device")).agg(
+        F.count("*").alias("requests"), F.count_distinct("client_ip").alias("clients")
+    )
+
+
+USER_AGENT_FAMILIES_SQL = f"""
+WITH req AS (SELECT DISTINCT ON (request_id) * FROM http_requests),
+a AS (SELECT {SQL_DAY} AS day, client_ip,
+  CASE WHEN user_agent IS NULL OR trim(user_agent) = '' THEN 'missing'
+       WHEN regexp_matches(user_agent, '(?i)(bot|crawl|spider|slurp|curl|wget|python|httpclient|java/|go-http|scrapy|headless)') THEN 'automation'
+       WHEN regexp_matches(user_agent, 'Edg/') THEN 'Edge'
+       WHEN regexp_matches(user_agent, 'Firefox/') THEN 'Firefox'
+       WHEN regexp_matches(user_agent, 'Chrome/') THEN 'Chrome'
+       WHEN regexp_matches(user_agent, 'Safari/') THEN 'Safari'
+       ELSE 'other' END AS family,
+  CASE WHEN user_agent IS NULL OR trim(user_agent) = '' THEN 'unknown'
+       WHEN regexp_matches(user_agent, 'Mobile|Android|iPhone|iPad') THEN 'mobile' ELSE 'desktop' END AS device
+  FROM req)
+SELECT day, family, device, count(*) AS requests, count(DISTINCT client_ip) AS clients FROM a GROUP BY ALL
+"""
