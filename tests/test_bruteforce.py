@@ -14,6 +14,12 @@ from siteflow.functions.urls import decode_escapes_keep_invalid, decode_escapes_
 from siteflow.operators.similarity import best_match
 from siteflow.plans import logins, routes, traffic
 
+@pytest.fixture(params=["sf0.01", "odd"])
+def base(data_root, request):
+    """The sf0.01 tables and the small copy with nulls, repeated rows and keys."""
+    return os.path.join(data_root, request.param)
+
+
 PATH_RE = re.compile(r"^(?:[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*)?([^?#]*)", re.S)
 
 
@@ -42,9 +48,9 @@ def _unique_requests(base):
     ).fetchall()
 
 
-def test_near_miss_paths(spark, sf001):
+def test_near_miss_paths(spark, base):
     hits = Counter()
-    for _rid, url, _ip, _d in _unique_requests(sf001):
+    for _rid, url, _ip, _d in _unique_requests(base):
         p = _path(url)
         if p is not None and _route(p) is None:
             hits[p] += 1
@@ -56,14 +62,15 @@ def test_near_miss_paths(spark, sf001):
         r = _route(q) or ("admin" if q == "/admin" else None)
         if r:
             want[p] = (r, n)
-    got = {r.path: (r.would_route, r.hits) for r in routes.near_miss_paths(spark, sf001).collect()}
+    got = {r.path: (r.would_route, r.hits) for r in routes.near_miss_paths(spark, base).collect()}
     assert got == want
-    assert got
+    if base.endswith("sf0.01"):
+        assert got
 
 
-def test_login_next_targets(spark, sf001):
+def test_login_next_targets(spark, base):
     want = Counter()
-    for _rid, url, _ip, _d in _unique_requests(sf001):
+    for _rid, url, _ip, _d in _unique_requests(base):
         if _route(_path(url)) != "login":
             continue
         target = None
@@ -74,16 +81,16 @@ def test_login_next_targets(spark, sf001):
                     target = decode_escapes_or_keep(piece.split("=", 1)[1] if "=" in piece else "")
                     break
         want[target] += 1
-    got = {r.target: r.requests for r in routes.login_next_targets(spark, sf001).collect()}
+    got = {r.target: r.requests for r in routes.login_next_targets(spark, base).collect()}
     assert got == dict(want)
 
 
-def test_heavy_hitters_within_bounds(spark, sf001):
+def test_heavy_hitters_within_bounds(spark, base):
     con = duckdb.connect()
-    rows = con.execute(f"SELECT client_ip, count(*) FROM '{os.path.join(sf001, 'http_requests.parquet')}' GROUP BY 1").fetchall()
+    rows = con.execute(f"SELECT client_ip, count(*) FROM '{os.path.join(base, 'http_requests.parquet')}' GROUP BY 1").fetchall()
     total = sum(n for _, n in rows)
     true = dict(rows)
-    got = {r.client_ip: r.est_requests for r in traffic.heavy_hitter_clients_approx(spark, sf001).collect()}
+    got = {r.client_ip: r.est_requests for r in traffic.heavy_hitter_clients_approx(spark, base).collect()}
     for ip, n in true.items():
         if n >= 0.01 * total:
             assert ip in got
@@ -92,12 +99,12 @@ def test_heavy_hitters_within_bounds(spark, sf001):
         assert abs(est - true[ip]) <= 0.001 * total
 
 
-def test_latency_percentiles_rank_error(spark, sf001):
+def test_latency_percentiles_rank_error(spark, base):
     durations = defaultdict(list)
-    for _rid, url, _ip, d in _unique_requests(sf001):
+    for _rid, url, _ip, d in _unique_requests(base):
         if d is not None:
             durations[_route(_path(url))].append(d)
-    got = {r.route: r for r in traffic.route_latency_percentiles(spark, sf001).collect()}
+    got = {r.route: r for r in traffic.route_latency_percentiles(spark, base).collect()}
     assert set(got) == set(durations)
     for route, values in durations.items():
         values.sort()
@@ -110,9 +117,9 @@ def test_latency_percentiles_rank_error(spark, sf001):
             assert lo - 0.01 * n <= target <= hi + 0.01 * n, (route, q)
 
 
-def test_distinct_estimates_within_error(spark, sf001):
+def test_distinct_estimates_within_error(spark, base):
     con = duckdb.connect()
-    src = os.path.join(sf001, "http_requests.parquet")
+    src = os.path.join(base, "http_requests.parquet")
     exact = dict(
         ((d, r), n)
         for d, r, n in con.execute(
@@ -124,21 +131,21 @@ def test_distinct_estimates_within_error(spark, sf001):
                 GROUP BY ALL"""
         ).fetchall()
     )
-    got = {(r.day, r.route): r.clients for r in traffic.distinct_clients_daily_approx(spark, sf001).collect()}
+    got = {(r.day, r.route): r.clients for r in traffic.distinct_clients_daily_approx(spark, base).collect()}
     assert set(got) == set(exact)
     for k, n in exact.items():
         assert abs(got[k] - n) <= (0.05 * n if n >= 100 else 5), k
 
 
-def test_stratified_sample_bounds_and_determinism(spark, sf001):
-    rows = _unique_requests(sf001)
+def test_stratified_sample_bounds_and_determinism(spark, base):
+    rows = _unique_requests(base)
     strata = Counter(_route(_path(u)) for _r, u, _i, _d in rows)
     first = {}
     for rid, url, _i, _d in rows:
         r = _route(_path(url))
         first[r] = min(first.get(r, rid), rid)
-    a = traffic.stratified_request_sample(spark, sf001, seed=3).collect()
-    b = traffic.stratified_request_sample(spark, sf001, seed=3).collect()
+    a = traffic.stratified_request_sample(spark, base, seed=3).collect()
+    b = traffic.stratified_request_sample(spark, base, seed=3).collect()
     assert sorted(x.request_id for x in a) == sorted(x.request_id for x in b)
     ids = [x.request_id for x in a]
     assert len(ids) == len(set(ids))
