@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,19 +18,28 @@ def request_log(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "http_requests")
 
 
-def unique_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+def unique_requests(spark: SparkSession, base_dir: str, cols: Sequence[str] | None = None) -> DataFrame:
     """One line per request_id.
 
     Copies of a request are identical, so any one is kept.  This is a
     shuffle on request_id; callers select their columns afterwards and the
     optimizer prunes the rest before the shuffle.
     """
-    return drop_copies(request_log(spark, base_dir), "request_id")
+    return drop_copies(request_log(spark, base_dir), "request_id", cols)
+
 
+def routed_requests(
+    spark: SparkSession, base_dir: str, distinct: bool = True, cols: Sequence[str] | None = None
+) -> DataFrame:
+    """Requests with ``path`` and the site's ``route`` attached.
 
-def routed_requests(spark: SparkSession, base_dir: str, distinct: bool = True) -> DataFrame:
-    """Requests with ``path`` and the site's ``route`` attached."""
-    df = unique_requests(spark, base_dir) if distinct else request_log(spark, base_dir)
+    ``cols`` names the raw columns the caller reads besides ``url``; giving
+    it lets copies be dropped with a cheaper hash aggregation.
+    """
+    if distinct:
+        df = unique_requests(spark, base_dir, None if cols is None else ["url", *cols])
+    else:
+        df = request_log(spark, base_dir)
     return attribute_routes(df, "url", SITE_ROUTES)
 
 
@@ -42,9 +53,9 @@ def utc_hour(ts_col: str) -> F.Column:
     return T.utc_hour(ts_col)
 
 
-def unique_posts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One login post per post_id (copies are identical)."""
-    return drop_copies(read_table(spark, base_dir, "login_posts"), "post_id")
+def unique_posts(spark: SparkSession, base_dir: str, cols: Sequence[str] | None = None) -> DataFrame:
+    """One login post per post_id (copies are identical); ``cols`` limits the columns."""
+    return drop_copies(read_table(spark, base_dir, "login_posts"), "post_id", cols)
 
 
 # --- SQL fragments for the reference queries (DuckDB dialect) -------------

@@ -120,7 +120,7 @@ def login_intake_batch(spark: SparkSession, base_dir: str, out: str | None = Non
     input commits the same rows.  No password or token is written.
     """
     out = out or job_folder(spark, "login_intake", base_dir)
-    rows = intake_rows(unique_posts(spark, base_dir))
+    rows = intake_rows(unique_posts(spark, base_dir, ["posted_at", "email", "password", "remember"]))
     write_version(rows.hint("rebalance", "accepted"), out, "accepted")
     written = read_latest(spark, out, "accepted")
     return written.select(
@@ -137,7 +137,7 @@ LOGIN_INTAKE_BATCH_SQL = (
 def rejection_reason_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct posts per combination of reasons ('' for accepted posts)."""
     errors = F.array_join(errors_column(LOGIN_FORM), ",")
-    return unique_posts(spark, base_dir).groupBy(errors.alias("errors_text")).agg(F.count("*").alias("posts"))
+    return unique_posts(spark, base_dir, ["email", "password", "remember"]).groupBy(errors.alias("errors_text")).agg(F.count("*").alias("posts"))
 
 
 REJECTION_REASON_COUNTS_SQL = (
@@ -152,7 +152,7 @@ def has_token(c="csrf_token") -> F.Column:
 
 def csrf_missing_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per UTC day: distinct posts, those without a token, and their share."""
-    df = unique_posts(spark, base_dir)
+    df = unique_posts(spark, base_dir, ["posted_at", "csrf_token"])
     return (
         df.groupBy(utc_day("posted_at").alias("day"))
         .agg(F.count("*").alias("posts"), F.count(F.when(~has_token(), 1)).alias("missing_token"))
@@ -183,7 +183,7 @@ def password_policy_check(spark: SparkSession, base_dir: str, min_length: int =
     is known to the planner, which broadcasts it only when it is small.
     """
     common = read_table(spark, base_dir, "common_passwords").select(F.col("password").alias("_common")).distinct()
-    posts = unique_posts(spark, base_dir).select("post_id", clean_password("password").alias("p"))
+    posts = unique_posts(spark, base_dir, ["password"]).select("post_id", clean_password("password").alias("p"))
     posts = posts.filter(F.col("p").isNotNull() & (F.col("p") != ""))
     posts = posts.withColumn("_norm", F.lower(F.regexp_replace("p", r"(?U)^\s+|\s+\z", "")))
     joined = posts.join(common, posts["_norm"] == common["_common"], "left")
@@ -218,7 +218,7 @@ def login_posts_masked(spark: SparkSession, base_dir: str, out: str | None = Non
     e = clean_email("email")
     lowered = F.lower(e)
     ipv4 = F.col("client_ip").rlike(r"^[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\z")
-    masked = unique_posts(spark, base_dir).select(
+    masked = unique_posts(spark, base_dir, ["posted_at", "email", "client_ip"]).select(
         "post_id",
         "posted_at",
         F.when(lowered.isNotNull() & (lowered != ""), F.sha2(lowered, 256)).alias("email_hash"),
@@ -242,7 +242,7 @@ FROM posts
 
 def accepted_unique_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accepted posts, one per post_id, with cleaned email."""
-    accepted, _ = split_valid(checked_posts(unique_posts(spark, base_dir)))
+    accepted, _ = split_valid(checked_posts(unique_posts(spark, base_dir, ["email", "password", "remember"])))
     return accepted
 
 
@@ -303,7 +303,7 @@ FROM a LEFT JOIN u USING (k)
 
 def login_attempts_per_account(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per targeted address: attempts, invalid posts, distinct clients, first and last post."""
-    df = unique_posts(spark, base_dir).select(
+    df = unique_posts(spark, base_dir, ["email", "password", "remember", "client_ip", "posted_at"]).select(
         normalise_email("email").alias("email_norm"),
         (F.size(errors_column(LOGIN_FORM)) > 0).alias("invalid"),
         "client_ip",
@@ -329,7 +329,7 @@ FROM a WHERE email_norm IS NOT NULL AND email_norm <> '' GROUP BY ALL
 
 def credential_stuffing_clients(spark: SparkSession, base_dir: str, min_emails: int = 10) -> DataFrame:
     """(client, UTC hour) pairs trying at least ``min_emails`` distinct addresses."""
-    df = unique_posts(spark, base_dir).select(
+    df = unique_posts(spark, base_dir, ["client_ip", "posted_at", "email"]).select(
         "client_ip", utc_hour("posted_at").alias("hour"), normalise_email("email").alias("e")
     )
     e = F.when(F.col("e") != "", F.col("e"))
@@ -350,7 +350,7 @@ FROM posts GROUP BY ALL HAVING count(DISTINCT CASE WHEN e <> '' THEN e END) >= 1
 
 def daily_kpi_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per UTC day combining request-log health and login-post figures."""
-    req = attribute_routes(unique_requests(spark, base_dir), "url", SITE_ROUTES)
+    req = attribute_routes(unique_requests(spark, base_dir, ["url", "ts", "client_ip", "status"]), "url", SITE_ROUTES)
     r = req.groupBy(utc_day("ts").alias("day")).agg(
         F.count("*").alias("requests"),
         F.count_distinct("client_ip").alias("clients"),
@@ -358,7 +358,7 @@ def daily_kpi_report(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count(F.when(F.col("route") == "login", 1)).alias("login_hits"),
         F.count(F.when(F.col("status") == 404, 1)).alias("not_found"),
     )
-    posts = unique_posts(spark, base_dir).select(
+    posts = unique_posts(spark, base_dir, ["posted_at", "email", "password", "remember"]).select(
         utc_day("posted_at").alias("day"),
         (F.size(errors_column(LOGIN_FORM)) == 0).alias("ok"),
         F.col("remember").isNotNull().alias("rem"),
@@ -400,13 +400,13 @@ FROM r FULL JOIN p ON r.day = p.day
 
 def login_funnel_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per UTC day: login page views, posts, valid posts and valid posts with a token."""
-    req = attribute_routes(unique_requests(spark, base_dir), "url", SITE_ROUTES)
+    req = attribute_routes(unique_requests(spark, base_dir, ["url", "ts", "method"]), "url", SITE_ROUTES)
     views = (
         req.filter((F.upper("method") == "GET") & (F.col("route") == "login"))
         .groupBy(utc_day("ts").alias("day"))
         .agg(F.count("*").alias("views"))
     )
-    posts = unique_posts(spark, base_dir).select(
+    posts = unique_posts(spark, base_dir, ["posted_at", "email", "password", "remember", "csrf_token"]).select(
         utc_day("posted_at").alias("day"), (F.size(errors_column(LOGIN_FORM)) == 0).alias("ok"), has_token().alias("tok")
     )
     p = posts.groupBy("day").agg(
@@ -445,7 +445,7 @@ def password_similarity_check(spark: SparkSession, base_dir: str, max_similarity
     validators; ``too_similar`` is ratio >= ``max_similarity``.  The
     password itself is never output.
     """
-    posts = unique_posts(spark, base_dir).select(
+    posts = unique_posts(spark, base_dir, ["email", "password"]).select(
         "post_id", normalise_email("email").alias("_e"), clean_password("password").alias("_p")
     )
     posts = posts.filter(F.col("_p").isNotNull() & (F.col("_p") != "") & (F.col("_e") != ""))
@@ -473,7 +473,7 @@ def identity_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     star from the post's address node to its other nodes gives the same
     components with at most two edges per post instead of all pairs.
     """
-    posts = unique_posts(spark, base_dir).select(
+    posts = unique_posts(spark, base_dir, ["client_ip", "session_key", "email"]).select(
         F.concat(F.lit("ip:"), F.col("client_ip")).alias("ip"),
         F.when(F.col("session_key").isNotNull(), F.concat(F.lit("session:"), F.col("session_key"))).alias("sess"),
         F.when(normalise_email("email") != "", F.concat(F.lit("email:"), normalise_email("email"))).alias("mail"),
@@ -498,8 +498,8 @@ def login_post_link_check(spark: SparkSession, base_dir: str) -> DataFrame:
     request came from another address), else ``ok``.  Both sides are
     reduced to one row per id before the join.
     """
-    posts = unique_posts(spark, base_dir).select("post_id", "request_id", F.col("client_ip").alias("post_ip"))
-    req = attribute_routes(unique_requests(spark, base_dir), "url", SITE_ROUTES).select(
+    posts = unique_posts(spark, base_dir, ["request_id", "client_ip"]).select("post_id", "request_id", F.col("client_ip").alias("post_ip"))
+    req = attribute_routes(unique_requests(spark, base_dir, ["url", "method", "client_ip"]), "url", SITE_ROUTES).select(
         F.col("request_id").alias("_rid"), "method", "route", F.col("client_ip").alias("req_ip")
     )
     j = posts.join(req, posts["request_id"] == req["_rid"], "left")

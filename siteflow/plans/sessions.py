@@ -39,7 +39,7 @@ def visit_sessionization(
     bucket of each client and stitched across buckets, so a crawler holding
     a large share of the log is spread over many tasks.
     """
-    df = routed_requests(spark, base_dir).select("client_ip", "request_id", "ts", "path")
+    df = routed_requests(spark, base_dir, cols=["client_ip", "ts"]).select("client_ip", "request_id", "ts", "path")
     numbered = with_session_numbers(
         df, ["client_ip"], "ts", "request_id", gap_seconds, utc_bucket("ts", bucket_seconds), "visit_no"
     )
@@ -70,7 +70,7 @@ def path_transitions(spark: SparkSession, base_dir: str, bucket_seconds: int = O
     path is found per ``bucket_seconds`` time bucket and stitched across
     buckets.
     """
-    df = routed_requests(spark, base_dir).filter(
+    df = routed_requests(spark, base_dir, cols=["method", "session_key", "ts"]).filter(
         (F.upper("method") == "GET") & F.col("session_key").isNotNull() & F.col("path").isNotNull()
     )
     df = df.select("session_key", "request_id", "ts", "path")
@@ -140,12 +140,12 @@ def session_activity(spark: SparkSession, base_dir: str, as_of: datetime = DATA_
     Requests and posts are each reduced to one row per session before the
     joins, so every join is one-to-one on session_key.
     """
-    req = unique_requests(spark, base_dir).filter(F.col("session_key").isNotNull())
+    req = unique_requests(spark, base_dir, ["session_key", "ts"]).filter(F.col("session_key").isNotNull())
     r = req.groupBy("session_key").agg(
         F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("requests")
     )
     p = (
-        unique_posts(spark, base_dir)
+        unique_posts(spark, base_dir, ["session_key"])
         .filter(F.col("session_key").isNotNull())
         .groupBy(F.col("session_key").alias("_pk"))
         .agg(F.count("*").alias("login_posts"))
@@ -187,7 +187,7 @@ def daily_active_users(spark: SparkSession, base_dir: str) -> DataFrame:
     joined to the decoded session store, so a hot session is one row per
     day, not a skewed join key.
     """
-    req = unique_requests(spark, base_dir)
+    req = unique_requests(spark, base_dir, ["ts", "session_key"])
     per = req.groupBy(utc_day("ts").alias("day"), "session_key").agg(F.count("*").alias("n"))
     s = decoded_sessions(spark, base_dir).select(F.col("session_key").alias("_sk"), F.col("user_id").alias("_user"))
     j = per.join(s, per["session_key"] == s["_sk"], "left")
@@ -210,7 +210,7 @@ SELECT day, count(DISTINCT user_id) AS users, count(*) AS requests, count(user_i
 
 def admin_path_access(spark: SparkSession, base_dir: str) -> DataFrame:
     """Requests to the admin site by who sent them (anonymous, non_staff, staff) and status."""
-    req = routed_requests(spark, base_dir).filter(F.col("route") == "admin")
+    req = routed_requests(spark, base_dir, cols=["session_key", "status"]).filter(F.col("route") == "admin")
     per = req.groupBy("session_key", "status").agg(F.count("*").alias("n"))
     s = decoded_sessions(spark, base_dir).select(F.col("session_key").alias("_sk"), F.col("user_id").alias("_user"))
     acc = read_table(spark, base_dir, "user_accounts").select(F.col("user_id").alias("_uid"), "is_staff")

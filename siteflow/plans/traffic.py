@@ -34,7 +34,7 @@ def top_clients(spark: SparkSession, base_dir: str, top: int = 20) -> DataFrame:
     the ranking is a per-partition top-k; the total is a scalar subquery
     over the per-client counts, not a second scan of the log.
     """
-    counts = unique_requests(spark, base_dir).groupBy("client_ip").agg(F.count("*").alias("requests"))
+    counts = unique_requests(spark, base_dir, ["client_ip"]).groupBy("client_ip").agg(F.count("*").alias("requests"))
     total = counts.select(F.sum("requests")).scalar()
     best = counts.orderBy(F.col("requests").desc(), F.col("client_ip").asc()).limit(top)
     w = Window.orderBy(F.col("requests").desc(), F.col("client_ip").asc())
@@ -70,7 +70,7 @@ def heavy_hitter_clients_approx(spark: SparkSession, base_dir: str, share: float
 
 def not_found_rate_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per UTC day: distinct requests, those answered 404, and their share."""
-    df = unique_requests(spark, base_dir)
+    df = unique_requests(spark, base_dir, ["ts", "status"])
     return (
         df.groupBy(utc_day("ts").alias("day"))
         .agg(F.count("*").alias("requests"), F.count(F.when(F.col("status") == 404, 1)).alias("not_found"))
@@ -88,7 +88,7 @@ FROM req GROUP BY ALL
 
 def late_arrival_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """How late lines reach the log, per UTC day of request time."""
-    df = unique_requests(spark, base_dir)
+    df = unique_requests(spark, base_dir, ["ts", "logged_at"])
     delay = (F.unix_micros("logged_at") - F.unix_micros("ts")).cast("double") / 1e6
     return df.groupBy(utc_day("ts").alias("day")).agg(
         F.count("*").alias("requests"),
@@ -108,7 +108,7 @@ FROM req GROUP BY ALL
 
 def bytes_served_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per UTC day and route: distinct requests, bytes served, requests of unknown size."""
-    df = routed_requests(spark, base_dir)
+    df = routed_requests(spark, base_dir, cols=["ts", "response_bytes"])
     return df.groupBy(utc_day("ts").alias("day"), "route").agg(
         F.count("*").alias("requests"),
         F.coalesce(F.sum("response_bytes"), F.lit(0)).cast("bigint").alias("bytes"),
@@ -126,7 +126,7 @@ FROM routed GROUP BY ALL
 
 def error_rate_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per UTC hour: distinct requests, 5xx answers and their share."""
-    df = unique_requests(spark, base_dir)
+    df = unique_requests(spark, base_dir, ["ts", "status"])
     return (
         df.groupBy(utc_hour("ts").alias("hour"))
         .agg(F.count("*").alias("requests"), F.count(F.when(F.col("status").between(500, 599), 1)).alias("errors"))
@@ -149,7 +149,7 @@ def slowest_requests_per_route(spark: SparkSession, base_dir: str, top: int = 10
     per-task group limit before the shuffle, so a busy route sends at most
     ``top`` rows per task instead of all its requests.
     """
-    df = routed_requests(spark, base_dir).filter(F.col("duration_ms").isNotNull())
+    df = routed_requests(spark, base_dir, cols=["ts", "duration_ms"]).filter(F.col("duration_ms").isNotNull())
     df = df.select(utc_day("ts").alias("day"), "route", "request_id", "duration_ms")
     w = Window.partitionBy("day", "route").orderBy(F.col("duration_ms").desc(), F.col("request_id").asc())
     return (
@@ -175,7 +175,7 @@ def route_latency_percentiles(spark: SparkSession, base_dir: str, accuracy: int
     most n/accuracy), merged map-side, so a hot route costs no more memory
     than a quiet one.
     """
-    df = routed_requests(spark, base_dir).filter(F.col("duration_ms").isNotNull())
+    df = routed_requests(spark, base_dir, cols=["duration_ms"]).filter(F.col("duration_ms").isNotNull())
     pct = F.percentile_approx("duration_ms", [0.5, 0.95, 0.99], accuracy)
     return df.groupBy("route").agg(F.count("*").alias("requests"), pct.alias("p")).select(
         "route", "requests", F.col("p")[0].alias("p50"), F.col("p")[1].alias("p95"), F.col("p")[2].alias("p99")
@@ -184,7 +184,7 @@ def route_latency_percentiles(spark: SparkSession, base_dir: str, accuracy: int
 
 def route_latency_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact response time statistics per (UTC day, route), with the lower median."""
-    df = routed_requests(spark, base_dir).select(utc_day("ts").alias("day"), "route", "duration_ms")
+    df = routed_requests(spark, base_dir, cols=["ts", "duration_ms"]).select(utc_day("ts").alias("day"), "route", "duration_ms")
     return exact_lower_median(
         df,
         ["day", "route"],
@@ -249,7 +249,7 @@ def request_volume_anomalies(
     with 0 when it has no requests; the hour grid is generated from the
     span, so its size does not grow with the log.
     """
-    counts = unique_requests(spark, base_dir).groupBy(utc_hour("ts").alias("hour")).agg(F.count("*").alias("n"))
+    counts = unique_requests(spark, base_dir, ["ts"]).groupBy(utc_hour("ts").alias("hour")).agg(F.count("*").alias("n"))
     grid = spark.range(1).select(
         F.explode(
             F.sequence(
@@ -300,7 +300,7 @@ def stratified_request_sample(
     always kept; the strata are the route table's names, a fixed small set,
     so their per-stratum minimum is joined back as a broadcast.
     """
-    df = routed_requests(spark, base_dir).select("request_id", "route", "path", "ts")
+    df = routed_requests(spark, base_dir, cols=["ts"]).select("request_id", "route", "path", "ts")
     u = F.pmod(F.xxhash64(F.col("request_id"), F.lit(seed)), F.lit(1 << 53)).cast("double") / float(1 << 53)
     firsts = df.groupBy(F.col("route").alias("_route")).agg(F.min("request_id").alias("_first_id"))
     joined = df.join(F.broadcast(firsts), F.col("route").eqNullSafe(F.col("_route")), "left")
@@ -333,7 +333,7 @@ def request_log_ingest(
     reprocessing a day replaces that day only and yields the same rows.
     """
     out = out or job_folder(spark, "request_log", base_dir)
-    df = routed_requests(spark, base_dir).select(
+    df = routed_requests(spark, base_dir, cols=["ts", "method", "status", "client_ip"]).select(
         "request_id",
         utc_day("ts").alias("day"),
         F.upper("method").alias("method"),
@@ -371,7 +371,7 @@ def method_mix_by_route(spark: SparkSession, base_dir: str) -> DataFrame:
     a missing one is ``MISSING`` and anything else ``OTHER``.  ``odd_case``
     counts requests whose logged method differs from its upper-case form.
     """
-    df = routed_requests(spark, base_dir)
+    df = routed_requests(spark, base_dir, cols=["method"])
     m = F.upper(F.trim("method"))
     method = F.when(F.col("method").isNull(), F.lit("MISSING")).when(m.isin(*KNOWN_METHODS), m).otherwise(F.lit("OTHER"))
     return df.groupBy("route", method.alias("method")).agg(
@@ -401,7 +401,7 @@ def referer_hosts_by_route(spark: SparkSession, base_dir: str) -> DataFrame:
     The host is lower-cased; requests without a referer, or with one that
     is not an absolute URL, form the NULL host.
     """
-    df = routed_requests(spark, base_dir)
+    df = routed_requests(spark, base_dir, cols=["referer"])
     host = F.lower(F.regexp_extract("referer", REFERER_HOST_PATTERN, 1))
     host = F.when(host != "", host)
     return df.groupBy("route", host.alias("referer_host")).agg(F.count("*").alias("requests"))
@@ -445,7 +445,7 @@ def user_agent_families(spark: SparkSession, base_dir: str) -> DataFrame:
     else ``desktop`` (``unknown`` without an agent).  Client counts are exact
     distinct addresses.
     """
-    df = unique_requests(spark, base_dir).select("ts", "client_ip", "user_agent")
+    df = unique_requests(spark, base_dir, ["ts", "client_ip", "user_agent"]).select("ts", "client_ip", "user_agent")
     device = (
         F.when(F.col("user_agent").isNull() | (F.trim("user_agent") == ""), F.lit("unknown"))
         .when(F.col("user_agent").rlike(MOBILE_PATTERN), F.lit("mobile"))
