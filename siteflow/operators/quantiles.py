@@ -63,12 +63,14 @@ def exact_lower_median(
     k = F.ceil(F.col("_n") / 2)
     below, eq_lo, mid, eq_hi = F.col("_below"), F.col("_eq_lo"), F.col("_mid"), F.col("_eq_hi")
     r = k - below
+    # The sketch guarantees the bracket holds the target rank; should that
+    # ever fail, the job stops instead of returning a wrong median.
     median = (
-        F.when(F.col("_n") == 0, F.lit(None))
-        .when(r <= 0, F.lit(None))
-        .when(r <= eq_lo, F.col("_lo"))
-        .when(r <= eq_lo + F.size(mid), F.element_at(mid, (r - eq_lo).cast("int")))
-        .when(r <= eq_lo + F.size(mid) + eq_hi, F.col("_hi"))
+        F.when(F.col("_n") == 0, F.lit(None).cast("double"))
+        .when((r >= 1) & (r <= eq_lo), F.col("_lo"))
+        .when((r > eq_lo) & (r <= eq_lo + F.size(mid)), F.element_at(mid, (r - eq_lo).cast("int")))
+        .when((r > eq_lo + F.size(mid)) & (r <= eq_lo + F.size(mid) + eq_hi), F.col("_hi"))
+        .otherwise(F.raise_error(F.lit("exact_lower_median: approximate bracket missed the median rank")).cast("double"))
     )
     helper = {"_n", "_min", "_max", "_q", "_below", "_eq_lo", "_eq_hi", "_mid", "_lo", "_hi"}
     return out.select(*[c for c in out.columns if c not in helper], median.cast("double").alias(median_name))
