@@ -68,17 +68,17 @@ def _live(words, hits: pa.Array | None, length: int, size: int) -> np.ndarray:
 
 
 def _covered(words, hits: pa.Array, width: int) -> np.ndarray:
-    """The words inside the spans ``[first, until + width - 1)`` of ``hits``."""
+    """The words in the ``count`` windows of ``width`` words from ``first`` on, for all spans of ``hits``."""
     counts = np.nan_to_num(hits.value_lengths().to_numpy(zero_copy_only=False)).astype(np.int64)
     spans = hits.flatten()
-    base = np.repeat(words.first[:-1], counts)
+    begin = np.repeat(words.first[:-1], counts) + spans.field("first").to_numpy()
     change = np.zeros(len(words.hashes) + 1, dtype=np.int64)
-    np.add.at(change, base + spans.field("first").to_numpy(), 1)
-    np.add.at(change, base + spans.field("until").to_numpy() + width - 1, -1)
+    np.add.at(change, begin, 1)
+    np.add.at(change, begin + spans.field("count").to_numpy() + width - 1, -1)
     return np.cumsum(change)[:-1] > 0
 
 
-SENT = "hash long, n int, id long, key long, first int, until int"
+SENT = "hash long, n int, id long, key long, first int, count int"
 
 
 def _representatives(size: int, length: int, before: int | None):
@@ -94,7 +94,7 @@ def _representatives(size: int, length: int, before: int | None):
                     continue
                 hashes, least, live = _short_hashes(words, length, size)
                 if before is not None:
-                    live = _live(words, batch.column(3)[start:stop], before, size)
+                    live = _live(words, batch.column(4)[start:stop], before, size)
                 edge = np.zeros(size - length, dtype=np.uint64)
                 most = sliding(np.concatenate([edge, np.where(live, least, 0), edge]), size - length + 1, np.maximum)
                 at = np.flatnonzero((most == hashes) & (most > 0))
@@ -116,17 +116,17 @@ def _representatives(size: int, length: int, before: int | None):
             else:
                 begin = end = again
             witness = distinct[counts > 1]
-            yield _sent(hashes[once], 1, ids.take(pa.array(doc[once])), keys.take(pa.array(doc[once])), place[once], place[once] + 1)
+            yield _sent(hashes[once], 1, ids.take(pa.array(doc[once])), keys.take(pa.array(doc[once])), place[once], np.ones(len(once)))
             yield _sent(witness, 2, pa.nulls(len(witness), pa.int64()), pa.nulls(len(witness), pa.int64()), np.zeros(len(witness)), np.zeros(len(witness)))
-            yield _sent(hashes[begin], 0, ids.take(pa.array(doc[begin])), keys.take(pa.array(doc[begin])), place[begin], place[end] + 1)
+            yield _sent(hashes[begin], 0, ids.take(pa.array(doc[begin])), keys.take(pa.array(doc[begin])), place[begin], place[end] - place[begin] + 1)
 
     return send
 
 
-def _sent(hashes, n, ids, keys, first, until) -> pa.RecordBatch:
+def _sent(hashes, n, ids, keys, first, count) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
-        [pa.array(hashes.view(np.int64)), pa.array(np.full(len(hashes), n, np.int32)), ids, keys, pa.array(first.astype(np.int32)), pa.array(until.astype(np.int32))],
-        names=["hash", "n", "id", "key", "first", "until"])
+        [pa.array(hashes.view(np.int64)), pa.array(np.full(len(hashes), n, np.int32)), ids, keys, pa.array(first.astype(np.int32)), pa.array(count.astype(np.int32))],
+        names=["hash", "n", "id", "key", "first", "count"])
 
 
 def remove_repeats(docs: DataFrame, size: int = 35) -> DataFrame:
@@ -138,9 +138,10 @@ def remove_repeats(docs: DataFrame, size: int = 35) -> DataFrame:
     spans, before = None, None
     for length in level_lengths(size):
         read = texts if spans is None else texts.join(spans, ["id", "key"])
-        sent = read.select("id", "key", "text", *(["spans"] if spans is not None else [])).mapInArrow(_representatives(size, length, before), SENT)
+        # All columns stay, so that Spark shuffles the texts once and reuses them.
+        sent = read.select("id", "key", "text", "doc_id", *(["spans"] if spans is not None else [])).mapInArrow(_representatives(size, length, before), SENT)
         repeats = sent.withColumn("total", F.sum("n").over(Window.partitionBy("hash"))).filter("n = 0 or (n = 1 and total > 1)")
-        spans = repeats.groupBy("id", "key").agg(F.collect_list(F.struct("first", "until")).alias("spans"))
+        spans = repeats.groupBy("id", "key").agg(F.collect_list(F.struct("first", "count")).alias("spans"))
         before = length
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
