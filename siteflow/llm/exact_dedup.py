@@ -25,8 +25,11 @@ from pyspark.sql import functions as F
 
 from siteflow.llm.common import fold_case, new_folder, read_documents, stored
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+#: State on disk, without space set aside for each of many small stores.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def sha256(text: Column) -> Column:
@@ -52,8 +55,9 @@ def update_state(spark: SparkSession, landing: str, state: str) -> DataFrame:
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{state}/groups/batch={batch_id}")
 
-    before = spark.conf.get(PROVIDER, None)
-    spark.conf.set(PROVIDER, ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in STATE_SETTINGS}
+    for key, value in STATE_SETTINGS.items():
+        spark.conf.set(key, value)
     try:
         query = (
             groups.writeStream.outputMode("complete").foreachBatch(publish)
@@ -61,10 +65,8 @@ def update_state(spark: SparkSession, landing: str, state: str) -> DataFrame:
         )
         query.awaitTermination()
     finally:
-        if before is None:
-            spark.conf.unset(PROVIDER)
-        else:
-            spark.conf.set(PROVIDER, before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     columns = "digest string, keep_id long, keep_file string, group_size long"
     if query.lastProgress is None:
         return spark.createDataFrame([], columns)
@@ -90,30 +92,19 @@ def exact_duplicates(docs: DataFrame, digest: Callable[[Column], Column] = sha25
     if groups is None:
         return prints.select("doc_id", "digest", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"))
 
-    # Full bytes of every hit against the text that stays.
-    hits = texts.join(groups.filter("group_size > 1"), "digest")
-    stays = hits.filter(F.col("doc_id").eqNullSafe(F.col("keep_id"))).groupBy("digest").agg(F.min("norm").alias("keep_norm"))
-    other = stored(
-        hits.join(stays, "digest").filter(F.col("norm") != F.col("keep_norm")).select("doc_id", "digest", "norm"),
-        "exact_dedup/collisions",
-    )
+    # Full bytes: a digest that is hit by copies of one text has one distinct text.
+    distinct = texts.groupBy("digest", "norm").agg(F.max("doc_id").alias("own_id"), F.count(F.lit(1)).alias("own_size"))
+    clashes = stored(distinct.groupBy("digest").agg(F.count(F.lit(1)).alias("texts")).filter("texts > 1"), "exact_dedup/clashes")
     decided = prints.join(groups, "digest")
-    if other.isEmpty():
+    if clashes.isEmpty():
         return decided.select("doc_id", "digest", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"))
 
-    # Different texts behind one digest are grouped by their own bytes.
-    own = other.groupBy("digest", "norm").agg(F.max("doc_id").alias("own_id"), F.count(F.lit(1)).alias("own_size"))
-    moved = other.join(own, ["digest", "norm"]).select("digest", F.col("doc_id").alias("moved_id"), "own_id", "own_size").distinct()
-    lost = other.groupBy("digest").agg(F.count(F.lit(1)).alias("lost")).withColumnRenamed("digest", "lost_digest")
-    out = (
-        decided.join(lost, F.col("digest") == F.col("lost_digest"), "left")
-        .join(moved.withColumnRenamed("digest", "moved_digest"),
-              (F.col("digest") == F.col("moved_digest")) & F.col("doc_id").eqNullSafe(F.col("moved_id")), "left")
-    )
-    apart = F.col("own_size").isNotNull()
-    keep_id = F.when(apart, F.col("own_id")).otherwise(F.col("keep_id"))
-    size = F.when(apart, F.col("own_size")).otherwise(F.col("group_size") - F.coalesce(F.col("lost"), F.lit(0)))
-    return out.select("doc_id", "digest", keep_id.alias("keep_id"), size.alias("group_size"), F.col("doc_id").eqNullSafe(keep_id).alias("kept"))
+    # Different texts behind one digest are told apart by their own bytes.
+    clashing = texts.join(clashes, "digest", "left_semi")
+    apart = clashing.join(distinct, ["digest", "norm"]).select(
+        "doc_id", "digest", F.col("own_id").alias("keep_id"), F.col("own_size").alias("group_size"))
+    return decided.join(clashes, "digest", "left_anti").select(*apart.columns).unionByName(apart).withColumn(
+        "kept", F.col("doc_id").eqNullSafe(F.col("keep_id")))
 
 
 def _parent(files: list[str]) -> str:
