@@ -74,15 +74,18 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, dtype=np.uint8)[bounds[0]:bounds[-1]], bounds - bounds[0]
 
 
-def split_words(texts: pa.Array, lower: bool = False, seed: int = 0) -> Words:
-    """Words of ``texts``; ``lower`` folds the letters A-Z before hashing."""
+def split_words(texts: pa.Array, lower: bool = False, apart: np.ndarray = _SPACE) -> Words:
+    """Words of ``texts``; ``lower`` folds the letters A-Z before hashing.
+
+    ``apart`` says for each of the 256 bytes whether it separates words.
+    """
     data, bounds = text_bytes(texts)
     n = len(data)
     if lower:
         data = _LOWER[data]
     inside = np.ones(n + 2, dtype=bool)
     inside[0] = inside[-1] = False
-    inside[1:-1] = ~_SPACE[data]
+    inside[1:-1] = ~apart[data]
     change = inside[1:] != inside[:-1]
     edge = np.zeros(n + 1, dtype=bool)
     edge[bounds] = True
@@ -91,11 +94,10 @@ def split_words(texts: pa.Array, lower: bool = False, seed: int = 0) -> Words:
     end = np.flatnonzero((change | edge) & inside[:-1])
     # The difference of two prefix sums is the word's polynomial hash times a
     # power of the base that depends on its position; scale all to one power.
-    base = BYTE_BASE if seed == 0 else mix(np.array([seed], np.uint64), 1)[0] | np.uint64(1)
-    inverse = np.uint64(pow(int(base), -1, 1 << 64))
+    inverse = np.uint64(pow(int(BYTE_BASE), -1, 1 << 64))
     total = np.zeros(n + 1, dtype=np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers(base, n), out=total[1:])
-    hashes = mix((total[end] - total[begin]) * powers(inverse, n + 1)[begin], seed)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers(BYTE_BASE, n), out=total[1:])
+    hashes = mix((total[end] - total[begin]) * powers(inverse, n + 1)[begin])
     return Words(data, hashes, begin, end, np.searchsorted(begin, bounds))
 
 
