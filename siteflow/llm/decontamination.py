@@ -104,7 +104,7 @@ def find_windows(table: DataFrame, id_col: str, bitmap: np.ndarray | None = None
 def window_bitmap(found: DataFrame) -> np.ndarray:
     """Bitmap of the window hashes in ``found``: 2 MB for a benchmark of any size."""
     bit = F.col("hash").bitwiseAND((1 << BITMAP_BITS) - 1)
-    words = found.select(F.shiftright(bit, 6).alias("word"), F.expr(f"shiftleft(1L, cast((hash & 63) as int))").alias("mask")).groupBy("word").agg(F.bit_or("mask").alias("mask")).toPandas()
+    words = found.select(F.shiftright(bit, 6).alias("word"), F.expr("shiftleft(1L, cast((hash & 63) as int))").alias("mask")).groupBy("word").agg(F.bit_or("mask").alias("mask")).toPandas()
     bitmap = np.zeros(1 << (BITMAP_BITS - 6), dtype=np.uint64)
     bitmap[words["word"].to_numpy(dtype=np.int64)] = words["mask"].to_numpy(dtype=np.int64).view(np.uint64)
     return bitmap
