@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from siteflow.llm.common import read_documents, text_key
-from siteflow.llm.words import row_slices, split_words, windows
+from siteflow.llm.words import mix, row_slices, split_words, windows
 
 LAST = np.uint64(0xFFFFFFFFFFFFFFFF)
 
@@ -118,7 +118,8 @@ def _representatives(size: int, length: int, before: int | None):
             witness = distinct[counts > 1]
             yield _sent(hashes[once], 1, ids.take(pa.array(doc[once])), keys.take(pa.array(doc[once])), place[once], np.ones(len(once)))
             yield _sent(witness, 2, pa.nulls(len(witness), pa.int64()), pa.nulls(len(witness), pa.int64()), np.zeros(len(witness)), np.zeros(len(witness)))
-            yield _sent(hashes[begin], 0, ids.take(pa.array(doc[begin])), keys.take(pa.array(doc[begin])), place[begin], place[end] - place[begin] + 1)
+            # A span goes through whatever its hash, so spans of one frequent window are dealt out evenly.
+            yield _sent(mix(hashes[begin] + np.arange(len(begin), dtype=np.uint64)), 0, ids.take(pa.array(doc[begin])), keys.take(pa.array(doc[begin])), place[begin], place[end] - place[begin] + 1)
 
     return send
 
