@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from siteflow.functions.strict_json import strict_json
+
 AUTH_KEY = "_auth_user_id"
 
 
@@ -36,7 +38,7 @@ def session_payload_json(session_data: Column | str) -> Column:
 
 def session_object(session_data: Column | str) -> Column:
     """The payload as a ``map<string,string>``; NULL unless it is a JSON object."""
-    return F.from_json(session_payload_json(session_data), "map<string,string>")
+    return strict_json(session_payload_json(session_data), "map<string,string>", "{")
 
 
 def session_user_id(session_data: Column | str) -> Column:

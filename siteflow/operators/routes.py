@@ -28,18 +28,14 @@ SITE_ROUTES: list[Route] = [
     ("login", "exact", "/login"),
 ]
 
-#: Largest route table turned into one expression; route tables are
-#: configuration, and a bigger one signals a data table passed by mistake.
-MAX_ROUTES = 5000
-
 
 def route_condition(path: Column, kind: str, pattern: str) -> Column:
-    """Whether ``path`` matches one route."""
+    """Whether ``path`` matches one route; a route of any other kind matches nothing."""
     if kind == "exact":
         return path == F.lit(pattern)
     if kind == "prefix":
         return path.startswith(pattern)
-    raise ValueError(f"unknown route kind {kind!r}; expected 'exact' or 'prefix'")
+    return F.lit(False)
 
 
 def route_of(path: Column | str, routes: Sequence[Route] = SITE_ROUTES) -> Column:
@@ -84,21 +80,17 @@ def unmatched_paths(attributed: DataFrame, route_col: str = "route", path_col: s
     )
 
 
-def load_route_set(url_routes: DataFrame, route_set: str, max_routes: int = MAX_ROUTES) -> list[Route]:
+def load_route_set(url_routes: DataFrame, route_set: str) -> list[Route]:
     """Read one ordered route set from a route table.
 
-    Only the set's rows are fetched (the filter reaches the Parquet scan),
-    copies are dropped, and at most ``max_routes + 1`` rows come back so an
-    oversized table fails with a clear error instead of flooding the driver.
+    Only the set's rows are fetched (the filter reaches the Parquet scan), and
+    copies are dropped.
     """
     rows = (
         url_routes.filter(F.col("route_set") == route_set)
         .select("position", "name", "kind", "pattern")
         .distinct()
         .orderBy("position", "name", "kind", "pattern")
-        .limit(max_routes + 1)
         .collect()
     )
-    if len(rows) > max_routes:
-        raise ValueError(f"route set {route_set!r} has more than {max_routes} routes")
     return [(r["name"], r["kind"], r["pattern"]) for r in rows]

@@ -20,6 +20,7 @@ from siteflow.functions.timeutil import utc_literal
 from siteflow.operators.dedup import drop_copies
 from siteflow.operators.sequences import with_neighbors
 from siteflow.plans.logins import SQL_CLEAN_EMAIL, SQL_EMAIL_RE, SQL_WS, trim_ws
+from siteflow.functions.strict_json import strict_json
 from siteflow.session import job_folder
 from siteflow.sources.tables import SCHEMAS, read_table
 from siteflow.sources.versions import read_latest, write_version
@@ -371,7 +372,7 @@ def admin_change_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     action, and actions whose message names no field count under NULL.
     """
     log = read_table(spark, base_dir, "admin_log").filter(F.col("action_flag") == 2)
-    parsed = F.from_json("change_message", CHANGE_MESSAGE_SCHEMA)
+    parsed = strict_json(F.col("change_message"), CHANGE_MESSAGE_SCHEMA, "[")
     fields = F.array_distinct(
         F.array_compact(F.flatten(F.transform(parsed, lambda e: F.coalesce(e["changed"]["fields"], F.array().cast("array<string>")))))
     )

@@ -121,8 +121,8 @@ def login_intake_batch(spark: SparkSession, base_dir: str, out: str | None = Non
     """
     out = out or job_folder(spark, "login_intake", base_dir)
     rows = intake_rows(unique_posts(spark, base_dir, ["posted_at", "email", "password", "remember"]))
-    write_version(rows.hint("rebalance", "accepted"), out, "accepted")
-    written = read_latest(spark, out, "accepted")
+    write_version(rows.hint("rebalance", "accepted"), out, "accepted", whole=True)
+    written = read_latest(spark, out, "accepted", schema=rows.schema)
     return written.select(
         "post_id", "posted_at", "email", "remember", F.col("accepted").cast("boolean").alias("accepted"), "errors_text"
     )

@@ -333,7 +333,12 @@ def request_log_ingest(
     reprocessing a day replaces that day only and yields the same rows.
     """
     out = out or job_folder(spark, "request_log", base_dir)
-    df = routed_requests(spark, base_dir, cols=["ts", "method", "status", "client_ip"]).select(
+    lines = routed_requests(spark, base_dir, cols=["ts", "method", "status", "client_ip"])
+    if days:
+        # A range on the stored column reaches the scan, which skips other days' row groups.
+        first, last = min(map(str, days)), max(map(str, days))
+        lines = lines.filter((F.col("ts") >= F.to_timestamp(F.lit(f"{first}T00:00:00Z"))) & (F.col("ts") < F.to_timestamp(F.lit(f"{last}T00:00:00Z")) + F.expr("interval 24 hours")))
+    df = lines.select(
         "request_id",
         utc_day("ts").alias("day"),
         F.upper("method").alias("method"),
@@ -347,8 +352,8 @@ def request_log_ingest(
     # Rebalance by day lets adaptive execution cut each day into evenly sized
     # partitions (a busy day is split, quiet days are merged), so every day
     # gets few, large files and no task receives a whole day.
-    write_version(df.hint("rebalance", "day"), out, "day")
-    written = read_latest(spark, out, "day")
+    write_version(df.hint("rebalance", "day"), out, "day", replaced=days or (), whole=days is None)
+    written = read_latest(spark, out, "day", schema=df.schema)
     return written.select(
         "request_id", F.col("day").cast("date").alias("day"), "method", "path", "route", "status", "client_ip"
     )

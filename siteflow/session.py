@@ -52,8 +52,6 @@ def checkpoint_root(spark: SparkSession) -> str:
         except Exception:
             pass
         spark.conf.set("spark.checkpoint.dir", root)
-    if root.startswith("file:"):
-        root = root[len("file:"):]
     return root.rstrip("/")
 
 

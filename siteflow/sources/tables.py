@@ -94,8 +94,7 @@ def read_stream(
     example ``"http_requests*.parquet"``) selects the table's own files.
     """
     reader = spark.readStream.schema(SCHEMAS[name])
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    # In the path, the pattern selects single files as well as folders of part files.
+    return reader.parquet(os.path.join(path, file_glob) if file_glob else path)

@@ -7,7 +7,9 @@ every partition value, the newest committed version that holds it, so
 
 * rerunning a job on the same input commits an identical newer version and
   the table reads the same;
-* reprocessing some days (or buckets) replaces exactly those in the table;
+* reprocessing some days (or buckets) replaces exactly those in the table,
+  also when no row is left of them;
+* a version written as a whole replaces everything before it;
 * a run that failed before its manifest rows were appended is invisible.
 
 Version names sort by time of writing (nanoseconds since the epoch, zero
@@ -23,14 +25,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 MANIFEST = "_manifest"
-MANIFEST_SCHEMA = StructType([StructField("version", StringType(), False), StructField("part", StringType(), True)])
-
-#: Most partition values one version may hold; versions are resolved on the driver.
-MAX_PARTITIONS = 100_000
+#: A row without ``part`` replaces the whole table; ``held`` is false for a partition left without rows.
+MANIFEST_SCHEMA = StructType([
+    StructField("version", StringType(), False), StructField("part", StringType(), True), StructField("held", BooleanType(), True),
+])
 
 
 def new_version() -> str:
@@ -39,13 +41,18 @@ def new_version() -> str:
 
 
 def write_version(
-    df: DataFrame, root: str, partition_col: str | None = None, version: str | None = None
+    df: DataFrame,
+    root: str,
+    partition_col: str | None = None,
+    version: str | None = None,
+    replaced: Sequence[str] = (),
+    whole: bool = False,
 ) -> str:
     """Write ``df`` as a new version of the table at ``root`` and commit it.
 
-    With ``partition_col`` the version is partitioned by it and only the
-    partition values present in ``df`` are replaced in the table.  Returns
-    the version name.
+    With ``partition_col`` the version is partitioned by it and replaces the
+    partition values present in ``df`` and those in ``replaced``, or the whole
+    table with ``whole``.  Returns the version name.
     """
     spark = df.sparkSession
     version = version or new_version()
@@ -54,13 +61,10 @@ def write_version(
     if partition_col:
         writer = writer.partitionBy(partition_col)
     writer.parquet(path)
-    if partition_col:
-        parts = _listed_partitions(spark, path, partition_col)
-        if len(parts) > MAX_PARTITIONS:
-            raise ValueError(f"version holds more than {MAX_PARTITIONS} partitions")
-    else:
-        parts = [None]
-    rows = [(version, p) for p in parts]
+    parts = _listed_partitions(spark, path, partition_col) if partition_col else []
+    rows = [(version, p, True) for p in parts] + [(version, str(p), False) for p in replaced if str(p) not in parts]
+    if whole or not partition_col:
+        rows.append((version, None, True))
     spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(os.path.join(root, MANIFEST))
     return version
 
@@ -104,23 +108,26 @@ def read_latest(
     """The table at ``root``: for each partition value, its newest committed version.
 
     Only the chosen version folders are read.  Returns None when the table
-    has no committed version.
+    has no committed version, or no rows and no ``schema`` is given.
     """
     m = committed(spark, root)
     if m is None:
         return None
-    if parts is not None:
-        m = m.filter(F.col("part").isin([str(x) for x in parts]))
-    latest = m.groupBy("part").agg(F.max("version").alias("version")).limit(MAX_PARTITIONS + 1).collect()
-    if not latest:
-        return None
+    newest = m.filter("part is null").agg(F.max("version")).first()[0]
     if partition_col is None:
-        newest = max(r.version for r in latest)
+        if newest is None:
+            return None
         paths = [os.path.join(root, f"v={newest}")]
         reader = spark.read
         if schema is not None:
             reader = reader.schema(schema)
         return reader.parquet(*paths)
+    m = m.filter(F.col("part").isNotNull() & (F.col("version") >= (newest or "")))
+    if parts is not None:
+        m = m.filter(F.col("part").isin([str(x) for x in parts]))
+    latest = m.groupBy("part").agg(F.max_by("held", "version").alias("held"), F.max("version").alias("version")).filter("held").collect()
+    if not latest:
+        return None if schema is None else spark.createDataFrame([], schema)
     return _read_mixed(spark, root, partition_col, latest)
 
 
