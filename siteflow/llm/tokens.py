@@ -17,7 +17,7 @@ import pyarrow as pa
 from siteflow.llm.words import BYTE_BASE, mix, powers, row_slices, text_bytes
 
 #: Distinct words a worker remembers before it starts anew.
-REMEMBERED_WORDS = 3_000_000
+REMEMBERED_WORDS = 1_000_000
 
 _encoders: dict[tuple, "Encoder"] = {}
 
@@ -79,9 +79,12 @@ class Encoder:
         self.ids = np.zeros(0, dtype=np.uint32)
 
     def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
-        found = [x.ids for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        length = np.fromiter(map(len, found), dtype=np.int32, count=len(found))
-        flat = np.fromiter((i for ids in found for i in ids), dtype=np.uint32, count=int(length.sum()))
+        lengths, flats = [], []
+        for start in range(0, len(words), 2000):  # the library's results are far larger than the ids
+            found = [x.ids for x in self.tokenizer.encode_batch_fast(words[start:start + 2000], add_special_tokens=False)]
+            lengths.append(np.fromiter(map(len, found), dtype=np.int32, count=len(found)))
+            flats.append(np.fromiter((i for ids in found for i in ids), dtype=np.uint32, count=int(lengths[-1].sum())))
+        length, flat = np.concatenate(lengths), np.concatenate(flats)
         known = np.concatenate([self.known, hashes])
         order = np.argsort(known, kind="stable")
         self.known = known[order]
