@@ -2,7 +2,9 @@
 
 Byte-pair vocabularies split a text into words before they merge, so each
 distinct word is encoded once per Python worker and its ids are looked up for
-every further use.  Texts are cut only where the split patterns of the
+every further use.  New words go to the library many at a time, in one text
+with a mark between them, as a call for each word costs more than its merges.
+Texts are cut only where the split patterns of the
 supported files always cut: before a single white-space character between two
 characters that are not white space.
 """
@@ -18,6 +20,8 @@ from siteflow.llm.words import BYTE_BASE, mix, powers, row_slices, text_bytes
 
 #: Distinct words a worker remembers before it starts anew.
 REMEMBERED_WORDS = 1_000_000
+#: Stands between words that are encoded in one call: always a word of its own.
+MARK = b" \x01"
 
 _encoders: dict[tuple, "Encoder"] = {}
 
@@ -40,8 +44,8 @@ def read_vocabulary(name: str, folder: str | None = None) -> bytes:
         return file.read()
 
 
-def cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Byte positions where pieces that can be encoded alone begin.
+def cuts(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Byte positions where pieces that can be encoded alone begin, and which bytes are white space.
 
     Every text begins a piece.  Inside texts a piece begins at an ASCII space
     or line feed that stands alone between other characters.
@@ -58,7 +62,7 @@ def cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     begin = np.zeros(n + 1, dtype=bool)
     begin[:n] = ((data == 32) | (data == 10)) & ~space[:-2] & ~space[2:]
     begin[bounds] = True
-    return np.flatnonzero(begin[:n])
+    return np.flatnonzero(begin[:n]), space[1:-1]
 
 
 class Encoder:
@@ -70,6 +74,7 @@ class Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(content.decode("utf-8"))
         self.end_id = end_id
+        self.mark = self.tokenizer.encode(MARK.decode(), add_special_tokens=False).ids
         self._forget()
 
     def _forget(self) -> None:
@@ -78,13 +83,13 @@ class Encoder:
         self.length = np.zeros(0, dtype=np.int32)
         self.ids = np.zeros(0, dtype=np.uint32)
 
-    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
-        lengths, flats = [], []
-        for start in range(0, len(words), 2000):  # the library's results are far larger than the ids
-            found = [x.ids for x in self.tokenizer.encode_batch_fast(words[start:start + 2000], add_special_tokens=False)]
-            lengths.append(np.fromiter(map(len, found), dtype=np.int32, count=len(found)))
-            flats.append(np.fromiter((i for ids in found for i in ids), dtype=np.uint32, count=int(lengths[-1].sum())))
-        length, flat = np.concatenate(lengths), np.concatenate(flats)
+    def _learn(self, hashes: np.ndarray, words: list[bytes], joined: np.ndarray) -> None:
+        """Remember the ids of ``words``; those marked in ``joined`` can stand in one text with others."""
+        order = np.argsort(~joined, kind="stable")
+        hashes, words, n = hashes[order], [words[i] for i in order], int(joined.sum())
+        found = [self._split(words[start:min(start + 400, n)]) for start in range(0, n, 400)]
+        found += [self._single(words[start:start + 400]) for start in range(n, len(words), 400)]
+        flat, length = (np.concatenate(x) for x in zip(*found))
         known = np.concatenate([self.known, hashes])
         order = np.argsort(known, kind="stable")
         self.known = known[order]
@@ -92,6 +97,23 @@ class Encoder:
         self.length = np.concatenate([self.length, length])[order]
         self.ids = np.concatenate([self.ids, flat])
 
+    def _single(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of ``words`` in a row and how many each has."""
+        found = [x.ids for x in self.tokenizer.encode_batch_fast([x.decode("utf-8") for x in words], add_special_tokens=False)]
+        return np.array([i for ids in found for i in ids], dtype=np.uint32), np.array([len(ids) for ids in found], dtype=np.int32)
+
+    def _split(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """As ``_single``, by one call for all words, with a mark between them that none of them holds."""
+        text = MARK.join([*words, b""]).decode("utf-8")
+        ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype=np.uint32)
+        end = np.flatnonzero(ids == self.mark[-1])
+        if len(end) != len(words):
+            return self._single(words)
+        keep = np.ones(len(ids), dtype=bool)
+        for back in range(len(self.mark)):
+            keep[end - back] = False
+        return ids[keep], (np.diff(end, prepend=-1) - len(self.mark)).astype(np.int32)
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and where each text's ids begin (one entry more than texts)."""
         flats, counts = [], [np.zeros(1, dtype=np.int64)]
@@ -103,7 +125,7 @@ class Encoder:
 
     def _encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, bounds = text_bytes(texts)
-        begin = cuts(data, bounds)
+        begin, space = cuts(data, bounds)
         end = np.append(begin[1:], len(data))[:len(begin)]
         total = np.zeros(len(data) + 1, dtype=np.uint64)
         np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers(BYTE_BASE, len(data)), out=total[1:])
@@ -116,7 +138,10 @@ class Encoder:
         new = self.known[where] != distinct if len(self.known) else np.ones(len(distinct), dtype=bool)
         if new.any():
             raw = data.tobytes()
-            self._learn(distinct[new], [raw[begin[i]:end[i]].decode("utf-8") for i in first[new]])
+            a, b = begin[first[new]], end[first[new]]
+            marks = np.concatenate([[0], np.cumsum(data == MARK[-1])])
+            joined = ((data[a] == 32) | (data[a] == 10)) & ~space[b - 1] & (marks[a] == marks[b])
+            self._learn(distinct[new], [raw[x:y] for x, y in zip(a.tolist(), b.tolist())], joined)
             where = np.searchsorted(self.known, distinct)
         place, length = self.place[where][at], self.length[where][at]
         rows = np.searchsorted(begin, bounds)

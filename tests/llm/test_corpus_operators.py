@@ -256,3 +256,15 @@ def test_backoff_scores(docs, empty):
     got = language_model.score_documents(docs).collect()
     assert np.allclose(sorted(r.log_score for r in got), want, atol=0.02)
     assert language_model.score_documents(empty).count() == 0
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_ids_equal_the_library_on_odd_characters(name):
+    """Control characters, white space of all kinds and combining marks between words (text made up for the test)."""
+    parts = [" ", "\n", " \x01", "\x01", "a", "B", "é", "é", "!", "'s", "1", "\t", " ", "　", " ", " ́", "\x00", "\r\n", " the"]
+    random = np.random.default_rng(5)
+    texts = ["".join(random.choice(parts, size)) for size in random.integers(0, 25, 3000)] + ["", None]
+    own = tokens.encoder(tokens.read_vocabulary(name), 1)
+    ids, first = own.encode(pa.array(texts))
+    for i, text in enumerate(texts):
+        assert ids[first[i]:first[i + 1]].tolist() == own.tokenizer.encode(text or "", add_special_tokens=False).ids + [1]
