@@ -17,7 +17,8 @@ vocabulary allows it.  Files are written by Spark's own committer, so a task
 that is run again never leaves half a file or a second one; they are in
 ascending document order, within and across files.  The index beside them, a
 Parquet table with one row per record, lets a reader fetch records in any
-order.
+order.  It is made by reading the finished files back, with all checksums
+verified, and says how many ids each record holds and what their CRC-32 is.
 
 Odd rows: a null text is empty and gives a record with the end id alone.  Rows
 with a null document id come first.  Rows that repeat an id each get a record.
@@ -29,6 +30,7 @@ from __future__ import annotations
 import struct
 import zlib
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +43,8 @@ from siteflow.llm.tokens import encoder, read_vocabulary
 #: Text bytes that go into one file; a file is read as a whole.
 FILE_BYTES = 16 << 20
 MASK = 0xA282EAD8
+RECORDS = "file string, offset long, place long, doc_id long, width int, ids binary"
+INDEX = "file string, offset long, place long, doc_id long, n_tokens long, ids_crc32 long"
 
 
 def masked_crc(data: bytes) -> int:
@@ -55,7 +59,7 @@ def frame(payload: bytes) -> bytes:
     return b"".join([head, struct.pack("<I", masked_crc(head)), payload, struct.pack("<I", masked_crc(payload))])
 
 
-def unframe(data: bytes, offset: int = 0) -> tuple[bytes, int]:
+def unframe(data: bytes | memoryview, offset: int = 0) -> tuple[bytes | memoryview, int]:
     """Payload of the record at ``offset`` and the offset of the next; raises on damage."""
     head = data[offset:offset + 8]
     if len(head) < 8 or struct.unpack_from("<I", data, offset + 8)[0] != masked_crc(head):
@@ -91,13 +95,13 @@ def write_records(docs: DataFrame, path: str, vocabulary: bytes, end_id: int, fi
         .mapInArrow(records, "record binary").select(F.col("record").cast("string"))
         .write.option("lineSep", "\n").text(f"{path}/data")
     )
-    read_records(spark, path).select("file", "offset", "doc_id", F.length("ids").alias("bytes")).write.parquet(f"{path}/index")
+    spark.read.format("binaryFile").load(f"{path}/data").select("path", "content").mapInArrow(_summarise, INDEX).write.parquet(f"{path}/index")
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """All records under ``path``: file, offset, place (record number in the file), doc_id, width, ids."""
     return spark.read.format("binaryFile").load(f"{path}/data").select("path", "content").mapInArrow(
-        _parse, "file string, offset long, place long, doc_id long, width int, ids binary")
+        _parse, RECORDS)
 
 
 def read_chosen(spark: SparkSession, path: str, chosen: DataFrame) -> DataFrame:
@@ -105,45 +109,53 @@ def read_chosen(spark: SparkSession, path: str, chosen: DataFrame) -> DataFrame:
     wanted = chosen.groupBy("file").agg(F.collect_list("offset").alias("offsets"))
     files = spark.read.format("binaryFile").load(f"{path}/data").select(F.element_at(F.split("path", "/"), -1).alias("file"), "path", "content")
     return files.join(wanted, "file").select("path", "content", "offsets").mapInArrow(
-        _parse, "file string, offset long, place long, doc_id long, width int, ids binary")
+        _parse, RECORDS)
+
+
+def _records(data: memoryview, offsets: list[int] | None = None) -> Iterator[tuple[int, int | None, int, memoryview]]:
+    """Offset, document id, bytes per id and ids of a file's records, or of those at ``offsets``."""
+    wanted, offset = iter(offsets or ()), 0
+    while offset < len(data) if offsets is None else (offset := next(wanted, -1)) >= 0:
+        payload, after = unframe(data, offset)
+        width, known, doc_id = struct.unpack_from("<BBq", payload)
+        yield offset, doc_id if known else None, width, payload[10:]
+        offset = after
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The records of whole files, or those at the offsets in a third column."""
+    schema = pa.schema([("file", pa.string()), ("offset", pa.int64()), ("place", pa.int64()), ("doc_id", pa.int64()), ("width", pa.int32()), ("ids", pa.binary())])
     for batch in batches:
         for row in range(len(batch)):
-            data = batch.column(1)[row].as_py()
-            offsets = iter(batch.column(2)[row].as_py()) if batch.num_columns > 2 else None
             name = batch.column(0)[row].as_py().rsplit("/", 1)[-1]
-            out, offset, place = [], 0, 0
-            while offset < len(data) if offsets is None else (offset := next(offsets, -1)) >= 0:
-                payload, after = unframe(data, offset)
-                width, known, doc_id = struct.unpack_from("<BBq", payload)
-                out.append({"file": name, "offset": offset, "place": None if offsets else place, "doc_id": doc_id if known else None, "width": width, "ids": payload[10:]})
-                offset, place = after, place + 1
-                if len(out) == 2000:
-                    yield pa.RecordBatch.from_pylist(out, _RECORDS)
-                    out = []
-            yield pa.RecordBatch.from_pylist(out, _RECORDS)
-
+            offsets = batch.column(2)[row].as_py() if batch.num_columns > 2 else None
+            found = enumerate(_records(memoryview(batch.column(1)[row].as_buffer()), offsets))
+            while some := list(islice(found, 2000)):
+                yield pa.RecordBatch.from_pylist([
+                    {"file": name, "offset": offset, "place": place if offsets is None else None, "doc_id": doc_id, "width": width, "ids": bytes(ids)}
+                    for place, (offset, doc_id, width, ids) in some], schema)
 
-_RECORDS = pa.schema([("file", pa.string()), ("offset", pa.int64()), ("place", pa.int64()), ("doc_id", pa.int64()), ("width", pa.int32()), ("ids", pa.binary())])
 
-
-def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Number and CRC-32 (over unsigned 32-bit ids) of each record's ids."""
+def _summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Index rows of whole files, with the number and the CRC-32 (over unsigned 32-bit ids) of each record's ids."""
     for batch in batches:
-        ids = [np.frombuffer(data, dtype=f"<u{width}").astype("<u4") for width, data in zip(batch.column(3).to_pylist(), batch.column(4).to_pylist())]
-        yield pa.RecordBatch.from_arrays(
-            [*batch.columns[:3], pa.array([len(x) for x in ids], pa.int64()), pa.array([zlib.crc32(x.tobytes()) for x in ids], pa.int64())],
-            names=["file", "place", "doc_id", "n_tokens", "ids_crc32"])
+        for row in range(len(batch)):
+            found = [
+                (offset, doc_id, len(ids) // width, zlib.crc32(np.frombuffer(ids, dtype=f"<u{width}").astype("<u4")))
+                for offset, doc_id, width, ids in _records(memoryview(batch.column(1)[row].as_buffer()))]
+            offsets, doc_ids, counts, sums = zip(*found) if found else [()] * 4
+            name = batch.column(0)[row].as_py().rsplit("/", 1)[-1]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([name] * len(found), pa.string()), pa.array(offsets, pa.int64()), pa.array(range(len(found)), pa.int64()),
+                 *(pa.array(x, pa.int64()) for x in (doc_ids, counts, sums))],
+                names=["file", "offset", "place", "doc_id", "n_tokens", "ids_crc32"])
 
 
 def document_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write all documents to record files, read them back and say where each one's ids lie."""
     path = new_folder(spark, "record_files")
     write_records(read_documents(spark, base_dir), path, read_vocabulary("word_bpe_49k.json"), end_id=1)
-    back = read_records(spark, path).select("file", "place", "doc_id", "width", "ids").mapInArrow(
-        digests, "file string, place long, doc_id long, n_tokens long, ids_crc32 long")
+    back = spark.read.schema(INDEX).parquet(f"{path}/index")
     before = F.coalesce(F.sum("n_tokens").over(Window.partitionBy("file").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     files = back.groupBy("file").agg(F.sum("n_tokens").alias("n"))
     starts = files.select("file", F.coalesce(F.sum("n").over(Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("file_start"))
