@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -264,7 +265,7 @@ def test_ids_equal_the_library_on_odd_characters(name):
     parts = [" ", "\n", " \x01", "\x01", "a", "B", "é", "é", "!", "'s", "1", "\t", " ", "　", " ", " ́", "\x00", "\r\n", " the"]
     random = np.random.default_rng(5)
     texts = ["".join(random.choice(parts, size)) for size in random.integers(0, 25, 3000)] + ["", None]
-    own = tokens.encoder(tokens.read_vocabulary(name), 1)
+    own = encoder(read_vocabulary(name), 1)
     ids, first = own.encode(pa.array(texts))
     for i, text in enumerate(texts):
         assert ids[first[i]:first[i + 1]].tolist() == own.tokenizer.encode(text or "", add_special_tokens=False).ids + [1]
