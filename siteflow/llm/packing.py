@@ -15,6 +15,7 @@ into no sequence.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,13 +30,13 @@ from siteflow.llm.tokens import encoder, read_vocabulary
 WINDOW = 2048
 #: Lengths are told apart in steps of this many tokens when they are combined.
 STEP = 8
-PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary, part int, size int, rank long"
+PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary, ids_crc32 long, part int, size int, rank long"
 
 
 def token_pieces(docs: DataFrame, vocabulary: bytes, end_id: int, window: int = WINDOW, step: int = STEP) -> DataFrame:
     """Token ids of ``docs`` (doc_id, text) cut into pieces of at most ``window`` ids.
 
-    ``ids`` holds little-endian unsigned 32-bit ids.  ``size`` is the piece's
+    ``ids`` holds little-endian unsigned 32-bit ids, ``ids_crc32`` their checksum.  ``size`` is the piece's
     length in steps, rounded up; ``rank`` counts pieces of a size in one task
     (``part``).  The pieces are stored, so ranks stay as they are when a later
     task is run again.
@@ -60,11 +61,12 @@ def token_pieces(docs: DataFrame, vocabulary: bytes, end_id: int, window: int =
                 rank[order] = np.arange(len(doc)) - np.repeat(np.cumsum(counts) - counts, counts) + np.repeat(ranks, counts)
                 ranks += counts
                 at = 4 * (first[doc] + start)
+                own = [data[a:b] for a, b in zip(at, at + 4 * length)]
                 yield pa.RecordBatch.from_arrays([
                     some.column(0).take(pa.array(doc)), pa.array(start), pa.array(length), pa.array(tokens[doc]),
-                    pa.array([data[a:b] for a, b in zip(at, at + 4 * length)], pa.binary()),
+                    pa.array(own, pa.binary()), pa.array(map(zlib.crc32, own), pa.int64()),
                     pa.array(np.full(len(doc), part, dtype=np.int32)), pa.array(size.astype(np.int32)), pa.array(rank),
-                ], names=["doc_id", "start", "length", "doc_tokens", "ids", "part", "size", "rank"])
+                ], names=["doc_id", "start", "length", "doc_tokens", "ids", "ids_crc32", "part", "size", "rank"])
 
     spark = docs.sparkSession
     path = new_folder(spark, "packing/pieces")
@@ -183,7 +185,7 @@ def packed_sequences(docs: DataFrame, vocabulary: bytes, end_id: int, window: in
 def pack_documents(docs: DataFrame) -> DataFrame:
     """Where each piece of ``docs`` lies in the packed sequences, with its ids' checksum."""
     pieces = token_pieces(docs, read_vocabulary("byte_bpe_50k.json"), end_id=1)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")).select(
+    return pack_pieces(pieces.drop("ids")).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
