@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from siteflow.functions.timeutil import utc_day
 from siteflow.session import checkpoint_root
 
 BUCKET = "_bucket"
@@ -169,3 +170,24 @@ def with_session_numbers(
     return j.withColumn(out_col, (F.col("_off") + F.col("_ff") + F.col("_lc")).cast("int")).drop(
         *tags, "_b", "_ff", "_off", "_lf", "_lc", "_us", BUCKET
     )
+
+
+def with_latest(df: DataFrame, events: DataFrame, key: str, at: str, name: str, inclusive: bool) -> DataFrame:
+    """Add ``name``: the latest of ``events`` with the row's ``key`` before its time ``at``.
+
+    The columns of ``events`` besides ``key`` begin with its time and what
+    breaks ties; they become the fields of ``name``, which is NULL without such
+    an event.  ``inclusive`` also counts events at the very same time.  Each key
+    is split by day, and the latest event of earlier days comes from a table
+    with one row per key and day.
+    """
+    others = [c for c in events.columns if c != key]
+    rows = df.select(F.col(key).alias("_key"), F.col(at).alias("_at"), F.struct(*df.columns).alias("_row"))
+    found = events.select(F.col(key).alias("_key"), F.col(others[0]).alias("_at"), F.struct(*others).alias("_event"))
+    both = rows.unionByName(found, allowMissingColumns=True).withColumn(BUCKET, utc_day("_at"))
+    first = F.col("_row").isNull() if inclusive else F.col("_row").isNotNull()
+    day = Window.partitionBy("_key", BUCKET).orderBy("_at", F.when(first, 0).otherwise(1)).rowsBetween(Window.unboundedPreceding, 0)
+    days = Window.partitionBy("_key").orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = both.groupBy("_key", BUCKET).agg(F.max("_event").alias("_own")).select("_key", BUCKET, F.max("_own").over(days).alias("_earlier"))
+    latest = both.withColumn("_latest", F.max("_event").over(day)).filter("_row is not null")
+    return latest.join(earlier, ["_key", BUCKET], "left").select("_row.*", F.coalesce("_latest", "_earlier").alias(name))

@@ -63,6 +63,11 @@ SCHEMAS: dict[str, StructType] = {
     ),
     # Manual bot/human verdicts on client addresses (training labels).
     "client_reviews": _schema(("client_ip", S), ("reviewed_at", T), ("verdict", S), ("note", S)),
+    # The second host's log: login posts with their answer, and pages.
+    "signin_log": _schema(
+        ("event_id", L), ("seen_at", T), ("kind", S), ("client_ip", S),
+        ("user_agent", S), ("session_key", S), ("email", S), ("status", I),
+    ),
     # Ordered route tables.
     "url_routes": _schema(("route_set", S), ("position", I), ("name", S), ("kind", S), ("pattern", S)),
     # Lower-case list of common passwords.

@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = [
     "http_requests", "login_posts", "user_accounts", "user_changes", "web_sessions",
-    "admin_log", "client_reviews", "url_routes", "common_passwords",
+    "admin_log", "client_reviews", "signin_log", "url_routes", "common_passwords",
 ]
 
 

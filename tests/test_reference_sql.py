@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import pytest
 
-from siteflow.plans import accounts, logins, routes, sessions, traffic
+from siteflow.plans import accounts, audits, logins, routes, sessions, traffic
 from siteflow.plans.common import SQL_ROUTED
 from siteflow.streaming import jobs as streams
 from tests.compare import assert_same_rows, duck, duck_rows, spark_rows
 
-MODULES = [routes, traffic, logins, accounts, sessions]
+MODULES = [routes, traffic, logins, accounts, sessions, audits]
 
 
 def _pairs():
