@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from siteflow.session import checkpoint_root
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``(node, component)`` where component is the smallest node of its component.
 
     ``edges`` holds undirected edges; self-loops may be used to add isolated
@@ -30,7 +30,8 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).filter(F.col("a").isNotNull() & F.col("b").isNotNull())
     e = e.union(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
     labels = e.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    changed = True
+    while changed:
         # Smallest label among each node's neighbours.
         nbr = (
             e.join(labels.select(F.col("node").alias("b"), F.col("label").alias("lb")), "b")
@@ -45,10 +46,6 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
             step.select(F.col("node").alias("label"), F.col("label").alias("ll")), "label", "left"
         ).select("node", "old", F.least("label", F.coalesce("ll", "label")).alias("label"))
         jump = jump.checkpoint()
-        changed = jump.filter(F.col("label") != F.col("old")).limit(1).count()
+        changed = not jump.filter(F.col("label") != F.col("old")).isEmpty()
         labels = jump.drop("old")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     return labels.select("node", F.col("label").alias("component"))

@@ -2,20 +2,21 @@
 
 An exact median over a window sorts each group inside one task, and
 ``percentile_disc`` keeps every distinct value of a group in one buffer;
-both break on a hot group.  :func:`exact_lower_median` instead brackets the
-target rank with a bounded ``percentile_approx`` sketch, then counts values
-below the bracket and collects only the values strictly inside it, a set
-whose size is a small fraction (about 4/accuracy) of the group.  Groups
-small enough to sort cheaply collect all their values.  The result is exact.
+both break on a hot group.  :func:`exact_lower_median` instead counts each
+distinct value, adds the counts up over narrow ranges of values, and looks for
+the median only among the values of the one range that holds its rank.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Value ranges per factor of e; a range spans about a thousandth of its values' size.
+RANGES = 1000
+
 
 def exact_lower_median(
     df: DataFrame,
@@ -23,54 +24,28 @@ def exact_lower_median(
     value: str,
     extra_aggs: Sequence[Column] = (),
     median_name: str = "median",
-    accuracy: int = 10000,
 ) -> DataFrame:
     """Per group of ``keys``: ``extra_aggs`` and the lower median of ``value``.
 
     The lower median is the ceil(n/2)-th smallest non-NULL value; NULL when
-    a group has no values.  Two aggregations over ``df``; the first result
-    (one row per group) is joined back to the rows.
+    a group has no values.
     """
-    keys = list(keys)
-    eps = 2.0 / accuracy
-    v = F.col(value)
-    first = df.groupBy(*keys).agg(
-        *extra_aggs,
-        F.count(v).alias("_n"),
-        F.min(v).alias("_min"),
-        F.max(v).alias("_max"),
-        F.percentile_approx(v, [max(0.0, 0.5 - eps), min(1.0, 0.5 + eps)], accuracy).alias("_q"),
-    )
-    small = F.col("_n") <= accuracy
     tags = [f"_key{i}" for i in range(len(keys))]
-    bounds = first.select(
-        *[F.col(k).alias(t) for k, t in zip(keys, tags)],
-        F.when(small, F.col("_min")).otherwise(F.col("_q")[0]).alias("_lo"),
-        F.when(small, F.col("_max")).otherwise(F.col("_q")[1]).alias("_hi"),
-    )
-    cond = [F.col(k).eqNullSafe(F.col(t)) for k, t in zip(keys, tags)]
-    rows = df.filter(v.isNotNull()).select(*keys, v.alias("_v")).join(bounds, cond, "inner")
-    x, lo, hi = F.col("_v"), F.col("_lo"), F.col("_hi")
-    second = rows.groupBy(*tags).agg(
-        F.count(F.when(x < lo, 1)).alias("_below"),
-        F.count(F.when(x == lo, 1)).alias("_eq_lo"),
-        F.count(F.when((x == hi) & (hi > lo), 1)).alias("_eq_hi"),
-        F.sort_array(F.collect_list(F.when((x > lo) & (x < hi), x))).alias("_mid"),
-        F.first(lo).alias("_lo"),
-        F.first(hi).alias("_hi"),
-    )
-    out = first.join(second, [F.col(k).eqNullSafe(F.col(t)) for k, t in zip(keys, tags)], "left").drop(*tags)
-    k = F.ceil(F.col("_n") / 2)
-    below, eq_lo, mid, eq_hi = F.col("_below"), F.col("_eq_lo"), F.col("_mid"), F.col("_eq_hi")
-    r = k - below
-    # The sketch guarantees the bracket holds the target rank; should that
-    # ever fail, the job stops instead of returning a wrong median.
-    median = (
-        F.when(F.col("_n") == 0, F.lit(None).cast("double"))
-        .when((r >= 1) & (r <= eq_lo), F.col("_lo"))
-        .when((r > eq_lo) & (r <= eq_lo + F.size(mid)), F.element_at(mid, (r - eq_lo).cast("int")))
-        .when((r > eq_lo + F.size(mid)) & (r <= eq_lo + F.size(mid) + eq_hi), F.col("_hi"))
-        .otherwise(F.raise_error(F.lit("exact_lower_median: approximate bracket missed the median rank")).cast("double"))
+    v = F.col("_value")
+    counts = (
+        df.filter(F.col(value).isNotNull())
+        .groupBy(*[F.col(k).alias(t) for k, t in zip(keys, tags)], F.col(value).cast("double").alias("_value")).agg(F.count("*").alias("_times"))
+        .withColumn("_range", F.floor(F.signum(v) * F.log1p(F.abs(v)) * RANGES))
     )
-    helper = {"_n", "_min", "_max", "_q", "_below", "_eq_lo", "_eq_hi", "_mid", "_lo", "_hi"}
-    return out.select(*[c for c in out.columns if c not in helper], median.cast("double").alias(median_name))
+    group = Window.partitionBy(*tags)
+    upwards = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, 0)
+    ranges = counts.groupBy(*tags, "_range").agg(F.sum("_times").alias("_in")).withColumns({
+        "_upto": F.sum("_in").over(upwards), "_rank": F.ceil(F.sum("_in").over(group) / 2)})
+    middle = ranges.filter((F.col("_upto") >= F.col("_rank")) & (F.col("_upto") - F.col("_in") < F.col("_rank"))).select(
+        *[F.col(t).alias(f"{t}m") for t in tags], F.col("_range").alias("_middle"), (F.col("_rank") - F.col("_upto") + F.col("_in")).alias("_left"))
+    same = [F.col(t).eqNullSafe(F.col(f"{t}m")) for t in tags]
+    inside = counts.join(middle, [*same, F.col("_range") == F.col("_middle")]).withColumn(
+        "_seen", F.sum("_times").over(group.orderBy("_value").rowsBetween(Window.unboundedPreceding, 0)))
+    median = inside.filter(F.col("_seen") >= F.col("_left")).groupBy(*tags).agg(F.min("_value").alias(median_name))
+    totals = df.groupBy(*keys).agg(*extra_aggs)
+    return totals.join(median, [F.col(k).eqNullSafe(F.col(t)) for k, t in zip(keys, tags)], "left").drop(*tags)

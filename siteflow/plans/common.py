@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siteflow.functions import timeutil as T
@@ -29,18 +29,21 @@ def unique_requests(spark: SparkSession, base_dir: str, cols: Sequence[str] | No
 
 
 def routed_requests(
-    spark: SparkSession, base_dir: str, distinct: bool = True, cols: Sequence[str] | None = None
+    spark: SparkSession, base_dir: str, distinct: bool = True, cols: Sequence[str | Column] | None = None
 ) -> DataFrame:
     """Requests with ``path`` and the site's ``route`` attached.
 
-    ``cols`` names the raw columns the caller reads besides ``url``; giving
-    it lets copies be dropped with a cheaper hash aggregation.
+    With ``cols``, the columns are request_id, route and ``cols``: names,
+    ``path`` among them, or expressions over the log line.  They are made
+    before copies are dropped, so that only they are shuffled and not the URL,
+    which can be long.
     """
-    if distinct:
-        df = unique_requests(spark, base_dir, None if cols is None else ["url", *cols])
-    else:
-        df = request_log(spark, base_dir)
-    return attribute_routes(df, "url", SITE_ROUTES)
+    if distinct and cols is None:
+        return attribute_routes(unique_requests(spark, base_dir), "url", SITE_ROUTES)
+    df = attribute_routes(request_log(spark, base_dir), "url", SITE_ROUTES)
+    if cols is not None:
+        df = df.select("request_id", "route", *cols)
+    return df.distinct() if distinct else df
 
 
 def utc_day(ts_col: str) -> F.Column:
@@ -53,9 +56,14 @@ def utc_hour(ts_col: str) -> F.Column:
     return T.utc_hour(ts_col)
 
 
-def unique_posts(spark: SparkSession, base_dir: str, cols: Sequence[str] | None = None) -> DataFrame:
-    """One login post per post_id (copies are identical); ``cols`` limits the columns."""
-    return drop_copies(read_table(spark, base_dir, "login_posts"), "post_id", cols)
+def unique_posts(spark: SparkSession, base_dir: str, cols: Sequence[str | Column] | None = None) -> DataFrame:
+    """One login post per post_id (copies are identical).
+
+    ``cols``, names or expressions over the post, limits the columns besides
+    post_id; only they are shuffled.
+    """
+    posts = read_table(spark, base_dir, "login_posts")
+    return drop_copies(posts, "post_id") if cols is None else posts.select("post_id", *cols).distinct()
 
 
 # --- SQL fragments for the reference queries (DuckDB dialect) -------------

@@ -11,12 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siteflow.functions.records import clean_email, clean_password, normalise_email
+from siteflow.functions.records import clean_email, clean_password, is_blank, normalise_email
 from siteflow.operators.graph import connected_components
 from siteflow.operators.records import LOGIN_FORM, errors_column, split_valid, validate_records
-from siteflow.operators.routes import SITE_ROUTES, attribute_routes
 from siteflow.operators.similarity import attribute_similarity
-from siteflow.plans.common import SQL_DAY, SQL_PATH, SQL_ROUTE, unique_posts, unique_requests, utc_day, utc_hour
+from siteflow.plans.common import SQL_DAY, SQL_PATH, SQL_ROUTE, routed_requests, unique_posts, utc_day, utc_hour
 from siteflow.session import job_folder
 from siteflow.sources.tables import read_table
 from siteflow.sources.versions import read_latest, write_version
@@ -30,6 +29,11 @@ def trim_ws(c) -> F.Column:
     return F.btrim(F.col(c) if isinstance(c, str) else c, F.lit(WHITESPACE))
 
 
+def password_given() -> F.Column:
+    """Stands in for the password where only its presence counts, so that no password is shuffled."""
+    return F.when(~is_blank(clean_password("password")), F.lit("given")).alias("password")
+
+
 def login_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every login post row, repeats included, read with the declared schema."""
     return read_table(spark, base_dir, "login_posts")
@@ -120,7 +124,7 @@ def login_intake_batch(spark: SparkSession, base_dir: str, out: str | None = Non
     input commits the same rows.  No password or token is written.
     """
     out = out or job_folder(spark, "login_intake", base_dir)
-    rows = intake_rows(unique_posts(spark, base_dir, ["posted_at", "email", "password", "remember"]))
+    rows = intake_rows(unique_posts(spark, base_dir, ["posted_at", "email", password_given(), "remember"]))
     write_version(rows.hint("rebalance", "accepted"), out, "accepted", whole=True)
     written = read_latest(spark, out, "accepted", schema=rows.schema)
     return written.select(
@@ -137,7 +141,7 @@ LOGIN_INTAKE_BATCH_SQL = (
 def rejection_reason_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct posts per combination of reasons ('' for accepted posts)."""
     errors = F.array_join(errors_column(LOGIN_FORM), ",")
-    return unique_posts(spark, base_dir, ["email", "password", "remember"]).groupBy(errors.alias("errors_text")).agg(F.count("*").alias("posts"))
+    return unique_posts(spark, base_dir, ["email", password_given(), "remember"]).groupBy(errors.alias("errors_text")).agg(F.count("*").alias("posts"))
 
 
 REJECTION_REASON_COUNTS_SQL = (
@@ -242,7 +246,7 @@ FROM posts
 
 def accepted_unique_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accepted posts, one per post_id, with cleaned email."""
-    accepted, _ = split_valid(checked_posts(unique_posts(spark, base_dir, ["email", "password", "remember"])))
+    accepted, _ = split_valid(checked_posts(unique_posts(spark, base_dir, ["email", password_given(), "remember"])))
     return accepted
 
 
@@ -303,7 +307,7 @@ FROM a LEFT JOIN u USING (k)
 
 def login_attempts_per_account(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per targeted address: attempts, invalid posts, distinct clients, first and last post."""
-    df = unique_posts(spark, base_dir, ["email", "password", "remember", "client_ip", "posted_at"]).select(
+    df = unique_posts(spark, base_dir, ["email", password_given(), "remember", "client_ip", "posted_at"]).select(
         normalise_email("email").alias("email_norm"),
         (F.size(errors_column(LOGIN_FORM)) > 0).alias("invalid"),
         "client_ip",
@@ -350,7 +354,7 @@ FROM posts GROUP BY ALL HAVING count(DISTINCT CASE WHEN e <> '' THEN e END) >= 1
 
 def daily_kpi_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per UTC day combining request-log health and login-post figures."""
-    req = attribute_routes(unique_requests(spark, base_dir, ["url", "ts", "client_ip", "status"]), "url", SITE_ROUTES)
+    req = routed_requests(spark, base_dir, cols=["ts", "client_ip", "status"])
     r = req.groupBy(utc_day("ts").alias("day")).agg(
         F.count("*").alias("requests"),
         F.count_distinct("client_ip").alias("clients"),
@@ -358,7 +362,7 @@ def daily_kpi_report(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count(F.when(F.col("route") == "login", 1)).alias("login_hits"),
         F.count(F.when(F.col("status") == 404, 1)).alias("not_found"),
     )
-    posts = unique_posts(spark, base_dir, ["posted_at", "email", "password", "remember"]).select(
+    posts = unique_posts(spark, base_dir, ["posted_at", "email", password_given(), "remember"]).select(
         utc_day("posted_at").alias("day"),
         (F.size(errors_column(LOGIN_FORM)) == 0).alias("ok"),
         F.col("remember").isNotNull().alias("rem"),
@@ -400,13 +404,13 @@ FROM r FULL JOIN p ON r.day = p.day
 
 def login_funnel_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per UTC day: login page views, posts, valid posts and valid posts with a token."""
-    req = attribute_routes(unique_requests(spark, base_dir, ["url", "ts", "method"]), "url", SITE_ROUTES)
+    req = routed_requests(spark, base_dir, cols=["ts", "method"])
     views = (
         req.filter((F.upper("method") == "GET") & (F.col("route") == "login"))
         .groupBy(utc_day("ts").alias("day"))
         .agg(F.count("*").alias("views"))
     )
-    posts = unique_posts(spark, base_dir, ["posted_at", "email", "password", "remember", "csrf_token"]).select(
+    posts = unique_posts(spark, base_dir, ["posted_at", "email", password_given(), "remember", "csrf_token"]).select(
         utc_day("posted_at").alias("day"), (F.size(errors_column(LOGIN_FORM)) == 0).alias("ok"), has_token().alias("tok")
     )
     p = posts.groupBy("day").agg(
@@ -499,7 +503,7 @@ def login_post_link_check(spark: SparkSession, base_dir: str) -> DataFrame:
     reduced to one row per id before the join.
     """
     posts = unique_posts(spark, base_dir, ["request_id", "client_ip"]).select("post_id", "request_id", F.col("client_ip").alias("post_ip"))
-    req = attribute_routes(unique_requests(spark, base_dir, ["url", "method", "client_ip"]), "url", SITE_ROUTES).select(
+    req = routed_requests(spark, base_dir, cols=["method", "client_ip"]).select(
         F.col("request_id").alias("_rid"), "method", "route", F.col("client_ip").alias("req_ip")
     )
     j = posts.join(req, posts["request_id"] == req["_rid"], "left")

@@ -39,7 +39,7 @@ def visit_sessionization(
     bucket of each client and stitched across buckets, so a crawler holding
     a large share of the log is spread over many tasks.
     """
-    df = routed_requests(spark, base_dir, cols=["client_ip", "ts"]).select("client_ip", "request_id", "ts", "path")
+    df = routed_requests(spark, base_dir, cols=["client_ip", "ts", "path"]).select("client_ip", "request_id", "ts", "path")
     numbered = with_session_numbers(
         df, ["client_ip"], "ts", "request_id", gap_seconds, utc_bucket("ts", bucket_seconds), "visit_no"
     )
@@ -70,7 +70,7 @@ def path_transitions(spark: SparkSession, base_dir: str, bucket_seconds: int = O
     path is found per ``bucket_seconds`` time bucket and stitched across
     buckets.
     """
-    df = routed_requests(spark, base_dir, cols=["method", "session_key", "ts"]).filter(
+    df = routed_requests(spark, base_dir, cols=["method", "session_key", "ts", "path"]).filter(
         (F.upper("method") == "GET") & F.col("session_key").isNotNull() & F.col("path").isNotNull()
     )
     df = df.select("session_key", "request_id", "ts", "path")

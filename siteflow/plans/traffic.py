@@ -300,7 +300,7 @@ def stratified_request_sample(
     always kept; the strata are the route table's names, a fixed small set,
     so their per-stratum minimum is joined back as a broadcast.
     """
-    df = routed_requests(spark, base_dir, cols=["ts"]).select("request_id", "route", "path", "ts")
+    df = routed_requests(spark, base_dir, cols=["path", "ts"])
     u = F.pmod(F.xxhash64(F.col("request_id"), F.lit(seed)), F.lit(1 << 53)).cast("double") / float(1 << 53)
     firsts = df.groupBy(F.col("route").alias("_route")).agg(F.min("request_id").alias("_first_id"))
     joined = df.join(F.broadcast(firsts), F.col("route").eqNullSafe(F.col("_route")), "left")
@@ -333,7 +333,7 @@ def request_log_ingest(
     reprocessing a day replaces that day only and yields the same rows.
     """
     out = out or job_folder(spark, "request_log", base_dir)
-    lines = routed_requests(spark, base_dir, cols=["ts", "method", "status", "client_ip"])
+    lines = routed_requests(spark, base_dir, cols=["ts", "method", "path", "status", "client_ip"])
     if days:
         # A range on the stored column reaches the scan, which skips other days' row groups.
         first, last = min(map(str, days)), max(map(str, days))
@@ -406,10 +406,9 @@ def referer_hosts_by_route(spark: SparkSession, base_dir: str) -> DataFrame:
     The host is lower-cased; requests without a referer, or with one that
     is not an absolute URL, form the NULL host.
     """
-    df = routed_requests(spark, base_dir, cols=["referer"])
     host = F.lower(F.regexp_extract("referer", REFERER_HOST_PATTERN, 1))
-    host = F.when(host != "", host)
-    return df.groupBy("route", host.alias("referer_host")).agg(F.count("*").alias("requests"))
+    df = routed_requests(spark, base_dir, cols=[F.when(host != "", host).alias("referer_host")])
+    return df.groupBy("route", "referer_host").agg(F.count("*").alias("requests"))
 
 
 REFERER_HOSTS_BY_ROUTE_SQL = f"""

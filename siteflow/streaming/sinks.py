@@ -22,9 +22,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-#: Most partitions one micro-batch may touch in an append sink.
-MAX_TOUCHED_PARTITIONS = 10_000
-
 
 def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
     """The Parquet table at ``path``, or None when nothing was written there yet."""
@@ -59,11 +56,9 @@ def append_new(batch: DataFrame, path: str, keys: Sequence[str], partition_col:
     spark = batch.sparkSession
     rows = batch.dropDuplicates(list(keys)).persist()
     try:
-        parts = [r[0] for r in rows.select(partition_col).distinct().limit(MAX_TOUCHED_PARTITIONS + 1).collect()]
+        parts = [r[0] for r in rows.select(partition_col).distinct().collect()]
         if not parts:
             return
-        if len(parts) > MAX_TOUCHED_PARTITIONS:
-            raise ValueError(f"micro-batch touches more than {MAX_TOUCHED_PARTITIONS} partitions")
         # Only the partition folders this batch touches are listed and read,
         # so the check costs the same however large the sink has grown.
         touched = existing_paths(spark, [os.path.join(path, f"{partition_col}={p}") for p in parts])

@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from siteflow.operators.quantiles import exact_lower_median
-from siteflow.operators.sequences import with_neighbors, with_running_count
+from siteflow.operators.sequences import with_latest, with_neighbors, with_running_count
 
 
 def _events(n_hot=3000, seed=5):
@@ -58,10 +58,26 @@ def test_exact_lower_median_large_and_small_groups(spark):
     for i in range(30000):
         rows.append(("big", float(rnd.randrange(0, 5000)) / 7.0))  # many duplicates
     rows += [("small", float(x)) for x in [3, 1, 2, 2]] + [("nulls", None), ("mixed", None), ("mixed", 4.0)]
+    rows += [("signed", x) for x in [-5.5, -5.4999, -0.2, 0.0, 0.1, 7.0]]
     df = spark.createDataFrame(rows, "k string, v double")
-    out = {r.k: (r.n, r.median) for r in exact_lower_median(df, ["k"], "v", [F.count("*").alias("n")], "median", accuracy=1000).collect()}
-    for key in ["big", "small", "nulls", "mixed"]:
+    out = {r.k: (r.n, r.median) for r in exact_lower_median(df, ["k"], "v", [F.count("*").alias("n")], "median").collect()}
+    for key in ["big", "small", "nulls", "mixed", "signed"]:
         values = sorted(v for k, v in rows if k == key and v is not None)
         want = values[math.ceil(len(values) / 2) - 1] if values else None
         assert out[key][1] == want, key
         assert out[key][0] == sum(1 for k, _ in rows if k == key)
+
+
+def test_latest_event_before_a_row(spark):
+    """Against brute force: ties in time, events of earlier days, keys without events."""
+    rnd = random.Random(4)
+    moment = lambda: datetime(2026, 9, 1) + timedelta(hours=6 * rnd.randrange(40))
+    rows = [(i, rnd.choice("abcd"), moment()) for i in range(300)]
+    events = [(rnd.choice("abc"), moment(), i, rnd.randrange(9)) for i in range(120)]
+    left = spark.createDataFrame(rows, "id int, k string, at timestamp")
+    right = spark.createDataFrame(events, "k string, time timestamp, event int, value int")
+    for inclusive in (True, False):
+        got = {r.id: r.last and r.last.event for r in with_latest(left, right, "k", "at", "last", inclusive).collect()}
+        for i, key, at in rows:
+            before = [(time, event) for k, time, event, _ in events if k == key and (time < at or inclusive and time == at)]
+            assert got[i] == (max(before)[1] if before else None)

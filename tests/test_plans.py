@@ -58,3 +58,9 @@ def test_copy_dropping_is_deterministic_and_partial(spark, sf001):
     assert "first(" not in plan
     assert "partial_max" in plan or "partial_count" in plan
 
+
+
+def test_copies_are_dropped_without_the_url(spark, sf001):
+    for report in (routes.route_traffic_hourly, routes.status_by_route, traffic.referer_hosts_by_route):
+        exchanges = [line for line in _plan(report(spark, sf001)).splitlines() if "Exchange" in line]
+        assert exchanges and not any("url#" in line or "referer#" in line for line in exchanges)
