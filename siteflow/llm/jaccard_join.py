@@ -17,7 +17,8 @@ bytes are dealt out as pairs of blocks, so no task holds a whole large group.
 
 Odd rows: texts that are null or without words have an empty set and link with
 nothing.  Rows with a null id take part under the smallest id of their group;
-without one, their component is null.  Repeated rows are copies of each other.
+without one, their component is null.  Repeated rows are copies of each other;
+different texts under one id are compared one by one.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from siteflow.llm.common import read_documents, stored
+from siteflow.llm.common import read_documents, stored, text_key
 from siteflow.llm.shingles import shingle_sets
 from siteflow.llm.words import mix, row_slices
 from siteflow.operators.graph import connected_components
@@ -42,7 +43,7 @@ LARGE, SMALL = 64, 86
 #: Bytes of sketches or texts that are compared in one task at a time.
 BLOCK_BYTES = 16 << 20
 
-SETS = "doc_id long, set_id long, n_shingles long, sketch binary, signatures array<long>"
+SETS = "doc_id long, key long, set_id long, n_shingles long, sketch binary, signatures array<long>"
 
 
 def sketches(values: np.ndarray, first: np.ndarray, per_value: int = 1) -> list[bytes]:
@@ -90,6 +91,11 @@ def _subsets(minima: np.ndarray, band: int) -> np.ndarray:
     return out.reshape(len(minima), -1)
 
 
+def keyed(docs: DataFrame) -> DataFrame:
+    """doc_id, text and a key that tells apart different texts under one id."""
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", text_key(F.col("text")).alias("key"))
+
+
 def describe_sets(docs: DataFrame, shingle: int) -> DataFrame:
     """Set id, size, sketch and signatures of each row; a batch gives a set's signatures once."""
 
@@ -115,10 +121,10 @@ def describe_sets(docs: DataFrame, shingle: int) -> DataFrame:
                         signed[row] = None
                     seen.add(one)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[start:stop], pa.array(set_id), pa.array(n), pa.array(sketches(values, first), pa.binary()), pa.array(signed, pa.list_(pa.int64()))],
-                    names=["doc_id", "set_id", "n_shingles", "sketch", "signatures"])
+                    [batch.column(0)[start:stop], batch.column(2)[start:stop], pa.array(set_id), pa.array(n), pa.array(sketches(values, first), pa.binary()), pa.array(signed, pa.list_(pa.int64()))],
+                    names=["doc_id", "key", "set_id", "n_shingles", "sketch", "signatures"])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(describe, SETS)
+    return keyed(docs).mapInArrow(describe, SETS)
 
 
 class Groups:
@@ -259,8 +265,9 @@ def similar_groups(docs: DataFrame, percent: int = 75, shingle: int = 5) -> Data
     near = stored(compared.select("signature", "block", "set_id", "n_shingles", "sketch").mapInArrow(_by_sketch(percent), "src long, dst long"), "jaccard_join/near")
     clusters = connected_components(near)
 
-    members = clusters.withColumnRenamed("node", "set_id").join(sets.select("set_id", "doc_id"), "set_id").groupBy("set_id", "component").agg(F.min("doc_id").alias("doc_id"))
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(members, "doc_id")
+    members = clusters.withColumnRenamed("node", "set_id").join(sets.select("set_id", "doc_id", "key").filter("doc_id is not null"), "set_id").groupBy(
+        "set_id", "component").agg(F.min(F.struct("doc_id", "key")).alias("least")).select("set_id", "component", "least.*")
+    texts = keyed(docs).join(members, ["doc_id", "key"])
     exact = in_blocks(texts, "component", F.octet_length("text")).select("component", "block", "set_id", "text")
     links = stored(exact.mapInArrow(_by_shingles(percent, shingle), "src long, dst long"), "jaccard_join/links")
     named = connected_components(links).select(F.col("node").alias("set_id"), "component")

@@ -269,3 +269,12 @@ def test_ids_equal_the_library_on_odd_characters(name):
     ids, first = own.encode(pa.array(texts))
     for i, text in enumerate(texts):
         assert ids[first[i]:first[i + 1]].tolist() == own.tokenizer.encode(text or "", add_special_tokens=False).ids + [1]
+
+
+def test_different_texts_under_one_id_do_not_link(spark):
+    """Two made-up texts share id 5; each has a near copy of its own, and the two pairs stay apart."""
+    one, other = words(31, 80), words(32, 80)
+    near = lambda text: " ".join([*text[:-1], "changed"])
+    docs = spark.createDataFrame([(5, " ".join(one)), (5, " ".join(other)), (7, near(one)), (3, near(other))], "doc_id long, text string")
+    found = sorted((r.doc_id, r.component_id) for r in jaccard_join.similar_groups(docs).collect())
+    assert found == [(3, 3), (5, 3), (5, 5), (7, 5)]
