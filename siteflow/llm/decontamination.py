@@ -131,9 +131,13 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, share: float = 0.5) -
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that leak a benchmark item."""
-    leaking = benchmark_leaks(docs, benchmark).select(F.col("doc_id").alias("_leaking")).distinct()
-    return docs.join(leaking, docs["doc_id"].eqNullSafe(leaking["_leaking"]), "left_anti")
+    """``docs`` without the documents that leak a benchmark item.
+
+    Each row is judged by its own text, also where ids repeat or are null.
+    """
+    row = F.xxhash64("doc_id", "text")
+    leaking = benchmark_leaks(docs.select(row.alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias("row")).distinct()
+    return docs.select(F.struct("*").alias("document"), row.alias("row")).join(leaking, "row", "left_anti").select("document.*")
 
 
 def document_leaks(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -113,10 +113,10 @@ def _parent(files: list[str]) -> str:
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one row per distinct text, all columns kept."""
-    stay = exact_duplicates(docs).filter("kept").select(F.col("doc_id").alias("_id"), F.col("digest").alias("_digest")).distinct()
-    keyed = docs.withColumn("_digest", sha256(fold_case(F.col("text"))))
-    match = [keyed["_digest"] == stay["_digest"], keyed["doc_id"].eqNullSafe(stay["_id"])]
-    return keyed.join(stay, match, "left_semi").dropDuplicates(["_digest"]).drop("_digest")
+    stay = exact_duplicates(docs).filter("kept").select(F.col("doc_id").alias("keep_id"), "digest").distinct()
+    rows = docs.select(F.struct("*").alias("document"), F.col("doc_id").cast("long").alias("own_id"), sha256(fold_case(F.col("text"))).alias("digest"))
+    match = (rows["digest"] == stay["digest"]) & rows["own_id"].eqNullSafe(stay["keep_id"])
+    return rows.join(stay, match, "left_semi").dropDuplicates(["digest"]).select("document.*")
 
 
 def document_copies(spark: SparkSession, base_dir: str) -> DataFrame:

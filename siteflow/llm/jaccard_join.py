@@ -18,7 +18,7 @@ bytes are dealt out as pairs of blocks, so no task holds a whole large group.
 Odd rows: texts that are null or without words have an empty set and link with
 nothing.  Rows with a null id take part under the smallest id of their group;
 without one, their component is null.  Repeated rows are copies of each other;
-different texts under one id are compared one by one.
+different texts under one id are compared, and stay or go, one by one.
 """
 
 from __future__ import annotations
@@ -246,13 +246,8 @@ def _by_shingles(percent: int, shingle: int):
     return links
 
 
-def similar_groups(docs: DataFrame, percent: int = 75, shingle: int = 5) -> DataFrame:
-    """For every row of ``docs`` (doc_id, text): n_shingles and component_id.
-
-    Two rows link when their shingle sets' Jaccard similarity is at least
-    ``percent`` hundredths (75 or more); the component is named by its smallest
-    document id.
-    """
+def grouped_rows(docs: DataFrame, percent: int, shingle: int) -> DataFrame:
+    """doc_id, key, n_shingles and component of every row; the component is one of its sets' ids."""
     if percent < 75:
         raise ValueError("the signatures are made for similarities of 75 hundredths or more")
     sets = stored(describe_sets(docs, shingle), "jaccard_join/sets")
@@ -265,24 +260,41 @@ def similar_groups(docs: DataFrame, percent: int = 75, shingle: int = 5) -> Data
     near = stored(compared.select("signature", "block", "set_id", "n_shingles", "sketch").mapInArrow(_by_sketch(percent), "src long, dst long"), "jaccard_join/near")
     clusters = connected_components(near)
 
-    members = clusters.withColumnRenamed("node", "set_id").join(sets.select("set_id", "doc_id", "key").filter("doc_id is not null"), "set_id").groupBy(
-        "set_id", "component").agg(F.min(F.struct("doc_id", "key")).alias("least")).select("set_id", "component", "least.*")
-    texts = keyed(docs).join(members, ["doc_id", "key"])
+    members = clusters.withColumnRenamed("node", "set_id").join(sets.select("set_id", "doc_id", "key"), "set_id").groupBy(
+        "set_id", "component").agg(F.min(F.struct("doc_id", "key")).alias("row"))
+    texts = keyed(docs).withColumn("row", F.struct("doc_id", "key")).join(members, "row")
     exact = in_blocks(texts, "component", F.octet_length("text")).select("component", "block", "set_id", "text")
     links = stored(exact.mapInArrow(_by_shingles(percent, shingle), "src long, dst long"), "jaccard_join/links")
     named = connected_components(links).select(F.col("node").alias("set_id"), "component")
 
-    placed = sets.select("doc_id", "set_id", "n_shingles").join(named, "set_id", "left").withColumn(
-        "component", F.coalesce("component", "set_id"))
+    return sets.select("doc_id", "key", "set_id", "n_shingles").join(named, "set_id", "left").select(
+        "doc_id", "key", "n_shingles", F.coalesce("component", "set_id").alias("component"))
+
+
+def similar_groups(docs: DataFrame, percent: int = 75, shingle: int = 5) -> DataFrame:
+    """For every row of ``docs`` (doc_id, text): n_shingles and component_id.
+
+    Two rows link when their shingle sets' Jaccard similarity is at least
+    ``percent`` hundredths (75 or more); the component is named by its smallest
+    document id.
+    """
+    placed = grouped_rows(docs, percent, shingle).drop("key")
     smallest = placed.filter("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return placed.join(smallest, "component", "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
-def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group of near copies, the one with the smallest id."""
-    stay = similar_groups(docs).filter("doc_id <=> component_id").select(F.col("doc_id").alias("_stay")).distinct()
-    return docs.join(stay, docs["doc_id"].eqNullSafe(stay["_stay"]), "left_semi")
+def drop_near_duplicates(docs: DataFrame, percent: int = 75, shingle: int = 5) -> DataFrame:
+    """``docs`` with one document of each group of near copies, the one with the smallest id.
+
+    A row without an id stays only if its whole group has none.  Texts without
+    words all stay.  Rows that repeat both id and text are one document.
+    """
+    blank = [F.when(F.col("n_shingles") == 0, F.col(name)).alias(f"blank_{name}") for name in ("doc_id", "key")]
+    least = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")).alias("least")
+    stay = grouped_rows(docs, percent, shingle).groupBy("component", *blank).agg(least).select(F.struct("least.doc_id", "least.key").alias("row"))
+    rows = docs.select(F.struct("*").alias("document"), F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_key(F.col("text")).alias("key")).alias("row"))
+    return rows.join(stay, "row", "left_semi").dropDuplicates(["row"]).select("document.*")
 
 
 def document_groups(spark: SparkSession, base_dir: str) -> DataFrame:

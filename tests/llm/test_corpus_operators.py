@@ -27,7 +27,7 @@ from siteflow.llm import (
 from siteflow.llm.tokens import encoder, read_vocabulary
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
-SCHEMA = "doc_id long, text string, lang string, kept string, _stay int"
+SCHEMA = "doc_id long, text string, lang string, digest string, row int"
 
 
 def words(seed: int, n: int) -> list[str]:
@@ -278,3 +278,18 @@ def test_different_texts_under_one_id_do_not_link(spark):
     docs = spark.createDataFrame([(5, " ".join(one)), (5, " ".join(other)), (7, near(one)), (3, near(other))], "doc_id long, text string")
     found = sorted((r.doc_id, r.component_id) for r in jaccard_join.similar_groups(docs).collect())
     assert found == [(3, 3), (5, 3), (5, 5), (7, 5)]
+
+
+def test_filters_judge_rows_by_their_own_text(spark):
+    """Made-up rows under repeated and missing ids: of each pair of near copies one stays, and only the leaking text goes."""
+    one, other, third = words(41, 80), words(42, 80), words(43, 80)
+    near = lambda text: " ".join([*text[:-1], "changed"])
+    texts = [(5, " ".join(one)), (5, " ".join(other)), (5, " ".join(other)), (7, near(one)), (3, near(other)), (None, " ".join(third)), (None, near(third)), (None, near(one)), (9, None), (None, "")]
+    docs = spark.createDataFrame([(*x, "clash") for x in texts], "doc_id long, text string, row string")
+    kept = jaccard_join.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    found = [(r.doc_id, r.text) for r in kept.collect()]
+    assert len(found) == 5 and {(5, " ".join(one)), (3, near(other)), (9, None), (None, "")} <= set(found)
+    benchmark = spark.createDataFrame([(1, " ".join(other)), (2, " ".join(third))], "item_id long, text string")
+    left = decontamination.drop_leaks(docs, benchmark)
+    assert Counter((r.doc_id, r.text) for r in left.collect()) == Counter([texts[0], texts[3], texts[7], texts[8], texts[9]])
