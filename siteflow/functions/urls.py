@@ -22,9 +22,6 @@ from pyspark.sql.types import StringType
 # Scheme: a letter, then letters, digits, '+', '.', '-' (RFC 3986).
 PATH_PATTERN = r"^(?:[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*)?([^?#]*)"
 
-# The query string: after the first '?' up to the first '#' that follows it.
-QUERY_PATTERN = r"^[^?#]*(?:#[^?]*)?\?([^#]*)"
-
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c

@@ -1,83 +1,40 @@
-"""Password-to-attribute similarity, vectorised with pandas.
+"""How much of a password is made of an account's own names.
 
-The measure is the character-multiset overlap ratio ``2*M/T`` (M = shared
-characters counted with multiplicity, T = total length of both strings),
-computed between the lower-cased password and each lower-cased account
-attribute and each of its parts split on non-word characters.  Parts so
-short relative to the password that they could never reach the threshold
-are skipped, as password validators do.  This per-row helper runs inside
-Arrow batches; the join that pairs posts with accounts stays in Spark.
+Two texts are as similar as the share of their characters that they have in
+common, repeats counted: 1 for the same characters in any order, 0 for none.
+Built-in functions alone do the comparison, so passwords never leave the JVM.
 """
 
 from __future__ import annotations
 
-import re
-import sys
-from collections import Counter
+from collections.abc import Sequence
 
-import pandas as pd
-from pyspark import cloudpickle
+from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
-
-# Python workers receive the helpers below by value with each task, so the
-# package does not have to be installed on the executors.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ATTRIBUTES = ("username", "first_name", "last_name", "email")
-_SPLIT = re.compile(r"\W+")
-
-RESULT = StructType([StructField("attribute", StringType()), StructField("similarity", DoubleType())])
-
-
-def overlap_ratio(a: str, b: str) -> float:
-    """``2*M/T`` with M the multiset intersection size of the characters."""
-    total = len(a) + len(b)
-    if total == 0:
-        return 1.0
-    shared = sum((Counter(a) & Counter(b)).values())
-    return 2.0 * shared / total
-
-
-def _too_short(password: str, max_similarity: float, part: str) -> bool:
-    return len(password) >= 10 * len(part) and len(part) < max_similarity / 2 * len(password)
-
-
-def best_match(password: str, values: dict[str, str | None], max_similarity: float) -> tuple[str | None, float]:
-    """Most similar attribute (first in attribute order on ties) and its ratio."""
-    pw = password.lower()
-    best_attr, best = None, 0.0
-    for attr in ATTRIBUTES:
-        value = values.get(attr)
-        if not value:
-            continue
-        low = value.lower()
-        for part in _SPLIT.split(low) + [low]:
-            if _too_short(pw, max_similarity, part):
-                continue
-            r = overlap_ratio(pw, part)
-            if r > best:
-                best_attr, best = attr, r
-    return best_attr, best
 
 
-@F.pandas_udf(RESULT)
-def attribute_similarity(
-    password: pd.Series,
-    username: pd.Series,
-    first_name: pd.Series,
-    last_name: pd.Series,
-    email: pd.Series,
-    max_similarity: pd.Series,
-) -> pd.DataFrame:
-    """Vectorised :func:`best_match` returning ``struct<attribute, similarity>``."""
-    attrs, sims = [], []
-    for pw, u, f, l, e, m in zip(password, username, first_name, last_name, email, max_similarity):
-        if pw is None:
-            attrs.append(None)
-            sims.append(None)
-            continue
-        a, s = best_match(pw, {"username": u, "first_name": f, "last_name": l, "email": e}, float(m))
-        attrs.append(a)
-        sims.append(s)
-    return pd.DataFrame({"attribute": attrs, "similarity": sims})
+def shared_share(a: Column, b: Column) -> Column:
+    """Share of the characters of ``a`` and ``b`` that both have, from 0 to 1."""
+    times = lambda text, char: F.length(text) - F.length(F.replace(text, char, F.lit("")))
+    chars = F.array_distinct(F.regexp_extract_all(b, F.lit("(?s)."), F.lit(0)))
+    shared = F.aggregate(chars, F.lit(0), lambda total, char: total + F.least(times(a, char), times(b, char)))
+    return 2.0 * shared / F.greatest(F.length(a) + F.length(b), F.lit(1))
+
+
+def closest_attribute(password: Column, attributes: Sequence[str] = ATTRIBUTES) -> Column:
+    """``struct<attribute, similarity>`` of the attribute most like ``password``.
+
+    The password is compared, ignoring case, with each attribute and with every
+    word in it.  Of equally similar attributes the first one counts; without
+    anything in common the attribute is NULL.
+    """
+    found = []
+    for place, name in enumerate(attributes):
+        value = F.lower(F.coalesce(F.col(name), F.lit("")))
+        parts = F.array_append(F.split(value, r"[^\p{L}\p{N}_]+"), value)
+        best = F.array_max(F.transform(parts, lambda part: shared_share(F.lower(password), part)))
+        found.append(F.struct(best.alias("similarity"), F.lit(-place).alias("order"), F.lit(name).alias("name")))
+    best = F.array_max(F.array(*found))
+    return F.struct(F.when(best["similarity"] > 0, best["name"]).alias("attribute"), best["similarity"].alias("similarity"))

@@ -397,7 +397,6 @@ SELECT month, content_type, field, count(*) AS changes FROM f GROUP BY ALL
 """
 
 #: Admin log action flags and their names.
-ACTION_NAMES = {1: "add", 2: "change", 3: "delete"}
 
 
 def admin_actions_by_staff(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -7,6 +7,10 @@ accounts read the logs of both hosts.
 
 from __future__ import annotations
 
+from collections import deque
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,10 +18,11 @@ from siteflow.functions import timeutil as T
 from siteflow.functions.records import normalise_email
 from siteflow.functions.sessions import session_user_id
 from siteflow.operators.dedup import drop_copies
-from siteflow.operators.sequences import with_latest, with_neighbors
+from siteflow.operators.records import LOGIN_FORM, errors_column
+from siteflow.operators.sequences import with_latest, with_neighbors, with_session_numbers
 from siteflow.plans.accounts import SQL_FEED, feed, valid_changes
 from siteflow.plans.common import unique_posts
-from siteflow.plans.logins import SQL_CLEAN_EMAIL
+from siteflow.plans.logins import SQL_CLEAN_EMAIL, password_given
 from siteflow.plans.sessions import SQL_SESSIONS
 from siteflow.sources.tables import read_table
 
@@ -237,3 +242,43 @@ FROM flags f LEFT JOIN admin_log a ON a.content_type = 'auth.user' AND a.object_
 WHERE granted <> before
 QUALIFY row_number() OVER (PARTITION BY change_id, flag ORDER BY a.action_time DESC NULLS LAST, a.action_id DESC) = 1
 """
+
+
+def login_throttle_replay(spark: SparkSession, base_dir: str, limit: int = 5, seconds: int = 900) -> DataFrame:
+    """Per day, the login posts on both hosts that a throttle per client address would have refused.
+
+    A post is refused after ``limit`` invalid posts in the last ``seconds`` that
+    were let through themselves.  Whether a post counts depends on the fate of
+    those before it, so posts are replayed in order.  A pause longer than
+    ``seconds`` clears the throttle: the runs between such pauses are replayed
+    in different tasks, each holding the last ``limit`` invalid times only.
+    Posts without a client address are never refused.
+    """
+    first = unique_posts(spark, base_dir, ["client_ip", "posted_at", (F.size(errors_column(LOGIN_FORM)) > 0).alias("invalid")])
+    second = drop_copies(read_table(spark, base_dir, "signin_log").filter("kind = 'login'"), "event_id", ["client_ip", "seen_at", "status"])
+    place = lambda host, name: F.struct(F.lit(host).alias("host"), F.col(name).alias("id")).alias("place")
+    posts = first.select("client_ip", F.col("posted_at").alias("at"), place(1, "post_id"), "invalid").unionAll(
+        second.select("client_ip", "seen_at", place(2, "event_id"), F.coalesce(F.col("status").isin(200, 403), F.lit(False))))
+    named = posts.filter("client_ip is not null")
+    runs = with_session_numbers(named, ["client_ip"], "at", "place", seconds, T.utc_hour("at"), "run")
+
+    def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, counted = None, deque(maxlen=limit)
+        for batch in batches:
+            refused = []
+            for client, run, at, invalid in zip(*(column.to_pylist() for column in batch.columns)):
+                if (client, run) != current:
+                    current = client, run
+                    counted.clear()
+                refused.append(len(counted) == limit and at - counted[0] <= seconds * 1_000_000)
+                if invalid and not refused[-1]:
+                    counted.append(at)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(refused, pa.bool_())], names=[*batch.schema.names, "refused"])
+
+    ordered = runs.repartition("client_ip", "run").sortWithinPartitions("client_ip", "run", "at", "place")
+    replayed = ordered.select("client_ip", "run", F.unix_micros("at").alias("at"), "invalid").mapInArrow(
+        replay, "client_ip string, run int, at long, invalid boolean, refused boolean")
+    unnamed = posts.filter("client_ip is null").select("client_ip", F.unix_micros("at").alias("at"), "invalid", F.lit(False).alias("refused"))
+    return replayed.drop("run").unionByName(unnamed).groupBy(T.utc_day(F.timestamp_micros("at")).alias("day")).agg(
+        F.count("*").alias("posts"), F.count_if("refused").alias("refused"), F.count_if(F.col("refused") & ~F.col("invalid")).alias("refused_valid"),
+        F.count_distinct(F.when(F.col("refused"), F.col("client_ip"))).alias("clients"))

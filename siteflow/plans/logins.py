@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from siteflow.functions.records import clean_email, clean_password, is_blank, normalise_email
 from siteflow.operators.graph import connected_components
 from siteflow.operators.records import LOGIN_FORM, errors_column, split_valid, validate_records
-from siteflow.operators.similarity import attribute_similarity
+from siteflow.operators.similarity import closest_attribute
 from siteflow.plans.common import SQL_DAY, SQL_PATH, SQL_ROUTE, routed_requests, unique_posts, utc_day, utc_hour
 from siteflow.session import job_folder
 from siteflow.sources.tables import read_table
@@ -444,10 +444,9 @@ def password_similarity_check(spark: SparkSession, base_dir: str, max_similarity
     Each distinct post with a password is matched to the accounts holding
     its normalised email (a one-to-few join on the account side) and its
     password compared with the account's username, first name, last name
-    and email, and with their parts split on non-word characters.  The
-    measure is the character-overlap ratio 2*M/T used by common password
-    validators; ``too_similar`` is ratio >= ``max_similarity``.  The
-    password itself is never output.
+    and email, and with the words in them.  ``similarity`` is the share of
+    characters in common and ``too_similar`` tells whether it reaches
+    ``max_similarity``.  The password itself is never output.
     """
     posts = unique_posts(spark, base_dir, ["email", "password"]).select(
         "post_id", normalise_email("email").alias("_e"), clean_password("password").alias("_p")
@@ -457,10 +456,7 @@ def password_similarity_check(spark: SparkSession, base_dir: str, max_similarity
         "user_id", "username", "first_name", "last_name", "email", F.lower(trim_ws("email")).alias("_k")
     )
     j = posts.join(acc, posts["_e"] == acc["_k"], "inner")
-    sim = attribute_similarity(
-        F.col("_p"), F.col("username"), F.col("first_name"), F.col("last_name"), F.col("email"), F.lit(max_similarity)
-    )
-    return j.select("post_id", "user_id", sim.alias("s")).select(
+    return j.select("post_id", "user_id", closest_attribute(F.col("_p")).alias("s")).select(
         "post_id",
         "user_id",
         F.col("s.attribute").alias("attribute"),

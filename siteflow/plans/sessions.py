@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siteflow.functions.sessions import session_state, session_user_id
-from siteflow.operators.sequences import with_neighbors, with_session_numbers
+from siteflow.functions.urls import query_param, url_query
+from siteflow.operators.records import split_valid
+from siteflow.operators.sequences import with_latest, with_neighbors, with_session_numbers
 from siteflow.plans.accounts import DATA_END
 from siteflow.functions.timeutil import utc_bucket, utc_literal
-from siteflow.plans.common import SQL_DAY, SQL_ROUTED, routed_requests, unique_posts, unique_requests, utc_day
+from siteflow.plans.common import SQL_DAY, SQL_ROUTED, request_log, routed_requests, unique_posts, unique_requests, utc_day
+from siteflow.plans.logins import SQL_CHECKED, checked_posts, password_given
 from siteflow.session import job_folder
 from siteflow.sources.tables import SCHEMAS, read_table
 from siteflow.sources.versions import read_latest, write_version
@@ -63,6 +66,60 @@ FROM v GROUP BY ALL
 """
 
 
+def visit_source_conversion(spark: SparkSession, base_dir: str, gap_seconds: int = VISIT_GAP_SECONDS) -> DataFrame:
+    """Visits per campaign or referring site, and how many led to a valid login post.
+
+    The first request of a visit names its source: the ``utm_source`` of its
+    URL, else the referring host, else none (``direct``).  A visit is converted
+    if its client sent a valid login post between the visit's first and last
+    request.  Visits of a client do not overlap, so each post is looked up in
+    the latest visit that began before it; no post is joined with all visits.
+    """
+    campaign = F.lower(query_param(url_query("url"), "utm_source"))
+    host = F.lower(F.regexp_extract("referer", "://([^/?#]*)", 1))
+    source = (
+        F.when(campaign != "", F.struct(F.lit("campaign").alias("kind"), campaign.alias("source")))
+        .when(host != "", F.struct(F.lit("referrer").alias("kind"), host.alias("source")))
+        .otherwise(F.struct(F.lit("direct").alias("kind"), F.lit(None).cast("string").alias("source")))
+    )
+    requests = request_log(spark, base_dir).select("request_id", "client_ip", "ts", source.alias("origin")).distinct()
+    numbered = with_session_numbers(requests, ["client_ip"], "ts", "request_id", gap_seconds, utc_bucket("ts", ORDER_BUCKET_SECONDS), "visit_no")
+    visits = numbered.groupBy("client_ip", "visit_no").agg(
+        F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), F.min(F.struct("ts", "request_id", "origin")).alias("first"))
+    posts, _ = split_valid(checked_posts(unique_posts(spark, base_dir, ["email", password_given(), "remember", "client_ip", "posted_at"])))
+    placed = with_latest(posts.select("client_ip", "posted_at"), visits.select("client_ip", "start_ts", "end_ts", "visit_no"), "client_ip", "posted_at", "visit", inclusive=True)
+    converted = placed.filter(F.col("posted_at") <= F.col("visit.end_ts")).select("client_ip", "visit.visit_no").distinct().withColumn("converted", F.lit(1))
+    return (
+        visits.join(converted, ["client_ip", "visit_no"], "left")
+        .groupBy("first.origin.kind", "first.origin.source")
+        .agg(F.count("*").alias("visits"), F.count("converted").alias("converted"))
+        .withColumn("share", F.col("converted") / F.col("visits"))
+    )
+
+
+VISIT_SOURCE_CONVERSION_SQL = rf"""
+WITH {SQL_CHECKED},
+req AS (
+  SELECT DISTINCT request_id, client_ip, ts,
+    lower(regexp_extract(regexp_extract(url, '\?([^#]*)', 1), '(?:^|&)utm_source(?:=([^&]*))?(?:&|$)', 1)) AS campaign,
+    lower(regexp_extract(referer, '://([^/?#]*)', 1)) AS host
+  FROM http_requests
+),
+g AS (SELECT *, CASE WHEN ts <= lag(ts) OVER w + INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS opens
+      FROM req WINDOW w AS (PARTITION BY client_ip ORDER BY ts, request_id)),
+n AS (SELECT *, sum(opens) OVER (PARTITION BY client_ip ORDER BY ts, request_id ROWS UNBOUNDED PRECEDING) AS visit_no FROM g),
+v AS (SELECT client_ip, visit_no, min(ts) AS start_ts, max(ts) AS end_ts,
+        max(CASE WHEN opens = 1 THEN campaign END) AS campaign, max(CASE WHEN opens = 1 THEN host END) AS host
+      FROM n GROUP BY ALL),
+c AS (SELECT campaign, host, EXISTS (SELECT 1 FROM checked p WHERE p.client_ip = v.client_ip AND len(p.errors) = 0
+        AND p.posted_at BETWEEN v.start_ts AND v.end_ts) AS converted FROM v)
+SELECT CASE WHEN campaign <> '' THEN 'campaign' WHEN host <> '' THEN 'referrer' ELSE 'direct' END AS kind,
+       CASE WHEN campaign <> '' THEN campaign WHEN host <> '' THEN host END AS source,
+       count(*) AS visits, count(*) FILTER (WHERE converted) AS converted, count(*) FILTER (WHERE converted) / count(*) AS share
+FROM c GROUP BY ALL
+"""
+
+
 def path_transitions(spark: SparkSession, base_dir: str, bucket_seconds: int = ORDER_BUCKET_SECONDS) -> DataFrame:
     """Counts of consecutive (from_path, to_path) GET requests within a session.
 

@@ -148,9 +148,3 @@ def _read_mixed(spark: SparkSession, root: str, partition_col: str, latest) -> D
 def has_version(spark: SparkSession, root: str) -> bool:
     """Whether any version of the table at ``root`` was committed."""
     return committed(spark, root) is not None
-
-
-def partition_values(spark: SparkSession, root: str) -> Sequence[str]:
-    """Committed partition values of a partitioned table (as strings)."""
-    m = committed(spark, root)
-    return [] if m is None else [r.part for r in m.select("part").distinct().collect()]

@@ -11,7 +11,6 @@ import duckdb
 import pytest
 
 from siteflow.functions.urls import decode_escapes_keep_invalid, decode_escapes_or_keep
-from siteflow.operators.similarity import best_match
 from siteflow.plans import logins, routes, traffic
 
 @pytest.fixture(params=["sf0.01", "odd"])
@@ -155,29 +154,6 @@ def test_stratified_sample_bounds_and_determinism(spark, base):
         assert first[r] in ids
 
 
-def test_password_similarity_matches_python(spark):
-    from pyspark.sql import functions as F
-
-    from siteflow.operators.similarity import attribute_similarity
-
-    # Made-up account attributes and passwords, built only for this test.
-    account = {"username": "maria.lopez", "first_name": "Maria", "last_name": "Lopez", "email": "m@example.test"}
-    rows = [(10, "mariaLopez1"), (11, "zq9#v!"), (12, "LOPEZ"), (13, "m")]
-    df = spark.createDataFrame(
-        [(pid, pw, *account.values()) for pid, pw in rows],
-        "post_id bigint, password string, username string, first_name string, last_name string, email string",
-    )
-    sim = attribute_similarity("password", "username", "first_name", "last_name", "email", F.lit(0.7))
-    out = {r.post_id: (r.s.attribute, r.s.similarity) for r in df.select("post_id", sim.alias("s")).collect()}
-    for pid, pw in rows:
-        attr, value = best_match(pw, account, 0.7)
-        assert out[pid][0] == attr
-        assert out[pid][1] == pytest.approx(value)
-    assert out[10][1] >= 0.7 > out[11][1]
-    # "lopez" is also a part of the username, which is checked first.
-    assert out[12] == ("username", 1.0)
-
-
 def test_identity_clusters_match_union_find(spark, sf0001):
     con = duckdb.connect()
     rows = con.execute(
