@@ -15,6 +15,8 @@ age check the sink itself.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, LongType, StructField, StructType, TimestampType
@@ -115,25 +117,26 @@ def session_activity_stream(
 ) -> DataFrame:
     """Per-session first and last request time and distinct request count, kept up to date.
 
-    Per-session aggregates are streaming state (updated, never dropped, so
-    late lines count); copies are removed under a watermark before they
-    reach it.  Updated sessions are appended to a change log keyed by
-    session_key.
+    Copies are removed under a watermark.  Each batch appends what it adds to
+    its sessions, and reading combines these parts, so no state is held for
+    sessions, however many there have been.  A replayed batch appends the same
+    parts under the same batch id; they count once.
     """
     root = out or job_folder(spark, "session_activity_stream", source_dir)
-    checkpoint, sink = job_paths(root)
+    checkpoint, sink = job_paths(os.path.join(root, "by_batch"))
     lines = read_stream(spark, source_dir, "http_requests", file_glob, max_files_per_trigger)
-    unique = lines.withWatermark("ts", lateness).dropDuplicates(["request_id", "ts"])
-    per_session = (
-        unique.filter(F.col("session_key").isNotNull())
-        .groupBy("session_key")
-        .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("requests"))
-    )
-    run_to_end(per_session, checkpoint, lambda batch, bid: append_changes(batch, sink, bid), output_mode="update")
-    result = latest_changes(spark, sink, ["session_key"])
-    if result is None:
+    unique = lines.filter(F.col("session_key").isNotNull()).select("request_id", "ts", "session_key").withWatermark("ts", lateness).dropDuplicates(["request_id", "ts"])
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        parts = batch.groupBy("session_key").agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("requests"))
+        append_changes(parts, sink, batch_id)
+
+    run_to_end(unique, checkpoint, handle)
+    parts = read_if_exists(spark, sink)
+    if parts is None:
         return _empty(spark, "session_key string, first_ts timestamp, last_ts timestamp, requests bigint")
-    return result.select("session_key", "first_ts", "last_ts", "requests")
+    return parts.distinct().groupBy("session_key").agg(
+        F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), F.sum("requests").alias("requests"))
 
 
 INTAKE_COLUMNS = ["post_id", "posted_at", "email", "remember", "accepted", "errors_text"]

@@ -113,3 +113,23 @@ def test_late_older_change_does_not_overwrite(spark, tmp_path):
     rows = {r.user_id: r for r in got.collect()}
     assert set(rows) == {1}
     assert rows[1].username == "u1-new" and rows[1].password == "pw"
+
+
+@pytest.mark.parametrize("job,sink,sql", [
+    (streams.session_activity_stream, "append_changes", streams.SESSION_ACTIVITY_STREAM_SQL),
+    (streams.route_traffic_hourly_stream, "append_changes", routes.ROUTE_TRAFFIC_HOURLY_SQL),
+    (streams.login_intake_stream, "append_new", logins.LOGIN_INTAKE_BATCH_SQL),
+], ids=["sessions", "routes", "intake"])
+def test_failure_inside_a_batch_loses_and_repeats_nothing(spark, sf0001, tmp_path, monkeypatch, job, sink, sql):
+    """The first batch fails after its rows were written; the restarted job replays it."""
+    write = getattr(streams, sink)
+
+    def write_and_fail(*args):
+        write(*args)
+        raise RuntimeError("made up for the test")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(streams, sink, write_and_fail)
+        with pytest.raises(Exception, match="made up for the test"):
+            job(spark, sf0001, out=str(tmp_path / "job"))
+    assert_same_rows(spark_rows(job(spark, sf0001, out=str(tmp_path / "job"))), duck_rows(duck(sf0001), sql))
