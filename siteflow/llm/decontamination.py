@@ -1,8 +1,10 @@
 """Benchmark decontamination that also finds re-parameterised questions.
 
 Texts are turned into templates: numbers, names and units become typed
-placeholders, all other words are folded to lower case.  Windows of eight
-template words are joined by hash with the benchmark's.  A document window
+placeholders, all other words are folded to lower case.  A number includes its
+commas and decimal points.  A name is any capitalised word that is not one of
+the common sentence openers, so it is told without looking at what stands
+before it.  Windows of eight template words are joined by hash with the benchmark's.  A document window
 counts only if its placeholders are filled consistently: equal values in the
 benchmark item stand for equal values in the document.  A document leaks an
 item when at least half of the item's windows are found.
@@ -25,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siteflow.llm.common import read_documents
-from siteflow.llm.words import mix, row_slices, split_words, windows
+from siteflow.llm.words import mix, row_slices, split_words, text_bytes, windows
 
 WIDTH = 8
 #: Bits of the bitmap that benchmark windows are folded into.
@@ -37,6 +39,22 @@ UNITS = (
     "month months year years cent cents dollar dollars euro euros percent degree degrees"
 ).split()
 
+#: Words that are no names although they are capitalised at the start of a sentence.
+COMMON = (
+    "the an this that these those it its he she they we you his her their our your my there here each every all both some "
+    "any no not one two three another other others most many much few several if when while after before during since until "
+    "because although though as at by for from in into of on onto over under to with without within between among about and "
+    "or but so then than now next first second finally later today yesterday tomorrow suppose given let assume consider find "
+    "calculate compute determine how what which who whom whose where why is are was were be been do does did has have had could "
+    "should would must "
+    "der die das ein eine einen einem einer dieser diese dieses er sie es wir ihr und oder aber wenn als wie was wer wo warum "
+    "welche welcher welches im am auf aus bei mit nach von vor zu für ist sind war hat haben jeder jede jedes "
+    "le la les un une des du de ce cette ces il elle ils elles nous vous et ou mais si quand comme comment quel quelle quels "
+    "quelles qui que où pourquoi combien dans sur sous avec sans pour par est sont chaque "
+    "el los las una unos unas este esta estos estas ella ellos ellas y o pero cuando como cómo qué quién cuál cuánto cuántos "
+    "cuántas dónde en con sin por para del al es son cada"
+).split()
+
 _APART = np.ones(256, dtype=bool)
 _APART[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = False
 _STOP = np.zeros(256, dtype=bool)
@@ -44,14 +62,34 @@ _STOP[[10, 13, 33, 34, 46, 58, 63]] = True
 NUMBER, NAME, UNIT = (np.uint64(x) for x in (1, 2, 3))
 
 
+def join_numbers(texts: pa.Array) -> pa.Array:
+    """``texts`` with commas and points between digits replaced by bytes that do not end a word."""
+    data, bounds = text_bytes(texts)
+    digit = (data >= 48) & (data < 58)
+    inner = np.zeros(len(data), dtype=bool)
+    inner[1:-1] = digit[:-2] & digit[2:] & ((data[1:-1] == 44) | (data[1:-1] == 46))
+    edges = bounds[(bounds > 0) & (bounds < len(data))]
+    inner[edges] = inner[edges - 1] = False
+    data = np.where(inner, data | np.uint8(128), data)
+    return pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(np.ascontiguousarray(bounds)), pa.py_buffer(data))
+
+
+def _among(hashes: np.ndarray, chosen: np.ndarray, words: list[str]) -> np.ndarray:
+    """Which of the ``chosen`` entries of ``hashes`` are one of ``words``."""
+    found = chosen.copy()
+    found[chosen] = np.isin(hashes[chosen], split_words(pa.array(words), lower=True, apart=_APART).hashes)
+    return found
+
+
 def template_windows(texts: pa.Array, width: int = WIDTH) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Template windows of ``texts``: text row, place, hash, and all words' values and slot marks.
 
     The window at place ``p`` covers the words ``p`` to ``p + width``.  At least
     half of its words must be literal.
     """
+    texts = join_numbers(texts)
     words = split_words(texts, lower=True, apart=_APART)
-    raw = split_words(texts, apart=_APART).data
+    raw, _ = text_bytes(texts)
     n = len(words.hashes)
     if n < width:
         empty = np.zeros(0, dtype=np.int64)
@@ -64,9 +102,9 @@ def template_windows(texts: pa.Array, width: int = WIDTH) -> tuple[np.ndarray, n
     start[np.minimum(words.first[:-1], n - 1)] = True
     second = raw[np.minimum(words.begin + 1, len(raw) - 1)]
     capital = (raw[words.begin] >= 65) & (raw[words.begin] < 91) & (second >= 97) & (words.end > words.begin + 1)
-    after_number = np.concatenate([[False], number[:-1]])
-    unit = after_number & np.isin(words.hashes, _unit_hashes())
-    kinds = np.select([number, unit, capital & ~start], [NUMBER, UNIT, NAME], np.uint64(0))
+    unit = _among(words.hashes, np.concatenate([[False], number[:-1]]) & ~start, UNITS)
+    name = capital & ~_among(words.hashes, capital, COMMON)
+    kinds = np.select([number, unit, name], [NUMBER, UNIT, NAME], np.uint64(0))
     slot = kinds > 0
     hashes = windows(np.where(slot, mix(kinds), words.hashes), width)
     rows = words.rows()
@@ -75,10 +113,6 @@ def template_windows(texts: pa.Array, width: int = WIDTH) -> tuple[np.ndarray, n
     return rows[at], at, hashes[at], words.hashes, slot
 
 
-def _unit_hashes() -> np.ndarray:
-    return split_words(pa.array(UNITS), lower=True, apart=_APART).hashes
-
-
 def find_windows(table: DataFrame, id_col: str, bitmap: np.ndarray | None = None, width: int = WIDTH) -> DataFrame:
     """Template windows of ``table``: id, place, hash, and the values in their slots.
 

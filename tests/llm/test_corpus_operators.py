@@ -215,6 +215,19 @@ def test_reworded_benchmark_questions(spark, docs, empty):
     assert decontamination.benchmark_leaks(empty, benchmark).count() == 0
 
 
+@pytest.mark.parametrize(("item", "reworded"), [
+    ("Tom had 12 marbles. Tom gave 5 marbles to Ben. Ben lost 2 of them. How many marbles does Ben have?",
+     "Anna had 31 marbles. Anna gave 9 marbles to Paul. Paul lost 4 of them. How many marbles does Paul have?"),
+    ("A shop sold 900 pens for 2 dollars each and then bought 300 more pens, so how many pens are left in it",
+     "A shop sold 1,200 pens for 2.50 dollars each and then bought 1,500 more pens, so how many pens are left in it"),
+])
+def test_names_that_open_sentences_and_written_out_numbers(spark, item, reworded):
+    """Questions made up for this test; every window is found again."""
+    table = spark.createDataFrame([(1, f"In 2020. {reworded} Nobody knows.")], "doc_id long, text string")
+    found = decontamination.benchmark_leaks(table, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert [(r.doc_id, r.windows == r.item_windows, r.reworded) for r in found] == [(1, True, True)]
+
+
 def test_personal_data(spark, docs, empty):
     """Addresses, numbers and credentials are made up for this test."""
     texts = [
