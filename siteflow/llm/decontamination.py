@@ -4,22 +4,28 @@ Texts are turned into templates: numbers, names and units become typed
 placeholders, all other words are folded to lower case.  A number includes its
 commas and decimal points.  A name is any capitalised word that is not one of
 the common sentence openers, so it is told without looking at what stands
-before it.  Windows of eight template words are joined by hash with the benchmark's.  A document window
-counts only if its placeholders are filled consistently: equal values in the
-benchmark item stand for equal values in the document.  A document leaks an
-item when at least half of the item's windows are found.
+before it.  Windows of eight template words are joined by hash with the
+benchmark's.  A document window counts only if its placeholders are filled
+consistently: equal values in the benchmark item stand for equal values in the
+document.  A document leaks an item when at least half of the item's windows
+are found.
+
+An item under eight words is one window as a whole.  Windows with fewer than
+four literal words would fit too much, so they are found only with the same
+values, and stand for an item only if it has no others.
 
 Before the join, tasks drop windows that the benchmark cannot hold by a bitmap
 of fixed size, so what is shuffled follows the leaks, not the corpus.
 
-Odd rows: null texts and texts under eight words match nothing.  Items that
-repeat are separate items.  Rows with a null id can leak, and are reported
-under a null id.
+Odd rows: texts without words match nothing.  An item of one or two words is
+found wherever these words stand in a row.  Items that repeat are separate
+items.  Rows with a null id can leak, and are reported under a null id.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +36,8 @@ from siteflow.llm.common import read_documents
 from siteflow.llm.words import mix, row_slices, split_words, text_bytes, windows
 
 WIDTH = 8
+#: Literal words that a window needs for its placeholders to be open to other values.
+LITERAL = WIDTH // 2
 #: Bits of the bitmap that benchmark windows are folded into.
 BITMAP_BITS = 24
 #: Units of measure that become a placeholder after a number.
@@ -81,58 +89,94 @@ def _among(hashes: np.ndarray, chosen: np.ndarray, words: list[str]) -> np.ndarr
     return found
 
 
-def template_windows(texts: pa.Array, width: int = WIDTH) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Template windows of ``texts``: text row, place, hash, and all words' values and slot marks.
+@dataclass
+class Template:
+    """Words of texts: text row, value, slot mark, hash with slots left open, and words per text."""
 
-    The window at place ``p`` covers the words ``p`` to ``p + width``.  At least
-    half of its words must be literal.
-    """
+    rows: np.ndarray
+    values: np.ndarray
+    slot: np.ndarray
+    folded: np.ndarray
+    counts: np.ndarray
+
+    def windows(self, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Place, hash, and whether slots are open, of each window of ``width`` words.
+
+        With fewer than ``LITERAL`` literal words, the slots' values are part of the hash.
+        """
+        if len(self.values) < width:
+            return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=bool)
+        filled = np.concatenate([[0], np.cumsum(self.slot)])
+        free = width - (filled[width:] - filled[:-width]) >= LITERAL
+        hashes = np.where(free, windows(self.folded, width), windows(self.values, width))
+        at = np.flatnonzero(self.rows[width - 1:] == self.rows[:len(free)])
+        return at, hashes[at], free[at]
+
+
+def read_template(texts: pa.Array) -> Template:
+    """The words of ``texts`` with numbers, names and units marked as slots."""
     texts = join_numbers(texts)
     words = split_words(texts, lower=True, apart=_APART)
     raw, _ = text_bytes(texts)
     n = len(words.hashes)
-    if n < width:
-        empty = np.zeros(0, dtype=np.int64)
-        return empty, empty, empty.view(np.uint64), words.hashes, np.zeros(n, dtype=bool)
+    if not n:
+        return Template(words.rows(), words.hashes, np.zeros(0, dtype=bool), words.hashes, words.counts)
     digit = np.concatenate([[0], np.cumsum((raw >= 48) & (raw < 58))])
     number = digit[words.end] > digit[words.begin]
     stops = np.concatenate([[0], np.cumsum(_STOP[raw])])
     start = np.ones(n, dtype=bool)
     start[1:] = stops[words.begin[1:]] > stops[words.end[:-1]]
-    start[np.minimum(words.first[:-1], n - 1)] = True
+    start[words.first[:-1][words.counts > 0]] = True
     second = raw[np.minimum(words.begin + 1, len(raw) - 1)]
     capital = (raw[words.begin] >= 65) & (raw[words.begin] < 91) & (second >= 97) & (words.end > words.begin + 1)
     unit = _among(words.hashes, np.concatenate([[False], number[:-1]]) & ~start, UNITS)
     name = capital & ~_among(words.hashes, capital, COMMON)
     kinds = np.select([number, unit, name], [NUMBER, UNIT, NAME], np.uint64(0))
     slot = kinds > 0
-    hashes = windows(np.where(slot, mix(kinds), words.hashes), width)
-    rows = words.rows()
-    filled = np.concatenate([[0], np.cumsum(slot)])
-    at = np.flatnonzero((rows[width - 1:] == rows[:n - width + 1]) & (2 * (filled[width:] - filled[:-width]) <= width))
-    return rows[at], at, hashes[at], words.hashes, slot
+    return Template(words.rows(), words.hashes, slot, np.where(slot, mix(kinds), words.hashes), words.counts)
 
 
-def find_windows(table: DataFrame, id_col: str, bitmap: np.ndarray | None = None, width: int = WIDTH) -> DataFrame:
-    """Template windows of ``table``: id, place, hash, and the values in their slots.
+def item_windows(template: Template) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Width, places, hashes and open marks of the windows that stand for benchmark items.
 
-    With a ``bitmap``, only the windows whose hash is marked in it.
+    These are an item's windows with open slots; without any, all its windows;
+    and the whole item if it is shorter than a window.
+    """
+    at, hashes, free = template.windows(WIDTH)
+    opened = np.zeros(len(template.counts), dtype=bool)
+    opened[template.rows[at[free]]] = True
+    chosen = free | ~opened[template.rows[at]]
+    yield WIDTH, at[chosen], hashes[chosen], free[chosen]
+    for width in range(1, WIDTH):
+        at, hashes, free = template.windows(width)
+        whole = template.counts[template.rows[at]] == width
+        yield width, at[whole], hashes[whole], free[whole]
+
+
+def find_windows(table: DataFrame, id_col: str, bitmap: np.ndarray | None = None, widths: list[int] | None = None) -> DataFrame:
+    """Template windows of ``table``: id, width, hash, and the values in their open slots.
+
+    With a ``bitmap``, all windows of the ``widths`` whose hash is marked in it;
+    without, those that stand for benchmark items.
     """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, stop in row_slices(batch.column(1), 1 << 20):
-                rows, at, hashes, values, slot = template_windows(batch.column(1)[start:stop], width)
-                if bitmap is not None:
-                    bit = hashes & np.uint64((1 << BITMAP_BITS) - 1)
-                    marked = (bitmap[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63))) & np.uint64(1) > 0
-                    rows, at, hashes = rows[marked], at[marked], hashes[marked]
-                filled = [values[p:p + width][slot[p:p + width]].view(np.int64) for p in at]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[start:stop].take(pa.array(rows)), pa.array(at), pa.array(hashes.view(np.int64)), pa.array(filled, pa.list_(pa.int64()))],
-                    names=["id", "place", "hash", "slots"])
-
-    return table.select(F.col(id_col).cast("long").alias("id"), "text").mapInArrow(find, "id long, place long, hash long, slots array<long>")
+                template = read_template(batch.column(1)[start:stop])
+                found = item_windows(template) if bitmap is None else ((width, *template.windows(width)) for width in widths)
+                for width, at, hashes, free in found:
+                    if bitmap is not None:
+                        bit = hashes & np.uint64((1 << BITMAP_BITS) - 1)
+                        marked = (bitmap[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63))) & np.uint64(1) > 0
+                        at, hashes, free = at[marked], hashes[marked], free[marked]
+                    filled = [template.values[p:p + width][template.slot[p:p + width] & opened].view(np.int64) for p, opened in zip(at, free)]
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column(0)[start:stop].take(pa.array(template.rows[at])), pa.array(np.full(len(at), width, dtype=np.int32)),
+                         pa.array(hashes.view(np.int64)), pa.array(filled, pa.list_(pa.int64()))],
+                        names=["id", "width", "hash", "slots"])
+
+    return table.select(F.col(id_col).cast("long").alias("id"), "text").mapInArrow(find, "id long, width int, hash long, slots array<long>")
 
 
 def window_bitmap(found: DataFrame) -> np.ndarray:
@@ -154,7 +198,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, share: float = 0.5) -
     items = find_windows(benchmark, "item_id")
     known = items.groupBy("hash", "slots", F.col("id").alias("item_id")).agg(F.count(F.lit(1)).alias("times"))
     sizes = known.groupBy("item_id").agg(F.sum("times").alias("item_windows"))
-    hits = find_windows(docs, "doc_id", window_bitmap(items)).select(F.col("id").alias("doc_id"), "hash", F.col("slots").alias("filled")).distinct()
+    widths = [row.width for row in items.select("width").distinct().collect()]
+    hits = find_windows(docs, "doc_id", window_bitmap(items), widths).select(F.col("id").alias("doc_id"), "hash", F.col("slots").alias("filled")).distinct()
     joined = hits.join(known, "hash")
     # Equal values in the item must be filled by equal values, and different ones by different.
     pairs = F.array_distinct(F.arrays_zip("slots", "filled"))

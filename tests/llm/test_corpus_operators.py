@@ -228,6 +228,15 @@ def test_names_that_open_sentences_and_written_out_numbers(spark, item, reworded
     assert [(r.doc_id, r.windows == r.item_windows, r.reworded) for r in found] == [(1, True, True)]
 
 
+def test_items_that_are_short_or_full_of_numbers(spark):
+    """Questions made up for this test."""
+    items = ["What is the capital city of France?", "What is 12 + 7 * 3 - 4 / 2 + 9?", "Add 3 and 4", "Where is Rome?"]
+    texts = [*(f"Number 5. They asked: {item} Nobody knew it." for item in items), "What is the capital city of Spain?", "What is 13 + 7 * 3 - 4 / 2 + 9?", "Add 3 and 5", "Where is Oslo?"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = decontamination.benchmark_leaks(docs, spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id, r.reworded) for r in found} == {(0, 0, False), (1, 1, False), (2, 2, False), (3, 3, False), (4, 0, True)}
+
+
 def test_personal_data(spark, docs, empty):
     """Addresses, numbers and credentials are made up for this test."""
     texts = [
