@@ -261,26 +261,33 @@ def test_license_notices(spark, docs, empty):
     assert license_scan.scan_licenses(docs).count() == license_scan.scan_licenses(empty).count() == 0
 
 
-def test_backoff_scores(docs, empty):
-    data = [fold(text).encode() for _, text, *_ in rows()]
-    padded = [b"\0" * 5 + d for d in data]
-    counts = [Counter(p[i - k + 1:i + 1] for p in padded for i in range(5, len(p))) for k in range(6)]
-    context = [Counter() for _ in range(6)]
-    for k in range(1, 6):
-        for gram, n in counts[k].items():
-            context[k][gram[:-1]] += n
-
-    def score(gram: bytes) -> float:
-        k = len(gram)
-        own = counts[k][gram] / context[k][gram[:-1]]
-        return own if k == 1 or counts[k][gram] >= 5 else 0.4 * score(gram[1:])
-
-    want = sorted(round(float(sum(np.log(score(p[i - 4:i + 1])) for i in range(5, len(p)))), 3) for p in padded)
-    got = language_model.score_documents(docs).collect()
-    assert np.allclose(sorted(r.log_score for r in got), want, atol=0.02)
+@pytest.mark.parametrize("block_bytes", [16 << 20, 20_000])
+def test_backoff_scores(docs, empty, monkeypatch, block_bytes):
+    """Scores under all rows and under some of them, in one block and in several."""
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", block_bytes)
+    data = [(doc_id, WORD.findall(fold(text))) for doc_id, text, *_ in rows()]
+    for learned, chosen in ((None, lambda i: True), (F.col("doc_id") < 4, lambda i: i is not None and i < 4)):
+        counts = Counter(tuple(w[i - k:i]) for doc_id, w in data if chosen(doc_id) for i in range(1, len(w) + 1) for k in range(min(i, 3) + 1))
+
+        def score(gram: tuple) -> float:
+            if counts[gram]:
+                return counts[gram] / counts[gram[:-1]]
+            return 1 / counts[()] if len(gram) == 1 else 0.4 * score(gram[1:])
+
+        want = sorted((len(w), float(sum(np.log(score(tuple(w[max(0, i - 2):i + 1]))) for i in range(len(w))))) for _, w in data)
+        got = sorted((r.n_words, r.log_score) for r in language_model.score_documents(docs, learned).collect())
+        assert np.allclose(got, want)
     assert language_model.score_documents(empty).count() == 0
 
 
+def test_word_order_enters_the_score(spark):
+    """Texts made up for this test: the same words, once in an order that the corpus knows from a single other text."""
+    text = words(51, 60)
+    docs = spark.createDataFrame([(1, " ".join(text)), (2, " ".join(text)), (3, " ".join(sorted(text)))], "doc_id long, text string")
+    found = {r.doc_id: r.score for r in language_model.score_documents(docs, F.col("doc_id") == 1).collect()}
+    assert found[2] == found[1] > found[3] + 1
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_ids_equal_the_library_on_odd_characters(name):
     """Control characters, white space of all kinds and combining marks between words (text made up for the test)."""
