@@ -1,6 +1,7 @@
 """Scan of texts for licence notices by Dice similarity over word bigrams.
 
-Texts are compared with licence templates sentence by sentence and paragraph by
+Texts are compared with licence templates line by line, sentence by sentence
+(also where a sentence runs over line breaks and comment marks) and paragraph by
 paragraph, after folding case and dropping punctuation.  For a similarity
 ``t``, the smaller of two bigram sets has at least ``t / (2 - t)`` times the
 size of the larger, so pieces outside a template's size bounds are never
@@ -24,6 +25,9 @@ from siteflow.llm.common import read_documents
 from siteflow.llm.license_texts import TEMPLATES
 
 SIMILARITY = 0.8
+#: What can stand before the first word of a line, such as comment marks; a line of nothing else parts paragraphs.
+MARKS = r"[^\p{L}\p{N}]*"
+SENTENCE = r"(?<=[.!?;:])\s+(?=\p{Lu})"
 
 
 def words_of(text: Column) -> Column:
@@ -58,7 +62,10 @@ def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
     """
     known = template_bigrams(docs.sparkSession, templates, similarity)
     least, most = known.agg(F.min("least"), F.max("most")).first()
-    pieces = F.array_distinct(F.concat(F.split("text", r"\n\s*\n"), F.split("text", r"\n|(?<=[.!?;:])\s+(?=\p{Lu})")))
+    paragraphs = F.split("text", rf"\n{MARKS}\n")
+    unwrapped = F.transform(paragraphs, lambda x: F.regexp_replace(x, rf"\n{MARKS}", " "))
+    sentences = F.flatten(F.transform(unwrapped, lambda x: F.split(x, SENTENCE)))
+    pieces = F.array_distinct(F.concat(paragraphs, F.split("text", rf"\n{MARKS}|{SENTENCE}"), sentences))
     cut = docs.select("doc_id", F.posexplode(pieces).alias("piece", "part")).select("doc_id", "piece", words_of(F.col("part")).alias("words"))
     sized = cut.filter((F.size("words") - 1).between(least, most)).withColumn("size", F.size("words") - 1)
     shared = (

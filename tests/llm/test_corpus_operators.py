@@ -261,6 +261,13 @@ def test_license_notices(spark, docs, empty):
     assert license_scan.scan_licenses(docs).count() == license_scan.scan_licenses(empty).count() == 0
 
 
+def test_license_notices_wrapped_inside_a_paragraph(spark):
+    """Texts made up for this test; the second is a comment block with a mark on each line."""
+    text = "The parser was written for the data team. This work is licensed under the GNU\nGeneral Public License, version 3. See the manual for more about its use."
+    docs = spark.createDataFrame([(1, text), (2, "# " + text.replace("\n", "\n# ") + "\n#\n# Other words"), (3, text.replace("\n", "\r\n"))], "doc_id long, text string")
+    assert {(r.doc_id, r.license, r.similarity, r.notices) for r in license_scan.scan_licenses(docs).collect()} == {(i, "GPL-3.0-only", 1.0, 1) for i in (1, 2, 3)}
+
+
 @pytest.mark.parametrize("block_bytes", [16 << 20, 20_000])
 def test_backoff_scores(docs, empty, monkeypatch, block_bytes):
     """Scores under all rows and under some of them, in one block and in several."""
