@@ -36,7 +36,7 @@ LONGEST = 5
 LEVELS = ((1,), (2,), tuple(range(3, LONGEST + 1)))
 #: Bits of a level's filter, as a power of two (16 MB).
 FILTER_BITS = 27
-#: Entries of a summary before it is first cut back.
+#: Entries of a summary before it is first cut back, and of counts that a task adds up before it sends them.
 CAPACITY = 1 << 20
 
 _BREAK = np.zeros(256, dtype=bool)
@@ -54,7 +54,7 @@ class Phrases:
         breaks = np.cumsum(_BREAK[self.words.data])
         self.piece = breaks[self.words.begin] + rows if len(rows) else rows
         # A text's end separates pieces too, even where neither text has a break.
-        self.rows, self.lang = rows, langs[rows]
+        self.rows, self.langs, self.lang = rows, langs, langs[rows]
 
     def keys(self, size: int) -> np.ndarray:
         """Key of each phrase of ``size`` words, its language included."""
@@ -89,6 +89,27 @@ def phrase_slices(batch: pa.RecordBatch) -> Iterator[tuple[Phrases, pa.Array]]:
         yield Phrases(batch.column(1)[start:stop], hashes[start:stop]), langs[start:stop].cast(pa.string())
 
 
+def tallied(parts: Iterator[pa.Table], limit: int = CAPACITY) -> Iterator[pa.RecordBatch]:
+    """Rows of ``parts`` with the counts ``n`` of equal keys added up, within ``limit`` rows at a time."""
+    held: list[pa.Table] = []
+
+    def merge() -> None:
+        table = pa.concat_tables(held)
+        _, first, at = np.unique(table["key"].to_numpy(), return_index=True, return_inverse=True)
+        n = np.bincount(at, weights=table["n"].to_numpy(), minlength=len(first)).astype(np.int64)
+        held[:] = [table.take(pa.array(first)).drop(["n"]).append_column("n", pa.array(n))]
+
+    for part in parts:
+        held.append(part)
+        if sum(map(len, held)) > limit:
+            merge()
+            if len(held[0]) > limit // 2:
+                yield from held.pop().to_batches(max_chunksize=1 << 18)
+    if held:
+        merge()
+        yield from held[0].to_batches(max_chunksize=1 << 18)
+
+
 def summarise(least: int, capacity: int = CAPACITY):
     """Misra-Gries summary of the (key, n) rows of one partition: keys that may occur ``least`` times."""
 
@@ -127,15 +148,15 @@ def summarise(least: int, capacity: int = CAPACITY):
 def frequent_filter(texts: DataFrame, sizes: tuple[int, ...], filters: list[Broadcast], least: int) -> Broadcast:
     """Bits of all phrases of ``sizes`` words that may occur ``least`` times in their language."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         bits = [x.value for x in filters]
         for batch in batches:
             for phrases, _ in phrase_slices(batch):
                 for size in sizes:
                     keys, n = np.unique(phrases.keys(size)[phrases.starts(size, bits)], return_counts=True)
-                    yield pa.RecordBatch.from_pydict({"key": keys.view(np.int64), "n": n})
+                    yield pa.table({"key": keys.view(np.int64), "n": n})
 
-    found = texts.mapInArrow(count, "key long, n long").repartition("key").mapInArrow(summarise(least), "key long")
+    found = texts.mapInArrow(lambda batches: tallied(parts(batches)), "key long, n long").repartition("key").mapInArrow(summarise(least), "key long")
     bit = F.shiftrightunsigned("key", 64 - FILTER_BITS)
     # One row per 64 bits of the filter, so its size bounds what the driver gets.
     filled = found.groupBy(F.shiftright(bit, 6).alias("at")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(key, {64 - FILTER_BITS}) & 63 as int))")).alias("bits")).toArrow()
@@ -170,30 +191,28 @@ def frequent_phrases(docs: DataFrame, least: int = 100) -> DataFrame:
     for sizes in LEVELS:
         filters.append(frequent_filter(texts, sizes, filters, least))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         bits = [x.value for x in filters]
         for batch in batches:
             for phrases, langs in phrase_slices(batch):
-                words = pa.table({"lang": langs, "n": phrases.words.counts}).group_by("lang").aggregate([("n", "sum")])
-                yield from _counted(words["lang"], [""] * len(words), 0, words["n_sum"])
+                yield _counted(phrases.langs, langs, [""] * len(langs), 0, phrases.words.counts)
                 for size in range(1, LONGEST + 1):
                     start = phrases.starts(size, bits[:2])
                     keys = phrases.keys(size)[start]
                     passed = passes(bits[min(size, 3) - 1], keys)
-                    _, first, n = np.unique(keys[passed], return_index=True, return_counts=True)
+                    keys, first, n = np.unique(keys[passed], return_index=True, return_counts=True)
                     start = start[passed][first]
-                    yield from _counted(langs.take(pa.array(phrases.rows[start])), _texts(phrases.words, start, size), size, n)
+                    yield _counted(keys, langs.take(pa.array(phrases.rows[start])), _texts(phrases.words, start, size), size, n)
 
-    counts = texts.mapInArrow(count, "lang string, phrase string, size int, n long").groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
+    counts = texts.mapInArrow(lambda batches: tallied(parts(batches)), "key long, lang string, phrase string, size int, n long").groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
     found = stored(counts.filter((F.col("n") >= least) | (F.col("size") == 0)), "collocations/phrases")
     for bits in filters:
         bits.unpersist()
     return found
 
 
-def _counted(lang, phrase, size: int, n) -> Iterator[pa.RecordBatch]:
-    table = pa.table({"lang": lang, "phrase": phrase, "size": pa.array(np.full(len(phrase), size, dtype=np.int32)), "n": n})
-    yield from table.to_batches()
+def _counted(keys: np.ndarray, lang: pa.Array, phrase, size: int, n: np.ndarray) -> pa.Table:
+    return pa.table({"key": keys.view(np.int64), "lang": lang, "phrase": pa.array(phrase, pa.string()), "size": pa.array(np.full(len(keys), size, dtype=np.int32)), "n": n})
 
 
 def _part(first: Column | int, length: Column | int) -> Column:
