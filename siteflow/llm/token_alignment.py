@@ -6,8 +6,8 @@ link.  How many documents hold a pair of ids linked tells which tokens of the tw
 vocabularies correspond.
 
 Neither vocabulary has a token that goes on beyond the space or line feed
-between two words, so a group never does either, and each distinct word of a
-batch is aligned once.  Its tokens are flattened Arrow lists; running sums of
+between two words, so a group never does either, and each distinct word is
+aligned once by a worker.  Its tokens are flattened Arrow lists; running sums of
 their lengths give the ends, and an Acero join on the ends gives groups and
 links.  Counts are grouped per batch and merged by Spark.
 
@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siteflow.llm.common import read_documents, stored, text_key
-from siteflow.llm.tokens import Encoder, cuts, read_vocabulary
+from siteflow.llm.tokens import REMEMBERED_WORDS, Encoder, cuts, read_vocabulary
 from siteflow.llm.words import BYTE_BASE, mix, powers, row_slices, text_bytes
 
 #: Pairs of ids sent to the executors at a time (12 bytes each).
@@ -74,7 +74,7 @@ class Aligned:
     n_groups: np.ndarray
     links: np.ndarray  # pairs of ids, one number each
     link_first: np.ndarray  # the links of distinct word w are link_first[w]:link_first[w + 1]
-    groups: pa.Array | None  # the groups of each distinct word as text
+    groups: pa.Array  # the groups of each distinct word as text
 
 
 class Aligner:
@@ -96,6 +96,7 @@ class Aligner:
             raise ValueError("the second vocabulary has pieces that reach over the end of a word")
         self.b_bytes = TokenBytes([bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode() for i, piece in enumerate(pieces)])
         self.blank = self.b.piece_to_id("▁")
+        self._forget()
 
     def _second(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of ``words`` in a row and how many each has; the library puts a space before each."""
@@ -106,7 +107,7 @@ class Aligner:
         found = [ids or [self.blank] for ids in found]
         return np.array([i for ids in found for i in ids], dtype=np.int64), np.array([len(ids) for ids in found], dtype=np.int64)
 
-    def align(self, texts: pa.Array, with_groups: bool) -> Aligned:
+    def align(self, texts: pa.Array) -> Aligned:
         present = pc.fill_null(pc.greater(pc.binary_length(texts), 0), False)
         data, bounds = text_bytes(pc.if_else(present, pc.binary_join_element_wise(" ", texts, ""), ""))
         begin, _ = cuts(data, bounds)
@@ -114,41 +115,66 @@ class Aligner:
         total = np.zeros(len(data) + 1, dtype=np.uint64)
         np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers(BYTE_BASE, len(data)), out=total[1:])
         inverse = powers(np.uint64(pow(int(BYTE_BASE), -1, 1 << 64)), len(data) + 1)
-        _, at, words = np.unique(mix((total[end] - total[begin]) * inverse[begin]), return_index=True, return_inverse=True)
+        keys, at, words = np.unique(mix((total[end] - total[begin]) * inverse[begin]), return_index=True, return_inverse=True)
+
+        if len(self.known) > REMEMBERED_WORDS:
+            self._forget()
+        new = ~np.isin(keys, self.known, assume_unique=True)
+        if new.any():
+            raw = data.tobytes()
+            self._learn(keys[new], [raw[x:y] for x, y in zip(begin[at[new]].tolist(), end[at[new]].tolist())])
+        place = self.place[np.searchsorted(self.known, keys)]
+        links, _ = expand(self.link_first, place)
         first = np.searchsorted(begin, bounds)
-        raw = data.tobytes()
-        distinct = [raw[x:y] for x, y in zip(begin[at].tolist(), end[at].tolist())]
-
-        a, a_first = self.a.encode(pa.array(distinct, pa.binary()).cast(pa.string()))
-        b, b_count = self._second(distinct) if distinct else (np.zeros(0, np.int64), np.zeros(0, np.int64))
-        size = np.array([len(word) for word in distinct], dtype=np.int64)
-        word_bytes = np.frombuffer(b"".join(distinct), dtype=np.uint8)
-        same = self._same(self.a_bytes, a, np.diff(a_first), size, word_bytes) & self._same(self.b_bytes, b, b_count, size, word_bytes)
-        lists = [pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(n)).astype(np.int32)), pa.array(ids.astype(np.int64))).filter(pa.array(same)) for ids, n in ((a, np.diff(a_first)), (b, b_count))]
-        counts = [np.where(same, n, 0) for n in (np.diff(a_first), b_count)]
+        unlike = np.append(0, np.cumsum(~self.same[place][words]))
+        whole = (unlike[first[1:]] == unlike[first[:-1]]) & (np.diff(first) > 0)
+        link_first = np.append(0, np.cumsum(np.diff(self.link_first)[place]))
+        return Aligned(words, first, whole, *(x[place] for x in self.counts), self.links[links], link_first, self.groups.take(pa.array(place)))
+
+    def _forget(self) -> None:
+        self.known, self.place = np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
+        self.same, self.links, self.link_first = np.zeros(0, dtype=bool), np.zeros(0, dtype=np.int64), np.zeros(1, dtype=np.int64)
+        self.counts = [np.zeros(0, dtype=np.int64) for _ in range(3)]
+        self.groups = pa.array([], pa.large_string())
+
+    def _learn(self, keys: np.ndarray, words: list[bytes]) -> None:
+        """Align new ``words`` and remember their tokens, links and groups."""
+        a, a_first = self.a.encode(pa.array(words, pa.binary()).cast(pa.string()))
+        b, b_count = self._second(words)
+        sides = [(self.a_bytes, a.astype(np.int64), np.diff(a_first)), (self.b_bytes, b, b_count)]
+        size = np.array([len(word) for word in words], dtype=np.int64)
+        word_bytes = np.frombuffer(b"".join(words), dtype=np.uint8)
+        same = np.logical_and(*(self._same(*side, size, word_bytes) for side in sides))
+        lists = [pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(n)).astype(np.int32)), pa.array(ids)).filter(pa.array(same)) for _, ids, n in sides]
 
         # Both vocabularies cover the same bytes, so running sums give comparable ends.
-        ends = [np.cumsum(table.length[ids.flatten().to_numpy()]) for table, ids in zip((self.a_bytes, self.b_bytes), lists)]
-        tables = [pa.table({"end": end_, name: ids.flatten()}) for name, end_, ids in zip("ab", ends, lists)]
+        tables = []
+        for name, (table, _, _), ids in zip("ab", sides, lists):
+            flat = ids.flatten()
+            tables.append(pa.table({"end": np.cumsum(table.length[flat.to_numpy()]), name: flat}))
         joined = tables[0].join(tables[1], "end", join_type="full outer", use_threads=False).sort_by("end").combine_chunks()
         both = pc.and_(pc.is_valid(joined["a"]), pc.is_valid(joined["b"])).to_numpy()
         links = pc.fill_null_backward(joined["a"]).to_numpy() * SECOND + pc.fill_null_backward(joined["b"]).to_numpy()
         last = np.cumsum(np.where(same, size, 0))  # where each word ends among the aligned bytes
         place = joined["end"].to_numpy()
-        link_first = np.append(0, np.searchsorted(place, last, side="right"))
         group_first = np.append(0, np.searchsorted(place[both], last, side="right"))
-
-        unlike = np.concatenate([[0], np.cumsum(~same[words])])
-        whole = (unlike[first[1:]] == unlike[first[:-1]]) & (np.diff(first) > 0)
-        groups = None
-        if with_groups:
-            sides = []
-            for name in "ab":  # the ids of each group, joined by commas
-                ids = joined[name].combine_chunks()
-                borders = np.append(0, np.cumsum(ids.is_valid().to_numpy(zero_copy_only=False))[both])
-                sides.append(_joined(ids.drop_null().cast(pa.string()), borders, ","))
-            groups = _joined(pc.binary_join_element_wise(*sides, pa.scalar("|", pa.large_string())), group_first, ";")
-        return Aligned(words, first, whole, counts[0], counts[1], np.diff(group_first), links, link_first, groups)
+        texts = []
+        for name in "ab":  # the ids of each group, joined by commas
+            ids = joined[name].combine_chunks()
+            borders = np.append(0, np.cumsum(ids.is_valid().to_numpy(zero_copy_only=False))[both])
+            texts.append(_joined(ids.drop_null().cast(pa.string()), borders, ","))
+        groups = _joined(pc.binary_join_element_wise(*texts, pa.scalar("|", pa.large_string())), group_first, ";")
+
+        known = np.concatenate([self.known, keys])
+        order = np.argsort(known, kind="stable")
+        self.known = known[order]
+        self.place = np.concatenate([self.place, np.arange(len(self.same), len(known))])[order]
+        self.same = np.concatenate([self.same, same])
+        counts = (np.where(same, np.diff(a_first), 0), np.where(same, b_count, 0), np.diff(group_first))
+        self.counts = [np.concatenate(x) for x in zip(self.counts, counts)]
+        self.link_first = np.concatenate([self.link_first, len(self.links) + np.searchsorted(place, last, side="right")])
+        self.links = np.concatenate([self.links, links])
+        self.groups = pa.concat_arrays([self.groups, groups])
 
     @staticmethod
     def _same(table: TokenBytes, ids: np.ndarray, n: np.ndarray, size: np.ndarray, word_bytes: np.ndarray) -> np.ndarray:
@@ -178,7 +204,7 @@ def aligner(first: bytes, second: bytes) -> Aligner:
     return _aligners[key]
 
 
-def _expand(first: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def expand(first: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Positions of the entries of all ``chosen`` lists, and the list each comes from."""
     n = np.diff(first)[chosen]
     place = np.cumsum(n) - n
@@ -191,10 +217,10 @@ def pair_counts(docs: DataFrame, first: bytes, second: bytes) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, stop in row_slices(batch.column(0), 4 << 20):
-                found = aligner(first, second).align(batch.column(0)[start:stop], False)
+                found = aligner(first, second).align(batch.column(0)[start:stop])
                 text = np.repeat(np.arange(len(found.whole)), np.diff(found.first))
                 uses = pa.table({"text": text, "word": found.words}).filter(pa.array(found.whole[text])).group_by(["text", "word"], use_threads=False).aggregate([])
-                at, use = _expand(found.link_first, uses["word"].to_numpy())
+                at, use = expand(found.link_first, uses["word"].to_numpy())
                 held = pa.table({"text": uses["text"].to_numpy()[use], "pair": found.links[at]}).group_by(["text", "pair"], use_threads=False).aggregate([])
                 yield from held.group_by("pair", use_threads=False).aggregate([([], "count_all")]).rename_columns(["pair", "n"]).to_batches()
 
@@ -228,7 +254,7 @@ def aligned_documents(docs: DataFrame, first: bytes, second: bytes, with_groups:
             for batch in batches:
                 for start, stop in row_slices(batch.column(2), 4 << 20):
                     part = batch.slice(start, stop - start)
-                    found = aligner(first, second).align(part.column(2), block == 0)
+                    found = aligner(first, second).align(part.column(2))
                     where = np.minimum(np.searchsorted(known, found.links), max(0, len(known) - 1))
                     hit = known[where] == found.links if len(known) else np.zeros(len(where), dtype=bool)
                     link_n, link_best = (np.where(hit, x[where], 0) if len(known) else np.zeros(len(where), dtype=np.int64) for x in (n, best))
