@@ -4,16 +4,8 @@ The domain of shingle hashes is partitioned, and each document describes every
 part by a few minimum hashes.  Subsets that leave out one of a part's minima
 are enumerated as signatures.  Two sets of similarity 0.75 agree on such a
 subset in a given part with probability 0.63, so with 16 independent parts they
-miss each other once in ten million pairs; every further step is exact.
-
-1. Distinct sets that share a signature are compared by parity sketches.  The
-   sketches' difference is never larger than the sets' own, so it rules pairs
-   out without losing any, and what remains forms small clusters.
-2. Inside each cluster the full shingle sets are compared.
-
-Both comparisons run inside tasks, skip pairs that are already connected, and
-return only the links that connect something new.  Groups above a fixed size in
-bytes are dealt out as pairs of blocks, so no task holds a whole large group.
+miss each other once in ten million pairs.  Sets that share a signature are then
+compared exactly.
 
 Odd rows: texts that are null or without words have an empty set and link with
 nothing.  Rows with a null id take part under the smallest id of their group;
@@ -23,37 +15,19 @@ different texts under one id are compared, and stay or go, one by one.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siteflow.llm.common import read_documents, stored, text_key
-from siteflow.llm.shingles import shingle_sets
-from siteflow.llm.words import mix, row_slices
-from siteflow.operators.graph import connected_components
+from siteflow.llm.common import read_documents, text_key
+from siteflow.llm.similar_sets import grouped_rows, named_groups
+from siteflow.llm.words import mix
 
 PARTS = 16
 MINIMA = 5
 #: Sets up to SMALL describe every part by all their shingles; from LARGE on a
 #: part sees its own.  Similar sets always lie in one of the two size bands.
 LARGE, SMALL = 64, 86
-#: Bytes of sketches or texts that are compared in one task at a time.
-BLOCK_BYTES = 16 << 20
-
-SETS = "doc_id long, key long, set_id long, n_shingles long, sketch binary, signatures array<long>"
-
-
-def sketches(values: np.ndarray, first: np.ndarray, per_value: int = 1) -> list[bytes]:
-    """Parity bits of each set; the length is a power of two from 64 bits on."""
-    n = np.diff(first)
-    bits = 1 << np.ceil(np.log2(np.maximum(n * per_value, 64))).astype(np.int64)
-    base = np.cumsum(bits) - bits
-    at = (mix(values, 9) & np.repeat(bits - 1, n).astype(np.uint64)).astype(np.int64) + np.repeat(base, n)
-    packed = np.packbits((np.bincount(at, minlength=int(bits.sum())) & 1).astype(np.uint8), bitorder="little").tobytes()
-    return [packed[a // 8:(a + b) // 8] for a, b in zip(base, bits)]
 
 
 def signatures(values: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -91,184 +65,25 @@ def _subsets(minima: np.ndarray, band: int) -> np.ndarray:
     return out.reshape(len(minima), -1)
 
 
-def keyed(docs: DataFrame) -> DataFrame:
-    """doc_id, text and a key that tells apart different texts under one id."""
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", text_key(F.col("text")).alias("key"))
-
-
-def describe_sets(docs: DataFrame, shingle: int) -> DataFrame:
-    """Set id, size, sketch and signatures of each row; a batch gives a set's signatures once."""
-
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            seen: set[int] = set()
-            for start, stop in row_slices(batch.column(1), 1 << 20):
-                values, first = shingle_sets(batch.column(1)[start:stop], shingle)
-                n = np.diff(first)
-                total = np.concatenate([[0], np.cumsum(mix(values, 3), dtype=np.uint64)]).astype(np.uint64)
-                set_id = mix(total[first[1:]] - total[first[:-1]] + n.astype(np.uint64)).view(np.int64)
-                signed: list = [None] * len(n)
-                for chosen, make in ((n >= LARGE, signatures), ((n > 0) & (n < SMALL), small_signatures)):
-                    rows = np.flatnonzero(chosen)
-                    if len(rows):
-                        own = np.concatenate([[0], np.cumsum(n[rows])])
-                        found = make(values[np.repeat(chosen, n)], own).view(np.int64)
-                        for row, some in zip(rows, found):
-                            some = some[some != 0]
-                            signed[row] = some if signed[row] is None else np.concatenate([signed[row], some])
-                for row, one in enumerate(set_id.tolist()):
-                    if one in seen:
-                        signed[row] = None
-                    seen.add(one)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[start:stop], batch.column(2)[start:stop], pa.array(set_id), pa.array(n), pa.array(sketches(values, first), pa.binary()), pa.array(signed, pa.list_(pa.int64()))],
-                    names=["doc_id", "key", "set_id", "n_shingles", "sketch", "signatures"])
-
-    return keyed(docs).mapInArrow(describe, SETS)
-
-
-class Groups:
-    """Which ids are connected so far in this task."""
-
-    def __init__(self) -> None:
-        self.parent: dict[int, int] = {}
-
-    def root(self, x: int) -> int:
-        parent = self.parent
-        while (up := parent.get(x, x)) != x:
-            parent[x] = parent.get(up, up)
-            x = up
-        return x
-
-    def join(self, a: int, b: int) -> bool:
-        a, b = self.root(a), self.root(b)
-        if a != b:
-            self.parent[max(a, b)] = min(a, b)
-        return a != b
-
-
-def compare(ids: list[int], sizes: np.ndarray, sketch: list[bytes], percent: int, groups: Groups, exact=None) -> list[tuple[int, int]]:
-    """New links among sets whose sketches, and ``exact`` if given, allow ``percent`` similarity."""
-    links = []
-    order = np.argsort(sizes, kind="stable")
-    sizes = sizes[order]
-    ids = [ids[i] for i in order]
-    allowed = lambda a, b: (100 - percent) * (a + b) // (100 + percent)  # most elements in just one of the sets
-    if len(ids) < 6:
-        whole = [(int.from_bytes(sketch[i], "little"), 8 * len(sketch[i])) for i in order]
-        for j in range(1, len(ids)):
-            for i in range(j):
-                if 100 * sizes[i] >= percent * sizes[j] and groups.root(ids[i]) != groups.root(ids[j]):
-                    (a, short), (b, long) = sorted((whole[i], whole[j]), key=lambda x: x[1])
-                    while long > short:
-                        long //= 2
-                        b = (b >> long) ^ (b & ((1 << long) - 1))
-                    if (a ^ b).bit_count() <= allowed(sizes[i], sizes[j]) and (exact is None or exact(order[i], order[j])):
-                        groups.join(ids[i], ids[j])
-                        links.append((ids[i], ids[j]))
-        return links
-    words = np.array([len(sketch[i]) // 8 for i in order])
-    for width in np.unique(words):
-        # Sets of this sketch length against themselves and the next length, folded.
-        begin, middle, end = np.searchsorted(words, [width, width + 1, 2 * width + 1])
-        table = np.zeros((end - begin, width), dtype=np.uint64)
-        for row in range(begin, end):
-            own = np.frombuffer(sketch[order[row]], dtype="<u8")
-            table[row - begin] = own if len(own) == width else own[:width] ^ own[width:]
-        for i in range(begin, middle):
-            last = min(end, int(np.searchsorted(sizes, sizes[i] * 100 // percent, side="right")))
-            apart = np.bitwise_count(table[i - begin + 1:last - begin] ^ table[i - begin]).sum(axis=1, dtype=np.int64)
-            for j in np.flatnonzero(apart <= allowed(sizes[i], sizes[i + 1:last])) + i + 1:
-                if groups.root(ids[i]) != groups.root(ids[j]) and (exact is None or exact(order[i], order[j])):
-                    groups.join(ids[i], ids[j])
-                    links.append((ids[i], ids[j]))
-    return links
-
-
-def in_blocks(rows: DataFrame, key: str, size) -> DataFrame:
-    """``rows`` clustered by ``key`` and ``block``; larger groups as all pairs of their blocks."""
-    group = Window.partitionBy(key)
-    blocks = F.ceil(F.sum(size).over(group) / BLOCK_BYTES)
-    own = F.pmod(F.xxhash64("set_id"), F.col("blocks"))
-    pairs = F.when(F.col("blocks") == 1, F.array(F.lit(0).cast("long"))).otherwise(
-        F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda x: F.least(x, own) * F.col("blocks") + F.greatest(x, own)))
-    return rows.withColumn("blocks", blocks).withColumn("block", F.explode(pairs)).drop("blocks").repartition(key, "block").sortWithinPartitions(key, "block")
-
-
-def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
-    """Tables that hold whole groups (by the first two columns) with the groups' bounds."""
-    left = None
-    for batch in batches:
-        table = pa.Table.from_batches([batch])
-        table = table if left is None else pa.concat_tables([left, table])
-        a, b = (table.column(i).to_numpy() for i in range(2))
-        bounds = np.append(0, np.flatnonzero((a[1:] != a[:-1]) | (b[1:] != b[:-1])) + 1)
-        yield table[:bounds[-1]].combine_chunks(), bounds
-        left = table[bounds[-1]:]
-    if left is not None and len(left):
-        yield left.combine_chunks(), np.array([0, len(left)])
-
-
-LINKS = pa.schema([("src", pa.int64()), ("dst", pa.int64())])
-
-
-def _by_sketch(percent: int):
-    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        groups = Groups()
-        for table, bounds in _whole_groups(batches):
-            ids, sizes, sketch = table["set_id"].to_pylist(), table["n_shingles"].to_numpy(), table["sketch"].to_pylist()
-            found = [x for a, b in zip(bounds[:-1], bounds[1:]) if b > a + 1 for x in compare(ids[a:b], sizes[a:b], sketch[a:b], percent, groups)]
-            yield pa.RecordBatch.from_pydict({"src": [x[0] for x in found], "dst": [x[1] for x in found]}, LINKS)
-
-    return links
-
-
-def _by_shingles(percent: int, shingle: int):
-    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        groups = Groups()
-        for table, bounds in _whole_groups(batches):
-            found, ids = [], table["set_id"].to_pylist()
-            texts = table["text"].combine_chunks() if len(table) else table["text"]
-            for a, b in zip(bounds[:-1], bounds[1:]):
-                if b <= a + 1:
-                    continue
-                parts = [shingle_sets(texts[a:b][s:e], shingle) for s, e in row_slices(texts[a:b], 1 << 20)]
-                sets = [values[x:y] for values, first in parts for x, y in zip(first[:-1], first[1:])]
-
-                def similar(i: int, j: int) -> bool:
-                    shared = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-                    return 100 * shared >= percent * (len(sets[i]) + len(sets[j]) - shared)
-
-                sketch = [x for values, first in parts for x in sketches(values, first, 8)]
-                found += compare(ids[a:b], np.array([len(x) for x in sets]), sketch, percent, groups, similar)
-            yield pa.RecordBatch.from_pydict({"src": [x[0] for x in found], "dst": [x[1] for x in found]}, LINKS)
-
-    return links
-
-
-def grouped_rows(docs: DataFrame, percent: int, shingle: int) -> DataFrame:
-    """doc_id, key, n_shingles and component of every row; the component is one of its sets' ids."""
+def part_signatures(values: np.ndarray, first: np.ndarray) -> list:
+    """Signatures of each set in the size bands it lies in; None for an empty set."""
+    n = np.diff(first)
+    signed: list = [None] * len(n)
+    for chosen, make in ((n >= LARGE, signatures), ((n > 0) & (n < SMALL), small_signatures)):
+        rows = np.flatnonzero(chosen)
+        if len(rows):
+            own = np.concatenate([[0], np.cumsum(n[rows])])
+            for row, some in zip(rows, make(values[np.repeat(chosen, n)], own).view(np.int64)):
+                some = some[some != 0]
+                signed[row] = some if signed[row] is None else np.concatenate([signed[row], some])
+    return signed
+
+
+def jaccard_rows(docs: DataFrame, percent: int, shingle: int) -> DataFrame:
+    """doc_id, key, n_shingles and component of every row."""
     if percent < 75:
         raise ValueError("the signatures are made for similarities of 75 hundredths or more")
-    sets = stored(describe_sets(docs, shingle), "jaccard_join/sets")
-    signed = sets.filter("signatures is not null").select("set_id", F.explode("signatures").alias("signature"))
-    group = Window.partitionBy("signature")
-    shared = signed.withColumn("low", F.min("set_id").over(group)).withColumn("high", F.max("set_id").over(group)).filter("low < high")
-    # One row per set: copies of a set have the same sketch.
-    distinct = sets.filter("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles"), F.max("sketch").alias("sketch"))
-    compared = in_blocks(shared.select("signature", "set_id").distinct().join(distinct.drop("doc_id"), "set_id"), "signature", F.length("sketch"))
-    near = stored(compared.select("signature", "block", "set_id", "n_shingles", "sketch").mapInArrow(_by_sketch(percent), "src long, dst long"), "jaccard_join/near")
-    clusters = connected_components(near)
-
-    members = clusters.withColumnRenamed("node", "set_id").join(sets.select("set_id", "doc_id", "key"), "set_id").groupBy(
-        "set_id", "component").agg(F.min(F.struct("doc_id", "key")).alias("row"))
-    texts = keyed(docs).withColumn("row", F.struct("doc_id", "key")).join(members, "row")
-    exact = in_blocks(texts, "component", F.octet_length("text")).select("component", "block", "set_id", "text")
-    links = stored(exact.mapInArrow(_by_shingles(percent, shingle), "src long, dst long"), "jaccard_join/links")
-    named = connected_components(links).select(F.col("node").alias("set_id"), "component")
-
-    return sets.select("doc_id", "key", "set_id", "n_shingles").join(named, "set_id", "left").select(
-        "doc_id", "key", "n_shingles", F.coalesce("component", "set_id").alias("component"))
+    return grouped_rows(docs, percent, shingle, part_signatures, "jaccard_join")
 
 
 def similar_groups(docs: DataFrame, percent: int = 75, shingle: int = 5) -> DataFrame:
@@ -278,10 +93,7 @@ def similar_groups(docs: DataFrame, percent: int = 75, shingle: int = 5) -> Data
     ``percent`` hundredths (75 or more); the component is named by its smallest
     document id.
     """
-    placed = grouped_rows(docs, percent, shingle).drop("key")
-    smallest = placed.filter("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return placed.join(smallest, "component", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
+    return named_groups(jaccard_rows(docs, percent, shingle).drop("key"))
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = 75, shingle: int = 5) -> DataFrame:
@@ -292,7 +104,7 @@ def drop_near_duplicates(docs: DataFrame, percent: int = 75, shingle: int = 5) -
     """
     blank = [F.when(F.col("n_shingles") == 0, F.col(name)).alias(f"blank_{name}") for name in ("doc_id", "key")]
     least = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")).alias("least")
-    stay = grouped_rows(docs, percent, shingle).groupBy("component", *blank).agg(least).select(F.struct("least.doc_id", "least.key").alias("row"))
+    stay = jaccard_rows(docs, percent, shingle).groupBy("component", *blank).agg(least).select(F.struct("least.doc_id", "least.key").alias("row"))
     rows = docs.select(F.struct("*").alias("document"), F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_key(F.col("text")).alias("key")).alias("row"))
     return rows.join(stay, "row", "left_semi").dropDuplicates(["row"]).select("document.*")
 
