@@ -2,6 +2,12 @@
 
 Every stage takes what the one before it kept and returns the columns of the
 documents table, except for the last, which returns the packed pieces.
+
+Odd rows: columns beyond doc_id and text are carried along whatever their names.
+Rows with a null text or no letter are dropped by the first stage, and an empty
+table stays empty.  Without any language label, no language can be learned and
+every text with a letter passes that stage.  Repeated rows and repeated texts leave
+one row behind.
 """
 
 from __future__ import annotations
@@ -17,11 +23,19 @@ from siteflow.llm.language_id import UNDETERMINED, held_out, identify_language,
 from siteflow.llm.packing import pack_documents
 
 
+#: Similarity below which a text is in none of the learned languages.  Labelled texts
+#: of at least so many characters reach 0.07 or more, foreign ones and junk 0.04.
+LEAST_SCORE, JUDGED_CHARS = 0.05, 20
+
+
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language can be told."""
-    whole = docs.select("text", F.struct("*").alias("document"))
-    found = identify_language(whole, learn_prototypes(docs.filter(~held_out())))
-    return found.filter(found["lang_pred"] != UNDETERMINED).select("document.*")
+    """Documents in one of the languages that the labelled ones are written in."""
+    prototypes = learn_prototypes(docs.filter(~held_out()))
+    if not prototypes:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    found = identify_language(docs.select("text", F.struct("*").alias("document")), prototypes)
+    foreign = (F.col("score") < LEAST_SCORE) & (F.length("text") >= JUDGED_CHARS)
+    return found.filter((F.col("lang_pred") != UNDETERMINED) & ~foreign).select("document.*")
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -5,20 +5,21 @@ placeholders, all other words are folded to lower case.  A number includes its
 commas and decimal points.  A name is any capitalised word that is not one of
 the common sentence openers, so it is told without looking at what stands
 before it.  Windows of eight template words are joined by hash with the
-benchmark's.  A document window counts only if its placeholders are filled
-consistently: equal values in the benchmark item stand for equal values in the
-document.  A document leaks an item when at least half of the item's windows
-are found.
-
-An item under eight words is one window as a whole.  Windows with fewer than
+benchmark's.  The placeholders must be filled consistently: equal values in the
+benchmark item stand for equal values in the document, within a window and over
+the whole item.  A document leaks an item when at least half of the item's windows
+are found, after taking off those that contradict the others.
+
+An item of four to seven words is one window as a whole; shorter ones, such as
+"Yes.", stand in too many innocent texts and cannot be checked
+(``uncheckable_items`` lists them).  Windows with fewer than
 four literal words would fit too much, so they are found only with the same
 values, and stand for an item only if it has no others.
 
 Before the join, tasks drop windows that the benchmark cannot hold by a bitmap
 of fixed size, so what is shuffled follows the leaks, not the corpus.
 
-Odd rows: texts without words match nothing.  An item of one or two words is
-found wherever these words stand in a row.  Items that repeat are separate
+Odd rows: texts without words match nothing.  Items that repeat are separate
 items.  Rows with a null id can leak, and are reported under a null id.
 """
 
@@ -140,14 +141,14 @@ def item_windows(template: Template) -> Iterator[tuple[int, np.ndarray, np.ndarr
     """Width, places, hashes and open marks of the windows that stand for benchmark items.
 
     These are an item's windows with open slots; without any, all its windows;
-    and the whole item if it is shorter than a window.
+    and the whole item if it is shorter than a window but has ``LITERAL`` words.
     """
     at, hashes, free = template.windows(WIDTH)
     opened = np.zeros(len(template.counts), dtype=bool)
     opened[template.rows[at[free]]] = True
     chosen = free | ~opened[template.rows[at]]
     yield WIDTH, at[chosen], hashes[chosen], free[chosen]
-    for width in range(1, WIDTH):
+    for width in range(LITERAL, WIDTH):
         at, hashes, free = template.windows(width)
         whole = template.counts[template.rows[at]] == width
         yield width, at[whole], hashes[whole], free[whole]
@@ -192,7 +193,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, share: float = 0.5) -
     """Pairs of a document and a benchmark item it leaks.
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text.  Returns
-    doc_id, item_id, windows (of the item that were found), item_windows, and
+    doc_id, item_id, windows (of the item that were found, less those that
+    contradict them), item_windows, and
     reworded: whether a placeholder is filled differently than in the item.
     """
     items = find_windows(benchmark, "item_id")
@@ -204,11 +206,25 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, share: float = 0.5) -
     # Equal values in the item must be filled by equal values, and different ones by different.
     pairs = F.array_distinct(F.arrays_zip("slots", "filled"))
     consistent = (F.size(pairs) == F.size(F.array_distinct("slots"))) & (F.size(pairs) == F.size(F.array_distinct("filled")))
-    whole = joined.filter(consistent).groupBy("doc_id", "item_id", "hash").agg(F.max("times").alias("times"), F.min(F.col("slots") != F.col("filled")).alias("reworded"))
-    found = whole.groupBy("doc_id", "item_id").agg(F.sum("times").alias("windows"), F.max("reworded").alias("reworded"))
+    pair = F.struct("doc_id", "item_id").alias("pair")
+    fitting = joined.filter(consistent).select(pair, "hash", "times", (F.col("slots") != F.col("filled")).alias("reworded"), pairs.alias("values"))
+    # Over the whole item, each of its values stands for what it most often stands for.
+    votes = fitting.select("pair", F.explode("values").alias("value")).groupBy("pair", "value").agg(F.count(F.lit(1)).alias("n"))
+    chosen = votes.groupBy("pair", "value.slots").agg(F.max(F.struct("n", "value")).alias("most")).groupBy("pair").agg(F.collect_list("most.value").alias("chosen"))
+    agrees = F.size(F.array_except("values", F.coalesce("chosen", F.array().cast(joined.select(pairs).schema[0].dataType)))) == 0
+    whole = fitting.join(chosen, "pair", "left").withColumn("agrees", agrees).groupBy("pair", "hash").agg(
+        F.max("times").alias("times"), F.max("agrees").alias("agrees"), F.min(F.when(F.col("agrees"), F.col("reworded"))).alias("reworded"))
+    counted = F.sum(F.when(F.col("agrees"), F.col("times")).otherwise(-F.col("times")))
+    found = whole.groupBy("pair").agg(counted.alias("windows"), F.max("reworded").alias("reworded")).select("pair.*", "windows", "reworded")
     return found.join(sizes, "item_id").filter(F.col("windows") >= share * F.col("item_windows")).select("doc_id", "item_id", "windows", "item_windows", "reworded")
 
 
+def uncheckable_items(benchmark: DataFrame) -> DataFrame:
+    """Items of ``benchmark`` with too few words to tell a leak from chance."""
+    item = F.col("item_id").cast("long")
+    return benchmark.select(item.alias("item_id"), "text").join(find_windows(benchmark, "item_id").select(F.col("id").alias("item_id")).distinct(), "item_id", "left_anti")
+
+
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the documents that leak a benchmark item.
 

@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,9 +69,13 @@ def update_state(spark: SparkSession, landing: str, state: str) -> DataFrame:
         for key, value in before.items():
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     columns = "digest string, keep_id long, keep_file string, group_size long"
-    if query.lastProgress is None:
+    try:
+        published = spark.read.schema(f"{columns}, batch long").parquet(f"{state}/groups")
+    except AnalysisException:  # no batch has ever had any rows
         return spark.createDataFrame([], columns)
-    return spark.read.schema(columns).parquet(f"{state}/groups/batch={query.lastProgress['batchId']}")
+    # A run without new files publishes nothing, so take the newest batch there is.
+    newest = published.select("batch").distinct().agg(F.max("batch")).first()[0]
+    return published.filter(F.col("batch") == newest).drop("batch")
 
 
 def exact_duplicates(docs: DataFrame, digest: Callable[[Column], Column] = sha256) -> DataFrame:

@@ -157,7 +157,8 @@ def document_records(spark: SparkSession, base_dir: str) -> DataFrame:
     write_records(read_documents(spark, base_dir), path, read_vocabulary("word_bpe_49k.json"), end_id=1)
     back = spark.read.schema(INDEX).parquet(f"{path}/index")
     before = F.coalesce(F.sum("n_tokens").over(Window.partitionBy("file").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    files = back.groupBy("file").agg(F.sum("n_tokens").alias("n"))
-    starts = files.select("file", F.coalesce(F.sum("n").over(Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("file_start"))
+    # Files hold ranges of ids, so their order is that of their smallest ones.
+    files = back.groupBy("file").agg(F.sum("n_tokens").alias("n"), F.min("doc_id").alias("least"))
+    starts = files.select("file", F.coalesce(F.sum("n").over(Window.orderBy("least").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("file_start"))
     return back.withColumn("before", before).join(starts, "file").select(
         "doc_id", (F.col("file_start") + F.col("before")).alias("start"), "n_tokens", "ids_crc32")
