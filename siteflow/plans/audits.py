@@ -29,10 +29,13 @@ from siteflow.sources.tables import read_table
 RIGHTS = {"staff": "is_staff", "superuser": "is_superuser", "active": "is_active"}
 
 
-def session_uses(spark: SparkSession, base_dir: str, *cols: str, kinds: tuple[str, ...] = ("login", "page")) -> DataFrame:
-    """Distinct uses of sessions on both hosts: session_key, at, and ``cols`` of the log lines."""
+def session_uses(spark: SparkSession, base_dir: str, *cols: str, kind: str | None = None) -> DataFrame:
+    """Distinct uses of sessions on both hosts: session_key, at, and ``cols`` of the log lines.
+
+    ``kind`` limits the second host's lines to those of one kind.
+    """
     first = read_table(spark, base_dir, "http_requests").select("session_key", F.col("ts").alias("at"), *cols)
-    second = read_table(spark, base_dir, "signin_log").filter(F.col("kind").isin(*kinds))
+    second = read_table(spark, base_dir, "signin_log").filter(F.lit(True) if kind is None else F.col("kind") == kind)
     return first.unionByName(second.select("session_key", F.col("seen_at").alias("at"), *cols)).filter("session_key is not null").distinct()
 
 
@@ -124,7 +127,7 @@ def login_success_proxy_daily(spark: SparkSession, base_dir: str, seconds: int =
     posts = unique_posts(spark, base_dir, ["client_ip", "posted_at"]).select("client_ip", F.col("posted_at").alias("at")).unionAll(
         drop_copies(read_table(spark, base_dir, "signin_log").filter("kind = 'login'"), "event_id", ["client_ip", "seen_at"]).select("client_ip", "seen_at"))
     posts = posts.select("client_ip", F.unix_micros("at").alias("posted"), F.lit(None).cast("long").alias("used"))
-    owned = session_uses(spark, base_dir, "client_ip", kinds=("page",)).join(session_owners(spark, base_dir).select("session_key"), "session_key", "left_semi")
+    owned = session_uses(spark, base_dir, "client_ip", kind="page").join(session_owners(spark, base_dir).select("session_key"), "session_key", "left_semi")
     used = owned.select("client_ip", F.unix_micros("at").alias("used")).distinct().withColumn("bucket", F.floor(F.col("used") / width))
     ahead = used.groupBy("client_ip", "bucket").agg(F.min("used").alias("used")).withColumn("bucket", F.col("bucket") - 1)
     uses = used.unionByName(ahead).withColumn("posted", F.lit(None).cast("long"))

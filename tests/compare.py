@@ -9,19 +9,16 @@ from collections import Counter
 
 import duckdb
 
-TABLES = [
-    "http_requests", "login_posts", "user_accounts", "user_changes", "web_sessions",
-    "admin_log", "client_reviews", "signin_log", "url_routes", "common_passwords",
-]
-
 
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
+    """A connection with every table under ``base_dir`` as a view."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        path = os.path.join(base_dir, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    for name in sorted(os.listdir(base_dir)):
+        if name.endswith(".parquet"):
+            path = os.path.join(base_dir, name)
+            path = f"{path}/*.parquet" if os.path.isdir(path) else path
+            con.execute(f"CREATE VIEW {name[:-8]} AS SELECT * FROM read_parquet('{path}')")
     return con
 
 
