@@ -55,7 +55,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", t
     nodes.  Node values must be orderable (strings compare in binary order).
     """
     checkpoint_root(edges.sparkSession)
-    whole = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).filter("a is not null and b is not null").checkpoint()
+    whole = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).filter("a is not null and b is not null").distinct().checkpoint()
     schema = whole.schema
     merged: list[DataFrame] = []
     left = whole
@@ -71,5 +71,5 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", t
     labels = left.repartition(1).mapInArrow(reach_smallest, schema).toDF("node", "component")
     for up in reversed(merged):
         labels = up.join(labels.toDF("up", "component"), "up", "left").select("node", F.coalesce("component", "up").alias("component"))
-    nodes = whole.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    nodes = whole.select(F.col("a").alias("node")).union(whole.select("b")).distinct()
     return nodes.join(labels, "node", "left").select("node", F.coalesce("component", "node").alias("component")).checkpoint()
