@@ -29,6 +29,8 @@ from siteflow.operators.graph import connected_components
 
 #: Bytes of sketches or texts of a group that are compared in one task at a time.
 BLOCK_BYTES = 16 << 20
+#: Groups under this size are compared pair by pair, without tables.
+FEW = 6
 
 SETS = "doc_id long, key long, set_id long, n_shingles long, sketch binary, signatures array<long>"
 
@@ -100,12 +102,17 @@ class Sets:
 
     def __init__(self, ids: list[int], sizes: np.ndarray, sketch: list[bytes], percent: int, similar: Callable[[int, int], bool] | None = None):
         self.ids, self.sizes, self.sketch, self.percent, self.similar = ids, sizes, sketch, percent, similar
+        self.whole = [int.from_bytes(x, "little") for x in sketch] if len(ids) < FEW else None
+        if self.whole is not None:
+            return
         width = np.array([len(x) for x in sketch])
         self.rows = {int(w): np.flatnonzero(width == w) for w in np.unique(width)}
         self.tables = {(w, w): np.frombuffer(b"".join(sketch[i] for i in rows), dtype="<u8").reshape(len(rows), -1) for w, rows in self.rows.items()}
 
     def near(self, i: int) -> list[int]:
         """Rows whose sizes and sketches allow them to be similar to row ``i``."""
+        if self.whole is not None:
+            return [j for j in range(len(self.ids)) if self._may_be_similar(i, j)]
         out, width = [], len(self.sketch[i])
         for other in (width // 2, width, width * 2):
             if other not in self.rows:
@@ -125,6 +132,17 @@ class Sets:
             out += rows[fits].tolist()
         return out
 
+    def _may_be_similar(self, i: int, j: int) -> bool:
+        """As ``near``, for two rows of a small group."""
+        small, large = sorted((int(self.sizes[i]), int(self.sizes[j])))
+        if 100 * small < self.percent * large:
+            return False
+        (short, a), (long, b) = sorted(((8 * len(self.sketch[k]), self.whole[k]) for k in (i, j)))
+        while long > short:
+            long //= 2
+            b = (b >> long) ^ (b & ((1 << long) - 1))
+        return (a ^ b).bit_count() <= (100 - self.percent) * (small + large) // (100 + self.percent)
+
     def link(self, i: int, links: Links) -> None:
         """Link row ``i`` with every similar row that it isn't connected with."""
         for j in self.near(i):
@@ -139,57 +157,60 @@ class Sets:
         return [i for i, one in enumerate(self.ids) if links.root(one) != root]
 
 
-def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """One table for each run of equal ``group`` and ``block``."""
+def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Tables that hold whole runs of equal ``group`` and ``block``, and the runs' bounds."""
     left = None
     for batch in batches:
         table = pa.Table.from_batches([batch])
         table = table if left is None else pa.concat_tables([left, table])
         a, b = (table[name].to_numpy() for name in ("group", "block"))
         bounds = np.append(0, np.flatnonzero((a[1:] != a[:-1]) | (b[1:] != b[:-1])) + 1)
-        whole = table.combine_chunks()
-        for x, y in zip(bounds[:-1], bounds[1:]):
-            yield whole[x:y]
+        yield table[:bounds[-1]].combine_chunks(), bounds
         left = table[bounds[-1]:]
     if left is not None and len(left):
-        yield left.combine_chunks()
+        yield left.combine_chunks(), np.array([0, len(left)])
 
 
-def _link_groups(make: Callable[[pa.Table], Sets]):
+def _link_groups(make: Callable[[pa.Table], Callable[[int, int], Sets]]):
     """Links of each (group, block); a row without ``dst`` is a straggler of a group of many blocks."""
+    schema = pa.schema([("group", pa.int64()), ("src", pa.int64()), ("dst", pa.int64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         links = Links()
-        for table in _whole_groups(batches):
-            if len(table) < 2:
-                continue
-            sets, pivot, group = make(table), table["pivot"][0].as_py(), table["group"][0].as_py()
-            role = table["role"].to_numpy()
-            rest: list[int] = []
-            if role.any():  # stragglers of a large group against a block of it
-                for one in np.array(sets.ids)[~table["straggler"].to_numpy(zero_copy_only=False)].tolist():
-                    links.join(one, pivot)
-                for i in np.flatnonzero(role).tolist():
-                    sets.link(i, links)
-            else:
-                sets.link(sets.ids.index(pivot), links)
-                rest = sets.apart(pivot, links)
-                if table["blocks"][0].as_py() == 1:
-                    for i in rest:
+        for table, bounds in _whole_groups(batches):
+            sets_of = make(table)
+            group, pivot, blocks, role, straggler = (table[name].to_numpy() for name in ("group", "pivot", "blocks", "role", "straggler"))
+            rows: list[tuple[int, int, int | None]] = []
+            for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+                if b < a + 2:
+                    continue
+                sets, first = sets_of(a, b), int(pivot[a])
+                rest: list[int] = []
+                if role[a:b].any():  # stragglers of a large group against a block of it
+                    for i in np.flatnonzero(~straggler[a:b]).tolist():
+                        links.join(sets.ids[i], first)
+                    for i in np.flatnonzero(role[a:b]).tolist():
                         sets.link(i, links)
-                    rest = []
-            found, links.found = links.found, []
-            src, dst = [x[0] for x in found] + [sets.ids[i] for i in rest], [x[1] for x in found] + [None] * len(rest)
-            yield pa.RecordBatch.from_pydict({"group": [group] * len(src), "src": src, "dst": dst}, pa.schema([("group", pa.int64()), ("src", pa.int64()), ("dst", pa.int64())]))
+                else:
+                    sets.link(sets.ids.index(first), links)
+                    rest = sets.apart(first, links)
+                    if blocks[a] == 1:
+                        for i in rest:
+                            sets.link(i, links)
+                        rest = []
+                found, links.found = links.found, []
+                rows += [(int(group[a]), src, dst) for src, dst in found] + [(int(group[a]), sets.ids[i], None) for i in rest]
+            yield pa.RecordBatch.from_pydict({name: [row[i] for row in rows] for i, name in enumerate(schema.names)}, schema)
 
     return run
 
 
-def group_links(members: DataFrame, contents: DataFrame, make: Callable[[pa.Table], Sets], job: str) -> DataFrame:
+def group_links(members: DataFrame, contents: DataFrame, make: Callable[[pa.Table], Callable[[int, int], Sets]], job: str) -> DataFrame:
     """Links (src, dst) that connect the similar sets within each group.
 
     ``members`` has group, set_id and bytes (of the set's content); ``contents``
-    has one row per set_id with the columns that ``make`` reads.
+    has one row per set_id with the columns that ``make`` reads to give the sets between
+    two rows.
     """
     groups = members.groupBy("group").agg(F.min("set_id").alias("pivot"), F.max("set_id").alias("last"), F.sum("bytes").alias("bytes"))
     groups = groups.filter("pivot < last").select("group", "pivot", F.ceil(F.col("bytes") / BLOCK_BYTES).alias("blocks"))
@@ -218,13 +239,16 @@ def group_links(members: DataFrame, contents: DataFrame, make: Callable[[pa.Tabl
     return links.union(second.select("src", "dst"))
 
 
-def _by_sketch(percent: int) -> Callable[[pa.Table], Sets]:
-    return lambda table: Sets(table["set_id"].to_pylist(), table["n_shingles"].to_numpy(), table["sketch"].to_pylist(), percent)
+def _by_sketch(percent: int) -> Callable[[pa.Table], Callable[[int, int], Sets]]:
+    def make(table: pa.Table) -> Callable[[int, int], Sets]:
+        ids, sizes, sketch = table["set_id"].to_pylist(), table["n_shingles"].to_numpy(), table["sketch"].to_pylist()
+        return lambda a, b: Sets(ids[a:b], sizes[a:b], sketch[a:b], percent)
 
+    return make
 
-def _by_shingles(percent: int, shingle: int) -> Callable[[pa.Table], Sets]:
-    def make(table: pa.Table) -> Sets:
-        texts = table["text"].combine_chunks()
+
+def _by_shingles(percent: int, shingle: int) -> Callable[[pa.Table], Callable[[int, int], Sets]]:
+    def compared(ids: list[int], texts: pa.Array) -> Sets:
         parts = [shingle_sets(texts[a:b], shingle) for a, b in row_slices(texts, 1 << 20)]
         sets = [values[x:y] for values, first in parts for x, y in zip(first[:-1], first[1:])]
 
@@ -233,7 +257,11 @@ def _by_shingles(percent: int, shingle: int) -> Callable[[pa.Table], Sets]:
             return 100 * shared >= percent * (len(sets[i]) + len(sets[j]) - shared)
 
         sketch = [x for values, first in parts for x in sketches(values, first, 8)]
-        return Sets(table["set_id"].to_pylist(), np.array([len(x) for x in sets]), sketch, percent, similar)
+        return Sets(ids, np.array([len(x) for x in sets]), sketch, percent, similar)
+
+    def make(table: pa.Table) -> Callable[[int, int], Sets]:
+        ids, texts = table["set_id"].to_pylist(), pa.concat_arrays(table["text"].chunks) if len(table) else None
+        return lambda a, b: compared(ids[a:b], texts[a:b])
 
     return make
 
