@@ -10,7 +10,7 @@ benchmark item stand for equal values in the document, within a window and over
 the whole item.  A document leaks an item when at least half of the item's windows
 are found, after taking off those that contradict the others.
 
-An item of four to seven words is one window as a whole; shorter ones, such as
+An item of three to seven words is one window as a whole; shorter ones, such as
 "Yes.", stand in too many innocent texts and cannot be checked
 (``uncheckable_items`` lists them).  Windows with fewer than
 four literal words would fit too much, so they are found only with the same
@@ -39,6 +39,8 @@ from siteflow.llm.words import mix, row_slices, split_words, text_bytes, windows
 WIDTH = 8
 #: Literal words that a window needs for its placeholders to be open to other values.
 LITERAL = WIDTH // 2
+#: Words that an item needs to be looked for at all.
+SHORTEST = 3
 #: Bits of the bitmap that benchmark windows are folded into.
 BITMAP_BITS = 24
 #: Units of measure that become a placeholder after a number.
@@ -141,14 +143,14 @@ def item_windows(template: Template) -> Iterator[tuple[int, np.ndarray, np.ndarr
     """Width, places, hashes and open marks of the windows that stand for benchmark items.
 
     These are an item's windows with open slots; without any, all its windows;
-    and the whole item if it is shorter than a window but has ``LITERAL`` words.
+    and the whole item if it is shorter than a window but has ``SHORTEST`` words.
     """
     at, hashes, free = template.windows(WIDTH)
     opened = np.zeros(len(template.counts), dtype=bool)
     opened[template.rows[at[free]]] = True
     chosen = free | ~opened[template.rows[at]]
     yield WIDTH, at[chosen], hashes[chosen], free[chosen]
-    for width in range(LITERAL, WIDTH):
+    for width in range(SHORTEST, WIDTH):
         at, hashes, free = template.windows(width)
         whole = template.counts[template.rows[at]] == width
         yield width, at[whole], hashes[whole], free[whole]
