@@ -31,8 +31,10 @@ from pyspark.sql import functions as F
 from siteflow.llm.common import read_documents
 
 KINDS = ("email", "ip", "card", "phone", "secret")
-EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+#: An e-mail address in two parts: where the first has no second, no later start in it has.
+MAILBOX, DOMAIN = re.compile(r"[A-Za-z0-9._%+-]+"), re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+#: Starts only where a number does, so that a long run of digits is read once.
+IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 #: Stretches outside of which an e-mail or IP address cannot lie.
@@ -52,13 +54,23 @@ def luhn(digits: str) -> bool:
     return (sum(values[::2]) + sum(sum(divmod(2 * x, 10)) for x in values[1::2])) % 10 == 0
 
 
+def email_spans(line: str) -> Iterator[tuple[int, int]]:
+    """Start and end of the e-mail addresses in ``line``, in time proportional to its length."""
+    at = 0
+    while box := MAILBOX.search(line, at):
+        domain = DOMAIN.match(line, box.end())
+        at = domain.end() if domain else box.end()
+        if domain:
+            yield box.start(), at
+
+
 def exact_spans(line: str) -> list[tuple[int, int, str]]:
     """Spans (start, end, kind) of the four exact kinds in one line."""
     found = []
     if "@" in line:
         for run in EMAIL_RUN.finditer(line):
             if "@" in run.group():
-                found += [(run.start() + m.start(), run.start() + m.end(), "email") for m in EMAIL.finditer(run.group())]
+                found += [(run.start() + start, run.start() + end, "email") for start, end in email_spans(run.group())]
     if line.count(".") > 2:
         for run in IP_RUN.finditer(line):
             if run.group().count(".") > 2:

@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -13,7 +14,7 @@ import pyarrow as pa
 import pytest
 
 import corpus_pipeline
-from siteflow.llm import collocations, decontamination, exact_dedup, jaccard_join, minhash_dedup, similar_sets, token_alignment
+from siteflow.llm import collocations, decontamination, exact_dedup, jaccard_join, minhash_dedup, personal_data, similar_sets, token_alignment
 from siteflow.llm.tokens import read_vocabulary
 
 FOLD = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -226,3 +227,18 @@ def test_pipeline_stages_take_odd_rows(spark, tmp_path):
         assert stage(spark, docs, str(tmp_path)).columns == docs.columns
         assert {row.doc_id for row in stage(spark, docs, str(tmp_path)).collect()} & {1, 2}
         assert stage(spark, docs.limit(0), str(tmp_path)).count() == 0
+
+
+def test_addresses_equal_plain_patterns_and_long_runs_are_quick():
+    """Texts are made up of the characters that the patterns turn on."""
+    pick = random.Random(8)
+    email, ip = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"), re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+    for _ in range(20_000):
+        text = "".join(pick.choices("a1.@_- +", [4, 4, 6, 3, 1, 1, 1, 1], k=pick.randrange(30)))
+        found = personal_data.exact_spans(text)
+        assert [x[:2] for x in found if x[2] == "email"] == [m.span() for m in email.finditer(text)]
+        assert [x[:2] for x in found if x[2] == "ip"] == [m.span() for m in ip.finditer(text) if all(int(part) < 256 for part in m.group().split("."))]
+    start = time.process_time()
+    for text in ("1" * 10**6 + "...", "a" * 10**6 + "@b", "1." * 500_000, "a@" * 500_000):
+        personal_data.exact_spans(text)
+    assert time.process_time() - start < 30
