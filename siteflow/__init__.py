@@ -19,4 +19,4 @@ Layout:
 """
 
 __all__ = ["__version__"]
-__version__ = "0.2.0"
+__version__ = "0.3.0"

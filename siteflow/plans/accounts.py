@@ -22,8 +22,7 @@ from siteflow.operators.sequences import with_neighbors
 from siteflow.plans.logins import SQL_CLEAN_EMAIL, SQL_EMAIL_RE, SQL_WS, trim_ws
 from siteflow.functions.strict_json import strict_json
 from siteflow.session import job_folder
-from siteflow.sources.tables import SCHEMAS, read_table
-from siteflow.sources.versions import read_latest, write_version
+from siteflow.sources.tables import SCHEMAS, read_table, write_snapshot
 
 VALID_OPS = ("insert", "update", "delete")
 IMAGE_COLS = ["username", "email", "first_name", "last_name", "is_staff", "is_superuser", "is_active", "last_login"]
@@ -48,9 +47,7 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     step, so an account with many changes costs one row per task.
     """
     rec = F.struct("changed_at", "change_id", "op_norm", *IMAGE_COLS)
-    return valid_changes(changes).groupBy("user_id").agg(F.max(rec).alias("w")).select(
-        "user_id", "w.op_norm", *[F.col(f"w.{c}").alias(c) for c in IMAGE_COLS]
-    )
+    return valid_changes(changes).groupBy("user_id").agg(F.max(rec).alias("w")).select("user_id", "w.*")
 
 
 def merge_changes(snapshot: DataFrame, latest: DataFrame) -> DataFrame:
@@ -78,16 +75,15 @@ def user_snapshot_merge(spark: SparkSession, base_dir: str, out: str | None = No
     """Merge the change feed into the account snapshot and write the new account table.
 
     Feed rows with an invalid op are written to a quarantine folder beside
-    the table.  Each run commits new versions of both, so rerunning on the
-    same feed leaves the tables reading the same.
+    the table.  Each run writes both anew, so a rerun on the same feed gives
+    the same tables.
     """
     out = out or job_folder(spark, "user_snapshot_merge", base_dir)
     changes = feed(spark, base_dir)
     invalid = changes.filter(~F.coalesce(F.col("op_norm").isin(*VALID_OPS), F.lit(False))).drop("op_norm")
-    write_version(invalid, out + "/quarantine")
+    write_snapshot(invalid, out + "/quarantine")
     merged = merge_changes(read_table(spark, base_dir, "user_accounts"), latest_changes(changes))
-    write_version(merged, out + "/accounts")
-    return read_latest(spark, out + "/accounts", schema=SCHEMAS["user_accounts"])
+    return write_snapshot(merged, out + "/accounts")
 
 
 SQL_FEED = (

@@ -17,8 +17,7 @@ from siteflow.operators.records import LOGIN_FORM, errors_column, split_valid, v
 from siteflow.operators.similarity import closest_attribute
 from siteflow.plans.common import SQL_DAY, SQL_PATH, SQL_ROUTE, routed_requests, unique_posts, utc_day, utc_hour
 from siteflow.session import job_folder
-from siteflow.sources.tables import read_table
-from siteflow.sources.versions import read_latest, write_version
+from siteflow.sources.tables import read_table, write_snapshot
 
 #: ASCII white space, trimmed from stored values such as account emails.
 WHITESPACE = " \t\n\x0b\x0c\r"
@@ -118,18 +117,14 @@ def login_intake_batch(spark: SparkSession, base_dir: str, out: str | None = Non
     """Whole intake job: dedupe posts, validate, write accepted and quarantined rows.
 
     The validated rows are written once, partitioned by ``accepted``: the
-    ``accepted=true`` folder of a version is the accepted-posts table and
+    ``accepted=true`` folder of a run is the accepted-posts table and
     ``accepted=false`` the quarantine with reasons, so the raw input is read
-    a single time.  Each run commits a new version; rerunning on the same
-    input commits the same rows.  No password or token is written.
+    a single time.  Each run writes the table anew; a rerun on the same input
+    gives the same rows.  No password or token is written.
     """
     out = out or job_folder(spark, "login_intake", base_dir)
     rows = intake_rows(unique_posts(spark, base_dir, ["posted_at", "email", password_given(), "remember"]))
-    write_version(rows.hint("rebalance", "accepted"), out, "accepted", whole=True)
-    written = read_latest(spark, out, "accepted", schema=rows.schema)
-    return written.select(
-        "post_id", "posted_at", "email", "remember", F.col("accepted").cast("boolean").alias("accepted"), "errors_text"
-    )
+    return write_snapshot(rows.hint("rebalance", "accepted"), out, ["accepted"]).select(rows.columns)
 
 
 LOGIN_INTAKE_BATCH_SQL = (
@@ -229,8 +224,7 @@ def login_posts_masked(spark: SparkSession, base_dir: str, out: str | None = Non
         F.when(F.instr(e, "@") > 0, F.lower(F.substring_index(e, "@", -1))).alias("email_domain"),
         F.when(ipv4, F.concat(F.substring_index("client_ip", ".", 3), F.lit(".0"))).alias("client_net"),
     )
-    write_version(masked, out)
-    return read_latest(spark, out).select("post_id", "posted_at", "email_hash", "email_domain", "client_net")
+    return write_snapshot(masked, out)
 
 
 LOGIN_POSTS_MASKED_SQL = rf"""

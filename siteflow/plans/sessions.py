@@ -16,8 +16,7 @@ from siteflow.functions.timeutil import utc_bucket, utc_literal
 from siteflow.plans.common import SQL_DAY, SQL_ROUTED, request_log, routed_requests, unique_posts, unique_requests, utc_day
 from siteflow.plans.logins import SQL_CHECKED, checked_posts, password_given
 from siteflow.session import job_folder
-from siteflow.sources.tables import SCHEMAS, read_table
-from siteflow.sources.versions import read_latest, write_version
+from siteflow.sources.tables import read_table, write_snapshot
 
 #: Inactivity after which a client's next request starts a new visit.
 VISIT_GAP_SECONDS = 30 * 60
@@ -298,21 +297,20 @@ CLEANUP_AS_OF = datetime(2026, 11, 1, tzinfo=timezone.utc)
 def expired_session_cleanup(spark: SparkSession, base_dir: str, as_of: datetime = CLEANUP_AS_OF, out: str | None = None) -> DataFrame:
     """Rewrite the session store without sessions expired at ``as_of``.
 
-    Commits a new version of the remaining store (``store``) and a one-row
-    report of removed and remaining sessions (``report``).  The output is a
+    Writes the remaining store (``store``) and a one-row report of removed and
+    remaining sessions (``report``), each to a new folder.  The output is a
     function of the input and ``as_of`` only, so rerunning changes nothing.
     """
     out = out or job_folder(spark, "expired_session_cleanup", base_dir, as_of.isoformat())
     sessions = read_table(spark, base_dir, "web_sessions")
     expired = F.col("expire_date") <= utc_literal(as_of)
-    write_version(sessions.filter(~expired), out + "/store")
     report = sessions.agg(
         utc_literal(as_of).alias("as_of"),
         F.count(F.when(expired, 1)).alias("removed"),
         F.count(F.when(~expired, 1)).alias("remaining"),
     )
-    write_version(report, out + "/report")
-    return read_latest(spark, out + "/store", schema=SCHEMAS["web_sessions"])
+    write_snapshot(report, out + "/report")
+    return write_snapshot(sessions.filter(~expired), out + "/store")
 
 
 EXPIRED_SESSION_CLEANUP_SQL = (

@@ -21,8 +21,7 @@ from siteflow.plans.common import (
     utc_hour,
 )
 from siteflow.session import job_folder
-from siteflow.sources.tables import SCHEMAS
-from siteflow.sources.versions import read_latest, write_version
+from siteflow.sources.tables import replace_days, write_snapshot
 
 
 
@@ -311,13 +310,9 @@ def stratified_request_sample(
 def request_dedup(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
     """Write the request log without redelivered copies and return the written table.
 
-    Each run commits a new version of the table (see
-    :mod:`siteflow.sources.versions`); a rerun commits identical rows, so
-    the table reads the same.
+    Each run writes the table anew; a rerun on the same log gives identical rows.
     """
-    root = out or job_folder(spark, "request_dedup", base_dir)
-    write_version(unique_requests(spark, base_dir), root)
-    return read_latest(spark, root, schema=SCHEMAS["http_requests"])
+    return write_snapshot(unique_requests(spark, base_dir), out or job_folder(spark, "request_dedup", base_dir))
 
 
 def request_log_ingest(
@@ -327,10 +322,9 @@ def request_log_ingest(
 
     Reads with the declared schema, keeps one line per request_id, attaches
     path and route, upper-cases the method and writes partitions by the UTC
-    day of the request time, so late lines land in their true day.  Each run
-    commits a new version holding the days it processed (all days, or only
-    ``days``); the table reads each day from its newest version, so
-    reprocessing a day replaces that day only and yields the same rows.
+    day of the request time, so late lines land in their true day.  Reprocessing
+    some ``days`` replaces those only and yields the same rows; without ``days``
+    the whole table is replaced.
     """
     out = out or job_folder(spark, "request_log", base_dir)
     lines = routed_requests(spark, base_dir, cols=["ts", "method", "path", "status", "client_ip"])
@@ -349,14 +343,7 @@ def request_log_ingest(
     )
     if days is not None:
         df = df.filter(F.col("day").isin(list(days)))
-    # Rebalance by day lets adaptive execution cut each day into evenly sized
-    # partitions (a busy day is split, quiet days are merged), so every day
-    # gets few, large files and no task receives a whole day.
-    write_version(df.hint("rebalance", "day"), out, "day", replaced=days or (), whole=days is None)
-    written = read_latest(spark, out, "day", schema=df.schema)
-    return written.select(
-        "request_id", F.col("day").cast("date").alias("day"), "method", "path", "route", "status", "client_ip"
-    )
+    return replace_days(df, out, days).select("request_id", "day", "method", "path", "route", "status", "client_ip")
 
 
 REQUEST_LOG_INGEST_SQL = f"""

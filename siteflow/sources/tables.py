@@ -9,8 +9,12 @@ of silently changing a job's output.  Tables are stored as Parquet, one
 from __future__ import annotations
 
 import os
+import time
+from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
     DoubleType,
@@ -103,3 +107,55 @@ def read_stream(
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     # In the path, the pattern selects single files as well as folders of part files.
     return reader.parquet(os.path.join(path, file_glob) if file_glob else path)
+
+
+def read_if_exists(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when nothing was written there yet."""
+    try:
+        df = (spark.read.schema(schema) if schema is not None else spark.read).parquet(path)
+        df.schema  # resolve now so a missing path fails here
+        return df
+    except AnalysisException:
+        return None
+
+
+def write_snapshot(df: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write ``df`` as a whole new table ``run=<time>`` under ``folder`` and return it as written.
+
+    Earlier runs are left alone; the table's newest state is its greatest ``run``.
+    """
+    path = os.path.join(folder, f"run={time.time_ns()}")
+    writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+    writer.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def replace_days(df: DataFrame, folder: str, days: Sequence | None = None) -> DataFrame:
+    """Put ``df`` in place of ``days`` of the table in ``folder``, or of the whole table, and return the table.
+
+    The table is partitioned by ``day`` and ``run``, and a run only appends.  A day
+    is read from the newest run that wrote it.  A run also writes one row with
+    ``held`` false for each day that it replaces, so a day can become empty.
+    """
+    spark = df.sparkSession
+    if days is None:
+        before = read_if_exists(spark, folder)
+        replaced = df.select("day").limit(0) if before is None else before.select("day").distinct()
+    else:
+        replaced = spark.createDataFrame([(str(day),) for day in days], "day string").select(F.to_date("day").alias("day"))
+    rows = (
+        df.withColumn("held", F.lit(True))
+        .unionByName(replaced.withColumn("held", F.lit(False)), allowMissingColumns=True)
+        .withColumn("run", F.lit(time.time_ns()))
+    )
+    # Rebalance by day lets adaptive execution cut each day into evenly sized
+    # partitions (a busy day is split, quiet days are merged), so every day
+    # gets few, large files and no task receives a whole day.
+    rows.hint("rebalance", "day").write.mode("append").partitionBy("day", "run").parquet(folder)
+
+    table = spark.read.schema(rows.schema).parquet(folder)
+    # One row a day, from the partition columns alone.  With a comparison on this side,
+    # Spark skips the runs that no day is read from.
+    newest = table.groupBy(F.col("day").alias("own_day")).agg(F.max("run").alias("newest")).filter("newest > 0")
+    current = F.col("day").eqNullSafe(F.col("own_day")) & (F.col("run") == F.col("newest"))
+    return table.join(F.broadcast(newest), current, "left_semi").filter("held").select(df.columns)

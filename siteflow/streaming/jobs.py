@@ -19,22 +19,19 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegerType, LongType, StructField, StructType, TimestampType
 
 from siteflow.functions.timeutil import utc_day
 from siteflow.operators.records import LOGIN_FORM, errors_column
 from siteflow.operators.routes import SITE_ROUTES, attribute_routes
-from siteflow.plans.accounts import ACCOUNT_COLS, IMAGE_COLS, VALID_OPS
+from siteflow.plans import accounts
 from siteflow.plans.logins import SQL_CHECKED, intake_rows, trim_ws
 from siteflow.session import job_folder
-from siteflow.sources.tables import SCHEMAS, read_stream, read_table
-from siteflow.sources.versions import has_version, read_latest, write_version
+from siteflow.sources.tables import read_if_exists, read_stream, read_table
 from siteflow.streaming.sinks import (
     append_changes,
     append_new,
     job_paths,
     latest_changes,
-    read_if_exists,
     run_to_end,
 )
 
@@ -223,104 +220,42 @@ def failed_login_alerts_stream(
     return result.select("client_ip", "window_start", "invalid_posts")
 
 
-def _bucket(buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64("user_id"), F.lit(buckets)).cast("int")
-
-
 def user_changes_stream_merge(
     spark: SparkSession,
     source_dir: str,
     snapshot_dir: str | None = None,
     out: str | None = None,
     file_glob: str | None = "user_changes*.parquet",
-    buckets: int = 16,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Merge the account change feed into the account table as changes arrive.
 
-    The table starts as the snapshot (from ``snapshot_dir``, default the
-    source folder) and is stored in ``buckets`` hash buckets of user_id with
-    the version ``(changed_at, change_id)`` of the change each row reflects.
-    Each micro-batch finds its winning change per account and commits a new
-    version of only the buckets it touches (see
-    :mod:`siteflow.sources.versions`), taking a change only if it is newer
-    than the stored one, so a late, older change never overwrites a newer
-    one.  A replayed batch commits the same rows again.
-    Deleted accounts stay as tombstones carrying their version (a late
-    older insert cannot revive them) and are left out of the result.
-    Feed rows with an invalid op go to a quarantine log.
+    Each micro-batch appends its winning change per account, a delete included,
+    to a change log.  The account table is the snapshot (from ``snapshot_dir``,
+    default the source folder) with the winner of the whole log for each
+    account.  Winners are chosen by ``(changed_at, change_id)``, not by arrival,
+    so a late, older change never overwrites a newer one or revives a deleted
+    account, and a replayed batch changes nothing.  What a batch writes follows
+    the batch, not the table.  Feed rows with an invalid op go to a quarantine log.
     """
     root = out or job_folder(spark, "user_changes_stream_merge", source_dir, snapshot_dir or "")
-    checkpoint, table = job_paths(root)
-    quarantine = root + "/quarantine"
-    version_type = "struct<changed_at:timestamp,change_id:bigint>"
-    if not has_version(spark, table):
-        snap = read_table(spark, snapshot_dir or source_dir, "user_accounts")
-        start = snap.select(
-            *ACCOUNT_COLS,
-            F.lit(None).cast(version_type).alias("_version"),
-            F.lit(False).alias("_deleted"),
-            _bucket(buckets).alias("_bucket"),
-        )
-        write_version(start, table, "_bucket")
-
-    table_schema = StructType(
-        [
-            *SCHEMAS["user_accounts"].fields,
-            StructField(
-                "_version",
-                StructType([StructField("changed_at", TimestampType()), StructField("change_id", LongType())]),
-            ),
-            StructField("_deleted", BooleanType()),
-            StructField("_bucket", IntegerType()),
-        ]
-    )
+    checkpoint, log = job_paths(root)
     feed = read_stream(spark, source_dir, "user_changes", file_glob, max_files_per_trigger)
     feed = feed.withColumn("op_norm", F.lower(trim_ws("op")))
 
-    def handle(batch: DataFrame, _batch_id: int) -> None:
-        b = batch.dropDuplicates(["change_id"]).persist()
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         try:
-            valid = F.coalesce(F.col("op_norm").isin(*VALID_OPS), F.lit(False))
-            append_new(
-                b.filter(~valid).drop("op_norm").withColumn("day", utc_day("changed_at")),
-                quarantine, ["change_id"], "day",
-            )
-            rec = F.struct(F.struct("changed_at", "change_id").alias("_version"), "op_norm", *IMAGE_COLS)
-            wins = (
-                b.filter(valid).groupBy("user_id").agg(F.max(rec).alias("w"))
-                .select("user_id", "w.*").withColumn("_bucket", _bucket(buckets))
-            )
-            touched = [r[0] for r in wins.select("_bucket").distinct().collect()]
-            if not touched:
-                return
-            cur = read_latest(spark, table, "_bucket", parts=touched)
-            if cur is None:
-                cur = spark.createDataFrame([], table_schema)
-            cur = cur.alias("c")
-            w = wins.alias("w")
-            j = cur.join(w, F.col("c.user_id") == F.col("w.user_id"), "full")
-            take = F.col("w.user_id").isNotNull() & (
-                F.col("c.user_id").isNull() | F.col("c._version").isNull() | (F.col("w._version") > F.col("c._version"))
-            )
-            cols = [F.coalesce(F.col("c.user_id"), F.col("w.user_id")).alias("user_id")]
-            for name in ACCOUNT_COLS[1:]:
-                if name in IMAGE_COLS:
-                    cols.append(F.when(take, F.col(f"w.{name}")).otherwise(F.col(f"c.{name}")).alias(name))
-                else:
-                    cols.append(F.col(f"c.{name}").alias(name))
-            cols += [
-                F.when(take, F.col("w._version")).otherwise(F.col("c._version")).alias("_version"),
-                F.when(take, F.col("w.op_norm") == "delete").otherwise(F.col("c._deleted")).alias("_deleted"),
-                F.coalesce(F.col("c._bucket"), F.col("w._bucket")).alias("_bucket"),
-            ]
-            write_version(j.select(*cols), table, "_bucket")
+            invalid = batch.filter(~F.coalesce(F.col("op_norm").isin(*accounts.VALID_OPS), F.lit(False)))
+            append_new(invalid.drop("op_norm").withColumn("day", utc_day("changed_at")), root + "/quarantine", ["change_id"], "day")
+            append_changes(accounts.latest_changes(batch), log, batch_id)
         finally:
-            b.unpersist()
+            batch.unpersist()
 
     run_to_end(feed, checkpoint, handle)
-    result = read_latest(spark, table, "_bucket").filter(~F.col("_deleted"))
-    return result.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SCHEMAS["user_accounts"].fields])
+    snapshot = read_table(spark, snapshot_dir or source_dir, "user_accounts")
+    changes = read_if_exists(spark, log)
+    return snapshot if changes is None else accounts.merge_changes(snapshot, accounts.latest_changes(changes))
 
 
 # --- reference SQL for the final sink contents (DuckDB) ----------------------

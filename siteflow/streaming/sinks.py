@@ -20,18 +20,8 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
-
-def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
-    """The Parquet table at ``path``, or None when nothing was written there yet."""
-    try:
-        reader = spark.read.schema(schema) if schema is not None else spark.read
-        df = reader.parquet(path)
-        df.schema  # resolve now so a missing path fails here
-        return df
-    except AnalysisException:
-        return None
+from siteflow.sources.tables import read_if_exists
 
 
 def existing_paths(spark: SparkSession, paths: Sequence[str]) -> list[str]:
