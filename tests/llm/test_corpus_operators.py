@@ -261,6 +261,42 @@ def test_license_notices(spark, docs, empty):
     assert license_scan.scan_licenses(docs).count() == license_scan.scan_licenses(empty).count() == 0
 
 
+@pytest.mark.parametrize("text,license", [
+    ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.", "GPL-2.0-or-later"),
+    ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.", "AGPL-3.0-or-later"),
+    ("This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.", "LGPL-2.1-or-later"),
+    ("This work is licensed under the GNU General Public License, version 1.", "GPL-1.0-only"),
+    ("                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n\n Copyright (C) 2007", "GPL-3.0-only"),
+    ("Licensed under CC BY-ND 4.0.", "CC-BY-ND-4.0"),
+    ("This work is licensed under a Creative Commons Attribution-NonCommercial 3.0 Unported License.", "CC-BY-NC-3.0"),
+    ("Licensed under CC BY 1.0.", None),
+    ("Copyright 2020 the authors. All rights reserved.", "LicenseRef-All-Rights-Reserved"),
+    ("# SPDX-License-Identifier: BSD-3-Clause\nimport os", "BSD-3-Clause"),
+    ("// SPDX-License-Identifier: MIT\n\nint main() {}", "MIT"),
+    ("The tag SPDX-License-Identifier: names a licence.", None),
+    ("3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.", "BSD-3-Clause"),
+])
+def test_similar_licenses_are_told_apart(spark, text, license):
+    found = license_scan.scan_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string"))
+    assert [r.license for r in found.collect()] == [license] * (license is not None)
+
+
+def test_license_similarity_equals_brute_force(spark, sf0001):
+    """Dice coefficients of distinct bigrams, for every line of the documents with a notice and its best template."""
+    docs = license_scan.read_documents(spark, sf0001)
+    grams = lambda text: {(a, b) for w in [re.findall(r"[^\W_]+", text.lower())] for a, b in zip(w, w[1:])}
+    templates = [(name, grams(wording)) for name, wording in license_scan.TEMPLATES]
+    want = {}
+    for doc_id, text in docs.select("doc_id", "text").collect():
+        for line in (text or "").split("\n"):
+            own = grams(line)
+            best = max((2 * len(own & t) / (len(own) + len(t)), name) for name, t in templates) if own else (0, "")
+            if best[0] == 1:
+                want[doc_id, best[1]] = 1.0
+    found = {(r.doc_id, r.license): r.similarity for r in license_scan.document_licenses(spark, sf0001).collect()}
+    assert found == want and want
+
+
 def test_license_notices_wrapped_inside_a_paragraph(spark):
     """Texts made up for this test; the second is a comment block with a mark on each line."""
     text = "The parser was written for the data team. This work is licensed under the GNU\nGeneral Public License, version 3. See the manual for more about its use."
