@@ -1,12 +1,12 @@
 """Personal data in texts: exact patterns plus weakly supervised spans.
 
 Four kinds have exact rules: e-mail addresses, IPv4 addresses, payment card
-numbers and international phone numbers.  Credentials have none, so several
-labelers vote on candidate spans: a pattern labeler on the value's shape, a
-gazetteer labeler on the word before it, a context labeler on the characters
-around it, and one on how random it looks.  Expectation-maximisation estimates
-from the votes alone how reliable each labeler is.  The resulting labels train
-a logistic span classifier, whose positives are added as kind ``secret``.
+numbers and international phone numbers.  Keys, passwords, national phone
+numbers, postal addresses and names have none, so several labelers vote on
+candidate spans of each kind (see ``span_candidates``).  Expectation-maximisation
+estimates from the votes alone how reliable each labeler is.  The resulting labels
+train a logistic span classifier for each kind, whose positives are added where at
+least one labeler voted for the span.
 
 Votes and features take few values, so both models learn from the counts of
 their combinations over all documents; these tables do not grow with the
@@ -29,8 +29,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siteflow.llm.common import read_documents
+from siteflow.llm.span_candidates import LEARNED, Candidate, candidates
 
-KINDS = ("email", "ip", "card", "phone", "secret")
+EXACT = ("email", "ip", "card", "phone")
+KINDS = (*EXACT, *LEARNED)
 #: An e-mail address in two parts: where the first has no second, no later start in it has.
 MAILBOX, DOMAIN = re.compile(r"[A-Za-z0-9._%+-]+"), re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 #: Starts only where a number does, so that a long run of digits is read once.
@@ -39,13 +41,8 @@ CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 #: Stretches outside of which an e-mail or IP address cannot lie.
 EMAIL_RUN, IP_RUN = re.compile(r"[A-Za-z0-9._%+@-]+"), re.compile(r"[0-9.]+")
-#: A line without any of these holds neither a pattern nor a candidate.
+#: A line without any of these holds no span of an exact kind.
 MARK = re.compile(r"[0-9@]")
-#: Candidates: unbroken values of eight characters and more that hold a digit.
-CANDIDATE = re.compile(r"[A-Za-z0-9_/+-]{8,}")
-BEFORE = re.compile(r"([^\W\d_]+)[^\w]{0,4}$")
-#: Words that announce a credential.
-GAZETTEER = frozenset("password passwd pwd pass token secret key apikey auth bearer credential credentials pin kennwort passwort contraseña motdepasse".split())
 
 
 def luhn(digits: str) -> bool:
@@ -67,6 +64,8 @@ def email_spans(line: str) -> Iterator[tuple[int, int]]:
 def exact_spans(line: str) -> list[tuple[int, int, str]]:
     """Spans (start, end, kind) of the four exact kinds in one line."""
     found = []
+    if not MARK.search(line):
+        return found
     if "@" in line:
         for run in EMAIL_RUN.finditer(line):
             if "@" in run.group():
@@ -85,63 +84,46 @@ def exact_spans(line: str) -> list[tuple[int, int, str]]:
     return found
 
 
-def candidates(line: str, taken: list[tuple[int, int, str]]) -> Iterator[tuple[int, int, tuple[int, ...], tuple[int, ...]]]:
-    """Possible credentials outside ``taken``: start, end, votes, features.
-
-    A vote is 1 for, 0 against, 2 for no opinion.
-    """
-    for m in CANDIDATE.finditer(line):
-        value = m.group()
-        digits = sum(x.isdigit() for x in value)
-        if not digits or any(m.start() < end and start < m.end() for start, end, _ in taken):
-            continue
-        word = BEFORE.search(line, max(0, m.start() - 40), m.start())
-        named = word is not None and word.group(1).lower() in GAZETTEER
-        lead = line[max(0, m.start() - 3):m.start()].strip(" \"'")[-1:]
-        assigned = lead in ("=", ":") and lead != ""
-        counts = Counter(value)
-        entropy = -sum(n / len(value) * math.log2(n / len(value)) for n in counts.values())
-        mixed = digits < len(value)
-        votes = (1 if mixed and len(value) >= 12 else 0 if not mixed else 2, 1 if named else 2 if word is None else 0, int(assigned), 1 if entropy >= 3 else 0 if entropy < 2.5 else 2)
-        yield m.start(), m.end(), votes, (min(len(value) // 4, 10), 4 * digits // len(value), int(2 * min(entropy, 4.9)), int(assigned), int(named))
-
-
-def text_lines(text: str) -> Iterator[tuple[int, str]]:
-    """Start and content of the lines that can hold a span."""
-    if MARK.search(text):
-        start = 0
-        for line in text.split("\n"):
-            if MARK.search(line):
-                yield start, line
-            start += len(line) + 1
+def text_lines(text: str | None) -> Iterator[tuple[int, str]]:
+    """Start and content of the lines of ``text``; none holds part of a span of the next."""
+    start = 0
+    for line in (text or "").split("\n"):
+        yield start, line
+        start += len(line) + 1
 
 
 def combination_counts(docs: DataFrame) -> list:
-    """How often each combination of votes and features occurs in ``docs``."""
+    """How often each combination of kind, votes and features occurs in ``docs``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: Counter = Counter()
         for batch in batches:
             for text in batch.column(0).to_pylist():
-                for _, line in text_lines(text or ""):
-                    total.update((votes, features) for _, _, votes, features in candidates(line, exact_spans(line)))
+                for _, line in text_lines(text):
+                    total.update(x[2:] for x in candidates(line, exact_spans(line)))
+        kinds, votes, features = zip(*total) if total else ((), (), ())
         yield pa.RecordBatch.from_arrays([
-            pa.array([list(x[0]) for x in total], pa.list_(pa.int32())), pa.array([list(x[1]) for x in total], pa.list_(pa.int32())), pa.array(total.values(), pa.int64()),
-        ], names=["votes", "features", "n"])
+            pa.array(kinds, pa.string()), pa.array(map(list, votes), pa.list_(pa.int32())), pa.array(map(list, features), pa.list_(pa.int32())), pa.array(total.values(), pa.int64()),
+        ], names=["kind", "votes", "features", "n"])
 
-    return docs.select("text").mapInArrow(count, "votes array<int>, features array<int>, n long").groupBy("votes", "features").agg(F.sum("n").alias("n")).orderBy("votes", "features").collect()
+    keys = ["kind", "votes", "features"]
+    return docs.select("text").mapInArrow(count, "kind string, votes array<int>, features array<int>, n long").groupBy(keys).agg(F.sum("n").alias("n")).orderBy(keys).collect()
 
 
 def labeler_consensus(votes: np.ndarray, n: np.ndarray, rounds: int = 50) -> np.ndarray:
-    """Probability that each vote combination is a true span, by expectation-maximisation."""
+    """Probability that each vote combination is a true span, by expectation-maximisation.
+
+    Labelers are taken to be no worse than chance: a vote for a span never lowers its
+    probability, one against never raises it, and no opinion leaves it alone.
+    """
     p = np.where(votes == 2, 0.5, votes).mean(axis=1)
     for _ in range(rounds):
         logit = np.full(len(votes), math.log((p @ n + 1) / ((1 - p) @ n + 1)))
         for labeler in votes.T:
-            for vote in range(3):
+            for vote, side in ((0, -1), (1, 1)):
                 own = labeler == vote
                 yes, no = (p[own] @ n[own] + 1) / (p @ n + 3), ((1 - p[own]) @ n[own] + 1) / ((1 - p) @ n + 3)
-                logit[own] += math.log(yes / no)
+                logit[own] += side * max(0.0, side * math.log(yes / no))
         p = 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
     return p
 
@@ -162,30 +144,38 @@ def fit_classifier(features: np.ndarray, p: np.ndarray, n: np.ndarray, rounds: i
     return weights
 
 
-def learn_secrets(docs: DataFrame) -> np.ndarray | None:
-    """Weights of the span classifier, learned from the labelers' votes on ``docs``."""
-    rows = combination_counts(docs)
-    if not rows:
-        return None
-    votes, features = np.array([r.votes for r in rows]), np.array([r.features for r in rows])
-    n = np.array([r.n for r in rows], dtype=float)
-    return fit_classifier(features, labeler_consensus(votes, n), n)
+def learn_spans(docs: DataFrame) -> dict[str, np.ndarray]:
+    """Weights of the span classifier of each kind, learned from the labelers' votes on ``docs``."""
+    rows, weights = combination_counts(docs), {}
+    for kind in sorted({r.kind for r in rows}):
+        own = [r for r in rows if r.kind == kind]
+        n = np.array([r.n for r in own], dtype=float)
+        weights[kind] = fit_classifier(np.array([r.features for r in own]), labeler_consensus(np.array([r.votes for r in own]), n), n)
+    return weights
 
 
-def find_personal_data(docs: DataFrame, weights: np.ndarray | None) -> DataFrame:
+def find_personal_data(docs: DataFrame, weights: dict[str, np.ndarray]) -> DataFrame:
     """``doc_id`` and ``spans`` (start, end, kind; code points, end exclusive) of each row of ``docs``."""
     spans = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("kind", pa.string())]))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        decided: dict[tuple, bool] = {}  # features take few values
+
+        def personal(x: Candidate) -> bool:
+            key = x.kind, x.features
+            if key not in decided:
+                decided[key] = x.kind in weights and (expand(np.array([x.features])) @ weights[x.kind])[0] > 0
+            return decided[key] and 1 in x.votes
+
         for batch in batches:
             out = []
             for text in batch.column(1).to_pylist():
                 found = []
-                for at, line in text_lines(text or ""):
+                for at, line in text_lines(text):
                     exact = exact_spans(line)
                     found += [(at + a, at + b, kind) for a, b, kind in exact]
-                    if weights is not None:
-                        found += [(at + a, at + b, "secret") for a, b, _, features in candidates(line, exact) if (expand(np.array([features])) @ weights)[0] > 0]
+                    if weights:
+                        found += [(at + x.start, at + x.end, x.kind) for x in candidates(line, exact) if personal(x)]
                 found.sort(key=lambda x: (x[0], KINDS.index(x[2])))
                 out.append([{"start": a, "end": b, "kind": kind} for a, b, kind in found])
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(out, spans)], names=["doc_id", "spans"])
@@ -196,9 +186,9 @@ def find_personal_data(docs: DataFrame, weights: np.ndarray | None) -> DataFrame
 def document_personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
     """Personal data of every document: counts by kind and all spans."""
     docs = read_documents(spark, base_dir)
-    found = find_personal_data(docs, learn_secrets(docs))
+    found = find_personal_data(docs, learn_spans(docs))
     text = lambda spans: F.concat_ws(",", F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])))
     count = lambda kind: F.size(F.filter("spans", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select(
-        "doc_id", *[count(kind) for kind in KINDS[:4]], F.sha2(text(F.filter("spans", lambda x: x["kind"] != "secret")), 256).alias("base_sha256"),
-        text(F.col("spans")).alias("spans"), count("secret"))
+        "doc_id", *[count(kind) for kind in EXACT], F.sha2(text(F.filter("spans", lambda x: x["kind"].isin(*EXACT))), 256).alias("base_sha256"),
+        text(F.col("spans")).alias("spans"), *[count(kind) for kind in LEARNED])

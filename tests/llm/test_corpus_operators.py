@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -244,12 +245,52 @@ def test_personal_data(spark, docs, empty):
         *[f"word password={hashlib.md5(str(i).encode()).hexdigest()} word 2024 1234567890" for i in range(20)], *[f"order 12345678{i} was sent" for i in range(20)],
     ]
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    found = {r.doc_id: [(texts[r.doc_id][s.start:s.end], s.kind) for s in r.spans] for r in personal_data.find_personal_data(table, personal_data.learn_secrets(table)).collect()}
+    found = {r.doc_id: [(texts[r.doc_id][s.start:s.end], s.kind) for s in r.spans] for r in personal_data.find_personal_data(table, personal_data.learn_spans(table)).collect()}
     assert found[0] == [("a.b@c-d.example", "email"), ("1.2.3.4", "ip")]
     assert found[1] == [("4111 1111 1111 1111", "card")]
     assert found[2] == [("+1 (212) 555-0100", "phone")]
     assert all([kind for _, kind in found[i]] == ["secret"] for i in range(3, 23)) and not any(found[i] for i in range(23, 43))
-    assert personal_data.find_personal_data(docs, personal_data.learn_secrets(empty)).count() == len(rows())
+    assert personal_data.find_personal_data(docs, personal_data.learn_spans(empty)).count() == len(rows())
+
+
+def test_learned_kinds_of_personal_data(spark):
+    """Precision and recall on made-up lines, each with the span that it holds or none."""
+    pick = random.Random(5)
+    number = lambda n: "".join(pick.choices("123456789", k=n))
+    first, last = ["Mary", "Peter", "Sabine", "Carlos", "Sophie"], ["Miller", "Schneider", "Dupont", "Ortega", "Quill"]
+    makers = [
+        lambda: ("local_phone", "please call {} today", f"({number(3)}) 555-{number(4)}"),
+        lambda: ("local_phone", "Telefon {}", f"030 {number(4)} {number(4)}"),
+        lambda: ("address", "she lives at {}, Springfield 12345", f"{number(2)} Old Mill Road"),
+        lambda: ("address", "er wohnt in der {} im Haus", f"Gartenstraße {number(2)}"),
+        lambda: ("name", "yesterday {} wrote to us", f"{pick.choice(first)} {pick.choice(last)}"),
+        lambda: ("name", "we asked Dr. {} about it", pick.choice(last)),
+        lambda: ("password", "password: {}", pick.choice(["Hunter2!", "sesame", "l3t.me"])),
+        lambda: ("password", "Passwort: {}", pick.choice(["geheim", "Sommer!", "katze7"])),
+        lambda: (None, "released under the Apache License in {}", "2004"),
+        lambda: (None, "the meeting on {} was long", f"03.11.20{number(2)}"),
+        lambda: (None, "password: {}", "required"),
+        lambda: (None, "they sold {} tickets in New York", f"{number(3)} {number(3)}"),
+    ]
+    texts, want = [], set()
+    for i in range(600):
+        kind, frame, value = makers[i % len(makers)]()
+        texts.append(frame.format(value))
+        if kind:
+            want.add((i, frame.index("{"), frame.index("{") + len(value), kind))
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r.doc_id, *s) for r in personal_data.find_personal_data(table, personal_data.learn_spans(table)).collect() for s in r.spans}
+    for kind in ("local_phone", "address", "name", "password"):
+        own, right = {x for x in found if x[3] == kind}, {x for x in want if x[3] == kind}
+        assert len(own & right) >= 0.95 * max(len(own), len(right)), (kind, [(texts[x[0]], x) for x in own ^ right][:5])
+
+
+@pytest.mark.parametrize("run", ["Aa ", "1", "a1b2c3d4 ", "12 Aa Bb ", "password:", "030 1234 ", "A"])
+def test_long_lines_take_little_time(run):
+    line = run * (300_000 // len(run))
+    start = time.process_time()
+    sum(1 for _ in personal_data.candidates(line, personal_data.exact_spans(line)))
+    assert time.process_time() - start < 10
 
 
 def test_license_notices(spark, docs, empty):
