@@ -40,22 +40,37 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
 
 
-def compared(pieces: DataFrame) -> DataFrame:
-    """``words`` of each piece replaced by its distinct ``bigrams``, its qualifiers and its version."""
-    following = F.slice("words", 2, F.greatest(F.size("words") - 1, F.lit(0)))
-    pairs = F.zip_with(F.slice("words", 1, F.size(following)), following, lambda left, right: F.concat_ws(" ", left, right))
-    among = lambda known: F.array_join(F.array_sort(F.array_intersect("words", F.array(*map(F.lit, known)))), " ")
-    others = [c for c in pieces.columns if c != "words"]
-    return pieces.select(*others, F.array_distinct(pairs).alias("bigrams"), among(QUALIFIERS).alias("qualifiers"), among(VERSION_NUMBERS).alias("version"))
+def following(words: Column) -> Column:
+    """``words`` from the second on."""
+    return F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0)))
+
+
+def explode_bigrams(pieces: DataFrame) -> DataFrame:
+    """One row for each pair of neighbours in ``words``: columns left and right."""
+    words = F.col("words")
+    pairs = pieces.select("*", F.inline(F.arrays_zip(words.alias("left"), following(words).alias("right"))))
+    return pairs.toDF(*pieces.columns, "left", "right").filter("right is not null")
+
+
+def bigram_count(words: Column) -> Column:
+    """Number of distinct pairs of neighbours in ``words``."""
+    after = following(words)
+    return F.size(F.array_distinct(F.zip_with(F.slice(words, 1, F.size(after)), after, lambda left, right: F.concat_ws(" ", left, right))))
+
+
+def among(words: Column, known: list[str]) -> Column:
+    """Those of ``words`` that are ``known``, in order, as one string."""
+    return F.array_join(F.array_sort(F.array_intersect(words, F.array(*map(F.lit, known)))), " ")
 
 
 def template_bigrams(spark: SparkSession, templates: list[tuple[str, str]], similarity: float) -> DataFrame:
     """One row per template and distinct bigram, with the sizes a similar piece can have."""
     table = spark.createDataFrame([(i, *x) for i, x in enumerate(templates)], "template int, license string, wording string")
-    size, bound = F.size("bigrams"), similarity / (2 - similarity)
-    return compared(table.select("template", "license", words_of(F.col("wording")).alias("words"))).select(
-        "template", "license", F.col("qualifiers").alias("own_qualifiers"), F.col("version").alias("own_version"), size.alias("template_size"),
-        F.ceil(F.round(size * bound, 6)).alias("least"), F.floor(F.round(size / bound, 6)).alias("most"), F.explode("bigrams").alias("bigram"))
+    words, bound = F.col("words"), similarity / (2 - similarity)
+    sized = table.select("template", "license", words_of(F.col("wording")).alias("words")).withColumns({
+        "qualifiers": among(words, QUALIFIERS), "version": among(words, VERSION_NUMBERS), "template_size": bigram_count(words)})
+    bounds = {"least": F.ceil(F.round(F.col("template_size") * bound, 6)), "most": F.floor(F.round(F.col("template_size") / bound, 6))}
+    return explode_bigrams(sized.withColumns(bounds)).drop("words").distinct()
 
 
 def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, similarity: float = SIMILARITY) -> DataFrame:
@@ -71,16 +86,18 @@ def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
     sentences = F.flatten(F.transform(unwrapped, lambda x: F.split(x, SENTENCE)))
     pieces = F.array_distinct(F.concat(paragraphs, F.split("text", rf"\n{MARKS}|{SENTENCE}"), sentences))
     cut = docs.select("doc_id", F.posexplode(pieces).alias("piece", "part")).select("doc_id", "piece", words_of(F.col("part")).alias("words"))
-    size = F.size("bigrams")
-    sized = compared(cut.filter(F.size("words") > least)).filter(size.between(least, most))
+
+    # A piece has at most as many distinct bigrams as bigrams, and at least one less than distinct words.
+    words, bigrams = F.col("words"), F.size("words") - 1
+    fitting = cut.filter((bigrams >= least) & ((bigrams <= most) | (F.size(F.array_distinct(words)) - 1 <= most)))
     shared = (
-        sized.select("doc_id", "piece", "qualifiers", "version", size.alias("size"), F.explode("bigrams").alias("bigram"))
-        .join(F.broadcast(known), "bigram")
-        .filter(F.col("size").between(F.col("least"), F.col("most")))
-        .filter((F.col("qualifiers") == F.col("own_qualifiers")) & F.col("own_version").isin("", F.col("version")))
-        .groupBy("doc_id", "piece", "size", "template", "license", "template_size").agg(F.countDistinct("bigram").alias("shared"))
+        explode_bigrams(fitting).join(F.broadcast(known), ["left", "right"]).filter(bigrams >= F.col("least"))
+        .groupBy("doc_id", "piece", "words", *[c for c in known.columns if c not in ("left", "right")])
+        .agg(F.countDistinct("left", "right").alias("shared")).filter("shared >= least")
     )
-    dice = shared.withColumn("similarity", 2 * F.col("shared") / (F.col("size") + F.col("template_size"))).filter(F.col("similarity") >= similarity)
+    alike = (among(words, QUALIFIERS) == F.col("qualifiers")) & F.col("version").isin("", among(words, VERSION_NUMBERS))
+    dice = shared.filter(alike).withColumn("size", bigram_count(words)).filter(F.col("size").between(F.col("least"), F.col("most"))).withColumn(
+        "similarity", 2 * F.col("shared") / (F.col("size") + F.col("template_size"))).filter(F.col("similarity") >= similarity)
     best = dice.groupBy("doc_id", "piece").agg(F.min(F.struct((-F.col("similarity")).alias("less"), "license")).alias("best"))
     return best.groupBy("doc_id", F.col("best.license").alias("license")).agg((-F.min("best.less")).alias("similarity"), F.count(F.lit(1)).alias("notices"))
 
