@@ -85,7 +85,8 @@ def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
     unwrapped = F.transform(paragraphs, lambda x: F.regexp_replace(x, rf"\n{MARKS}", " "))
     sentences = F.flatten(F.transform(unwrapped, lambda x: F.split(x, SENTENCE)))
     pieces = F.array_distinct(F.concat(paragraphs, F.split("text", rf"\n{MARKS}|{SENTENCE}"), sentences))
-    cut = docs.select("doc_id", F.posexplode(pieces).alias("piece", "part")).select("doc_id", "piece", words_of(F.col("part")).alias("words"))
+    # Split before they are exploded, so that the filters below don't split them again.
+    cut = docs.select("doc_id", F.posexplode(F.transform(pieces, words_of)).alias("piece", "words"))
 
     # A piece has at most as many distinct bigrams as bigrams, and at least one less than distinct words.
     words, bigrams = F.col("words"), F.size("words") - 1
