@@ -56,6 +56,35 @@ def test_collocations_equal_brute_force(spark):
     assert collocations.collocations(docs.limit(0)).collect() == []
 
 
+def test_few_tasks_send_the_text_of_a_phrase(spark, monkeypatch):
+    """Though every task holds every frequent phrase."""
+    pick = random.Random(7)
+    rows = [("en", " ".join(pick.choices("abcdef", k=400))) for _ in range(64)]
+    docs = spark.createDataFrame(rows, "lang string, text string").repartition(16).localCheckpoint()
+    sent, original = [], type(docs).mapInArrow
+
+    def recorded(self, *args, **kwargs):
+        sent.append(original(self, *args, **kwargs))
+        return sent[-1]
+
+    monkeypatch.setattr(type(docs), "mapInArrow", recorded)
+    phrases = collocations.frequent_phrases(docs, 100).filter("size > 0").count()
+    texts = sum(df.filter("size > 0").count() for df in sent if "phrase" in df.columns)
+    assert phrases > 200 and phrases <= texts < 3 * phrases
+
+
+def test_packed_counts_add_up():
+    pick = np.random.default_rng(3)
+    tasks = [pick.integers(0, 3000, 5000).astype(np.uint64) << np.uint64(52) | pick.integers(0, 64, 5000).astype(np.uint64) for _ in range(4)]
+    batches = [batch for keys in tasks for batch in collocations.packed(collocations.counted(iter([keys]), 6), 7, 58)]
+    assert len(batches) == 4 and {part for batch in batches for part in batch["part"].to_pylist()} <= set(range(7))
+    keys, n, ranks = collocations.merged(collocations.unpacked(iter(batches)))
+    expected = defaultdict(list)
+    for value in np.concatenate(tasks).tolist():
+        expected[value >> 6].append(value & 63)
+    assert list(zip(keys.tolist(), n.tolist(), ranks.tolist())) == [(key, len(x), max(x)) for key, x in sorted(expected.items())]
+
+
 def test_summary_keeps_every_frequent_key():
     pick = np.random.default_rng(1)
     keys = np.concatenate([np.repeat(np.arange(20), 50), pick.integers(100, 10**6, 5000)])
